@@ -51,3 +51,10 @@ def utc_day_text(ts: Column) -> Column:
     """The UTC calendar day of a timestamp as ``yyyyMMdd``, whatever the session time zone."""
     epoch_day = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
     return F.date_format(F.date_from_unix_date(epoch_day), "yyyyMMdd")
+
+
+def utc_instant(value) -> Column:
+    """A literal point in time given as a UTC ``datetime`` or text such as ``'2026-03-15 00:00:00'``."""
+    if hasattr(value, "strftime"):
+        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(str(value) + "+00:00").cast("timestamp")

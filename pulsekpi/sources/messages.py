@@ -56,8 +56,10 @@ def log_stream_source(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if not _looks_like_folder(spark, path):
-        parent = path.rstrip("/").rsplit("/", 1)[0]
-        reader = reader.option("basePath", parent)
+        # The file source takes a single file's path as its partition root, which must be a folder; a
+        # pattern that matches exactly that file avoids it.
+        path = path.rstrip("/")
+        path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path).where(F.col("topic") == F.lit(topic))
 
 

@@ -10,11 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekpi.config import DEFAULTS
-from pulsekpi.operators import kpis, records, serving
+from pulsekpi.functions.timecode import utc_instant
+from pulsekpi.operators import batches, kpis, offsets, quality, records, retention, serving
 from pulsekpi.operators.lookup import province_name_lookup, unmapped_provinces
+from pulsekpi.plans import backfill
+from pulsekpi.session import new_run_dir
+from pulsekpi.sources.counters import stored_kpi_counters
 from pulsekpi.sources.ledger import offset_ledger_scan
-from pulsekpi.sources.messages import MESSAGE_COLUMNS, distinct_records
-from pulsekpi.tables import TableFolder
+from pulsekpi.sources.messages import MESSAGE_COLUMNS, distinct_records, log_stream_source
+from pulsekpi.streaming.job import KpiStreamJob
+from pulsekpi.streaming.publish import SpoolClientFactory, minute_ttl, publish_counters
+from pulsekpi.tables import MESSAGES, TableFolder
+
+# Moments used by the dated reports: the dashboard snapshot is taken at AS_OF, and consumers are rewound to
+# REWIND_TO. Day rebuilds cover REBUILD_DAYS.
+AS_OF = "2026-03-31 12:00:00"
+REWIND_TO = "2026-03-15 00:00:00"
+REBUILD_DAYS = ("20260310", "20260312")
 
 
 def _facts(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
@@ -111,10 +123,178 @@ def log_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def counter_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    from pulsekpi.sources.counters import stored_kpi_counters
-
     tables = TableFolder(spark, folder)
     return serving.reconcile_counters(stored_kpi_counters(tables.counter_snapshot()), serving_layout(spark, folder))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]
+# -- offsets -------------------------------------------------------------------------------------------------
+
+
+def resume_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    tables = TableFolder(spark, folder)
+    return offsets.resume_from_offsets(tables.messages(), tables.ledger(), DEFAULTS.topic, DEFAULTS.group_id)
+
+
+def offset_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    tables = TableFolder(spark, folder)
+    new = offsets.next_offsets(tables.messages(), DEFAULTS.topic)
+    return offsets.offset_ledger_upsert(tables.ledger(), new, DEFAULTS.group_id)
+
+
+def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    tables = TableFolder(spark, folder)
+    return offsets.consumer_lag(tables.messages(), tables.ledger(), DEFAULTS.topic, DEFAULTS.group_id)
+
+
+def offsets_for_time(spark: SparkSession, folder: str) -> DataFrame:
+    return offsets.offsets_for_time(TableFolder(spark, folder).messages(), REWIND_TO, DEFAULTS.topic)
+
+
+def ledger_rewind_to_time(spark: SparkSession, folder: str) -> DataFrame:
+    tables = TableFolder(spark, folder)
+    return offsets.ledger_rewind_to_time(tables.messages(), tables.ledger(), REWIND_TO, DEFAULTS.topic, DEFAULTS.group_id)
+
+
+# -- data quality ----------------------------------------------------------------------------------------------
+
+
+def duplicate_request_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_request_ids(_facts(spark, folder, ["request_id", "arrived_at"]))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_arrivals(_facts(spark, folder, ["request_id", "arrived_at"]))
+
+
+def partition_peak_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.partition_peak_rate(
+        TableFolder(spark, folder).messages(), DEFAULTS.max_records_per_second_per_partition
+    )
+
+
+# -- expiry and snapshots ----------------------------------------------------------------------------------------
+
+
+def minute_retention(spark: SparkSession, folder: str) -> DataFrame:
+    facts = _facts(spark, folder, ["arrived_at"])
+    return retention.minute_retention(retention.fact_writes(facts), AS_OF, DEFAULTS.minute_ttl_s)
+
+
+def _snapshot_parts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Facts written by ``AS_OF``, their finest-grain sums, and the live minutes at ``AS_OF``."""
+    facts = _facts(spark, folder, ["arrived_at"]).where(F.col("arrived_at") <= utc_instant(AS_OF))
+    live = retention.minute_retention(retention.fact_writes(facts), AS_OF, DEFAULTS.minute_ttl_s)
+    return facts, kpis.minute_province_deltas(facts), live
+
+
+def serving_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    _, deltas, live = _snapshot_parts(spark, folder)
+    dictionary = TableFolder(spark, folder).dictionary()
+    return serving.serving_layout(
+        kpis.daily_overview(deltas), kpis.hourly_trend(deltas), kpis.province_success(deltas, dictionary), live
+    )
+
+
+# -- per-batch increments ------------------------------------------------------------------------------------------
+
+
+def _increments(spark: SparkSession, folder: str) -> DataFrame:
+    return batches.batch_increments(_facts(spark, folder, ["arrived_at"]), TableFolder(spark, folder).dictionary())
+
+
+def counter_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-second increments written under their batch identity, read back from the written table."""
+    out = new_run_dir(spark, "counter_sink")
+    batches.write_increments(_increments(spark, folder), f"{out}/increments")
+    return batches.read_increments(spark, f"{out}/increments")
+
+
+def running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return batches.running_totals(_increments(spark, folder))
+
+
+def delta_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Increments from more than a day before ``AS_OF`` merged, written as a new increment table and read back."""
+    out = new_run_dir(spark, "delta_compaction")
+    batches.write_increments(_increments(spark, folder), f"{out}/increments")
+    stored = batches.read_increments(spark, f"{out}/increments")
+    compacted = batches.compact_increments(stored, _day_before(AS_OF), DEFAULTS.minute_ttl_s)
+    batches.write_increments(compacted, f"{out}/compacted")
+    return batches.read_increments(spark, f"{out}/compacted")
+
+
+def _day_before(moment: str) -> str:
+    from datetime import datetime, timedelta
+
+    return (datetime.fromisoformat(moment) - timedelta(seconds=DEFAULTS.minute_ttl_s)).strftime("%Y-%m-%d %H:%M:%S")
+
+
+# -- whole jobs ------------------------------------------------------------------------------------------------------
+
+
+def kpi_batch_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    tables = TableFolder(spark, folder)
+    return backfill.kpi_batch_backfill(tables.messages(""), tables.dictionary(), new_run_dir(spark, "backfill"))
+
+
+def kpi_day_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill every day into a fresh store, then rebuild ``REBUILD_DAYS`` in place."""
+    tables = TableFolder(spark, folder)
+    out = new_run_dir(spark, "day_rebuild")
+    backfill.kpi_batch_backfill(tables.messages(""), tables.dictionary(), out)
+    first, last = REBUILD_DAYS
+    return backfill.kpi_day_rebuild(tables.messages(""), tables.dictionary(), f"{out}/kpi", first, last)
+
+
+def kpi_restart_resume(spark: SparkSession, folder: str) -> DataFrame:
+    tables = TableFolder(spark, folder)
+    return backfill.kpi_restart_resume(
+        tables.messages(""), tables.ledger(), tables.counter_snapshot(), tables.dictionary(),
+        new_run_dir(spark, "restart"),
+    )
+
+
+def log_stream_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic read as a stream into a Parquet table (exactly-once file sink), then one row per record."""
+    out = new_run_dir(spark, "log_stream")
+    stream = log_stream_source(spark, TableFolder(spark, folder).path(MESSAGES), DEFAULTS.topic, 1)
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", f"{out}/records")
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return distinct_records(spark.read.schema(stream.schema).parquet(f"{out}/records").select(*MESSAGE_COLUMNS))
+
+
+def kpi_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming job over the stored topic until it is drained; the counters it holds at the end."""
+    tables = TableFolder(spark, folder)
+    job = KpiStreamJob(spark, new_run_dir(spark, "stream"), tables.dictionary())
+    source = log_stream_source(spark, tables.path(MESSAGES), DEFAULTS.topic, 1)
+    job.start(source, available_now=True).awaitTermination()
+    return job.totals()
+
+
+def kv_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the counters as they stand at ``AS_OF`` (live minutes with the seconds they have left) through
+    a spool folder, and read back what was published."""
+    _, deltas, live = _snapshot_parts(spark, folder)
+    dictionary = TableFolder(spark, folder).dictionary()
+    day_rows = serving.serving_layout(
+        kpis.daily_overview(deltas), kpis.hourly_trend(deltas), kpis.province_success(deltas, dictionary),
+        live.limit(0),
+    ).withColumn("ttl_s", F.lit(None).cast("bigint"))
+    minutes = minute_ttl(live, utc_instant(AS_OF), DEFAULTS.minute_ttl_s).select(
+        F.concat(F.lit("C-"), "day", "hour", "minute").alias("key"),
+        F.inline(F.array(
+            F.struct(F.lit("succ").alias("field"), F.col("succ").cast("double").alias("value")),
+            F.struct(F.lit("money").alias("field"), F.col("money").cast("double").alias("value")),
+        )),
+        "ttl_s",
+    )
+    spool = new_run_dir(spark, "kv_publish") + "/spool"
+    publish_counters(day_rows.unionByName(minutes), SpoolClientFactory(spool))
+    return spark.read.schema("key STRING, field STRING, value DOUBLE, ttl_s BIGINT").json(spool)
