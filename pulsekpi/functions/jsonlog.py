@@ -24,21 +24,34 @@ _PARSE_SCHEMA = ", ".join(f"`{name}` STRING" for name in LOG_FIELDS) + f", `{_CO
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "true"}
 
 
-def parse_log_struct(value: Column) -> Column:
-    """A struct with ``is_object`` and the six fields as text, null fields when the message is no object.
+def parsed_json(value: Column) -> Column:
+    """The message parsed once: a struct with the six fields as text and ``_unparsed`` set for non-objects.
+
+    Null for a null or empty message.
+    """
+    return F.from_json(value, _PARSE_SCHEMA, _PARSE_OPTIONS)
+
 
-    A JSON string is kept as written (case and spaces included); a JSON number becomes its literal text; an
-    absent field or a JSON null gives null.
+def log_fields(parsed: Column, value: Column) -> list[Column]:
+    """``is_object`` and the six fields from a parsed message (see :func:`parsed_json`).
+
+    ``parsed`` should be a column already computed, not the parse expression itself, so that every field
+    reads the same parse. A JSON string is kept as written (case and spaces included); a JSON number becomes
+    its literal text; an absent field or a JSON null gives null; every field is null for a non-object.
     """
-    parsed = F.from_json(value, _PARSE_SCHEMA, _PARSE_OPTIONS)
     is_object = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    fields = []
+    fields = [is_object.alias("is_object")]
     for json_name, column_name in LOG_FIELDS.items():
         text = parsed[json_name]
         if json_name == "chargefee":
             text = _literal_number_text(value, json_name, text)
         fields.append(F.when(is_object, text).alias(column_name))
-    return F.struct(is_object.alias("is_object"), *fields)
+    return fields
+
+
+def parse_log_struct(value: Column) -> Column:
+    """``is_object`` and the six fields as one struct, for use in a single expression."""
+    return F.struct(*log_fields(parsed_json(value), value))
 
 
 def _literal_number_text(value: Column, json_name: str, parsed_text: Column) -> Column:

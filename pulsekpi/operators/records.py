@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekpi.config import DEFAULTS, KpiSettings
-from pulsekpi.functions.jsonlog import LOG_FIELDS, parse_log_struct
-from pulsekpi.functions.timecode import is_time_code, time_code_millis
+from pulsekpi.functions.jsonlog import LOG_FIELDS, log_fields, parsed_json
+from pulsekpi.functions.timecode import time_code_millis
 from pulsekpi.sources.messages import RECORD_KEY, distinct_records
 
 FIELD_COLUMNS = list(LOG_FIELDS.values())
@@ -51,11 +51,14 @@ class RejectedRecordError(RuntimeError):
 
 
 def parse_json_log(records: DataFrame) -> DataFrame:
-    """``records`` plus ``is_object`` and the six log fields as text; other columns are kept."""
-    return records.withColumn("_log", parse_log_struct(F.col("value"))).select(
-        *[c for c in records.columns], F.col("_log.is_object").alias("is_object"),
-        *[F.col(f"_log.{name}").alias(name) for name in FIELD_COLUMNS],
-    )
+    """``records`` plus ``is_object`` and the six log fields as text; other columns are kept.
+
+    The message is parsed once per row. The parse is produced by a one-row generator, which the optimizer
+    cannot merge into later projections or filters, so no field, test or pushed-down filter parses the
+    message again.
+    """
+    parsed = records.select("*", F.inline(F.array(F.struct(parsed_json(F.col("value")).alias("_json")))))
+    return parsed.select(*records.columns, *log_fields(F.col("_json"), F.col("value")))
 
 
 def is_service(service_name: Column, settings: KpiSettings = DEFAULTS) -> Column:
@@ -82,7 +85,12 @@ def classify(parsed: DataFrame, settings: KpiSettings = DEFAULTS) -> DataFrame:
     request_id = F.col("request_id")
     notify = F.col("notify_time")
     success = F.coalesce(result == F.lit(settings.success_code), F.lit(False))
-    request_code = F.substring(request_id, 1, 17)
+    timed = parsed.select(
+        "*",
+        time_code_millis(F.substring(request_id, 1, 17)).alias("_request_ms"),
+        F.when(success, time_code_millis(notify)).alias("_notify_ms"),
+    )
+    request_ms, notify_ms = F.col("_request_ms"), F.col("_notify_ms")
 
     outcome = (
         F.when(~F.col("is_object"), F.lit("malformed_json"))
@@ -91,29 +99,29 @@ def classify(parsed: DataFrame, settings: KpiSettings = DEFAULTS) -> DataFrame:
         .when(fee.isNotNull() & (fee != F.lit("")) & ~_is_decimal_text(fee), F.lit("bad_fee"))
         .when(result.isNull(), F.lit("missing_result"))
         .when(
-            request_id.isNull() | (F.char_length(request_id) < 12) | (success & ~is_time_code(request_code)),
+            request_id.isNull() | (F.char_length(request_id) < 12) | (success & request_ms.isNull()),
             F.lit("bad_request_id"),
         )
-        .when(success & ~is_time_code(notify), F.lit("bad_timestamp"))
+        .when(success & notify_ms.isNull(), F.lit("bad_timestamp"))
         .when(success & (fee.isNull() | (fee == F.lit(""))), F.lit("missing_fee"))
         .when(F.col("province_code").isNull(), F.lit("missing_province"))
         .otherwise(F.lit(ACCEPTED))
     )
     zero_money = F.lit(0).cast(MONEY_TYPE)
-    return parsed.select(
-        "*",
+    derived = F.struct(
         outcome.alias("outcome"),
         success.alias("is_success"),
         F.lit(1).alias("order_cnt"),
         F.when(success, F.lit(1)).otherwise(F.lit(0)).alias("success_cnt"),
         F.when(success, fee.try_cast(MONEY_TYPE)).otherwise(zero_money).alias("money"),
-        F.when(success, time_code_millis(notify) - time_code_millis(request_code))
-        .otherwise(F.lit(0).cast("bigint"))
-        .alias("latency_ms"),
+        F.when(success, notify_ms - request_ms).otherwise(F.lit(0).cast("bigint")).alias("latency_ms"),
         F.substring(request_id, 1, 8).alias("day"),
         F.substring(request_id, 9, 2).alias("hour"),
         F.substring(request_id, 11, 2).alias("minute"),
     )
+    # Emitted by a one-row generator, so a filter on ``outcome`` compares a computed value instead of having
+    # the whole classification copied into it, and every measure is computed once per record.
+    return timed.select(*parsed.columns, F.inline(F.array(derived)))
 
 
 def classified_records(records: DataFrame, settings: KpiSettings = DEFAULTS) -> DataFrame:

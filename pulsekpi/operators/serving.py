@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsekpi.operators import kpis
+from pulsekpi.operators.lookup import with_province
 
 LAYOUT_COLUMNS = ["key", "field", "value"]
+EXACT = "decimal(38,4)"
 
 
 def _rows(df: DataFrame, by: Sequence[str], key: Column, fields: list[tuple[Column, Column]]) -> DataFrame:
@@ -60,13 +61,36 @@ def serving_layout(
 
 
 def counter_layout(deltas: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Counters straight from the finest-grain sums: the four rollups, then the layout."""
-    return serving_layout(
-        kpis.daily_overview(deltas, by),
-        kpis.hourly_trend(deltas, by),
-        kpis.province_success(deltas, dictionary, by),
-        kpis.minute_volume(deltas, by),
-        by,
+    """Counters straight from the finest-grain sums, in one pass.
+
+    Each row of ``deltas`` (one day, hour, minute and province code) contributes to nine counters: the day's
+    four overview fields, its hour's two trend fields, its province's successes and its minute's two fields.
+    The contributions are summed exactly in one aggregation, so the facts below are scanned, parsed and
+    deduplicated once, and the province names are attached to the small ``deltas`` table, not to facts.
+    """
+    by = list(by)
+    named = with_province(deltas, dictionary)
+    day_key = F.concat(F.lit("A-"), F.col("day"))
+    minute_key = F.concat(F.lit("C-"), F.col("day"), F.col("hour"), F.col("minute"))
+
+    def entry(key: Column, field: Column, value: str) -> Column:
+        return F.struct(key.alias("key"), field.alias("field"), F.col(value).cast(EXACT).alias("value"))
+
+    contributions = F.array(
+        entry(day_key, F.lit("total"), "orders"),
+        entry(day_key, F.lit("succ"), "succ"),
+        entry(day_key, F.lit("money"), "money"),
+        entry(day_key, F.lit("ttime"), "total_time_ms"),
+        entry(day_key, F.concat(F.lit("t-"), F.col("hour")), "orders"),
+        entry(day_key, F.concat(F.lit("s-"), F.col("hour")), "succ"),
+        entry(F.concat(F.lit("B-"), F.col("day")), F.col("province"), "succ"),
+        entry(minute_key, F.lit("succ"), "succ"),
+        entry(minute_key, F.lit("money"), "money"),
+    )
+    return (
+        named.select(*by, F.inline(contributions))
+        .groupBy(*by, "key", "field")
+        .agg(F.sum("value").cast("double").alias("value"))
     )
 
 

@@ -92,8 +92,10 @@ def kpi_batch_backfill(
 ) -> DataFrame:
     """Recompute the four KPI tables, the reject table and the counter layout from stored messages.
 
-    Writes ``<out_dir>/kpi/<table>`` (partitioned by request day), ``<out_dir>/rejects`` and
-    ``<out_dir>/counters``, each overwritten, so running it again on the same input leaves the same tables.
+    Writes ``<out_dir>/rejects``, the finest-grain sums ``<out_dir>/minute_province_deltas``, the KPI tables
+    ``<out_dir>/kpi/<table>`` (partitioned by request day) and ``<out_dir>/counters``, each overwritten, so
+    running it again on the same input leaves the same tables. The KPI tables and counters are rollups of the
+    small sums table, which is bounded by days x minutes x provinces whatever the message volume.
     Returns the counters as written. With ``strict`` the job fails at the first rejected record instead.
     """
     spark = messages.sparkSession
@@ -109,12 +111,11 @@ def kpi_batch_backfill(
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
 
     facts = classified.where(F.col("outcome") == F.lit(records.ACCEPTED))
-    deltas = kpis.minute_province_deltas(facts)
+    kpis.minute_province_deltas(facts).write.mode("overwrite").parquet(f"{out_dir}/minute_province_deltas")
+    deltas = spark.read.parquet(f"{out_dir}/minute_province_deltas")
     for name, frame in _kpi_frames(deltas, dictionary).items():
         _write_kpi(frame.select(*KPI_COLUMNS[name]), f"{out_dir}/kpi/{name}", only_days=False)
-    layout_from_tables(read_kpi_tables(spark, f"{out_dir}/kpi")).write.mode("overwrite").parquet(
-        f"{out_dir}/counters"
-    )
+    serving.counter_layout(deltas, dictionary).write.mode("overwrite").parquet(f"{out_dir}/counters")
     return spark.read.parquet(f"{out_dir}/counters")
 
 

@@ -35,10 +35,13 @@ def read_messages(spark: SparkSession, path: str, topic: str | None = None) -> D
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: rows stored twice at the same topic, partition and offset count once.
 
-    The shuffle is keyed on the record position, so no hot key exists: each key holds at most its copies.
-    Callers should narrow ``df`` to the columns they need first, because every column crosses the shuffle.
+    Rows stored at one position are copies of one record, identical in every column, and so is anything
+    derived from them; removing identical rows therefore keeps one row per position. Grouping on all columns
+    runs as a hash aggregation (keeping the first of each string column would need a sort), and the shuffle is
+    spread by the record position, so no key is hot: each holds at most its copies. Callers should narrow
+    ``df`` to the columns they need first, because every column crosses the shuffle.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    return df.distinct()
 
 
 def log_stream_source(
