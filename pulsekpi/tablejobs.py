@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pulsekpi.config import DEFAULTS
 from pulsekpi.functions.timecode import utc_instant
 from pulsekpi.operators import batches, kpis, offsets, quality, records, retention, serving
-from pulsekpi.operators.lookup import province_name_lookup, unmapped_provinces
+from pulsekpi.operators import lookup
 from pulsekpi.plans import backfill
 from pulsekpi.session import new_run_dir
 from pulsekpi.sources.counters import stored_kpi_counters
-from pulsekpi.sources.ledger import offset_ledger_scan
+from pulsekpi.sources import ledger
 from pulsekpi.sources.messages import MESSAGE_COLUMNS, distinct_records, log_stream_source
 from pulsekpi.streaming.job import KpiStreamJob
 from pulsekpi.streaming.publish import SpoolClientFactory, minute_ttl, publish_counters
@@ -77,8 +77,8 @@ def province_dictionary_load(spark: SparkSession, folder: str) -> DataFrame:
     return TableFolder(spark, folder).dictionary()
 
 
-def province_name_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
-    return province_name_lookup(_facts(spark, folder), TableFolder(spark, folder).dictionary())
+def province_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return lookup.province_name_lookup(_facts(spark, folder), TableFolder(spark, folder).dictionary())
 
 
 def minute_province_deltas(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,12 +109,12 @@ def serving_layout(spark: SparkSession, folder: str) -> DataFrame:
     return serving.counter_layout(_deltas(spark, folder), TableFolder(spark, folder).dictionary())
 
 
-def unmapped_provinces_job(spark: SparkSession, folder: str) -> DataFrame:
-    return unmapped_provinces(_facts(spark, folder), TableFolder(spark, folder).dictionary())
+def unmapped_provinces(spark: SparkSession, folder: str) -> DataFrame:
+    return lookup.unmapped_provinces(_facts(spark, folder), TableFolder(spark, folder).dictionary())
 
 
-def offset_ledger_scan_job(spark: SparkSession, folder: str) -> DataFrame:
-    return offset_ledger_scan(TableFolder(spark, folder).ledger(), DEFAULTS.topic, DEFAULTS.group_id)
+def offset_ledger_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.offset_ledger_scan(TableFolder(spark, folder).ledger(), DEFAULTS.topic, DEFAULTS.group_id)
 
 
 def log_records(spark: SparkSession, folder: str) -> DataFrame:

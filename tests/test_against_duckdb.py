@@ -18,7 +18,7 @@ CASES = {
     "minute_province_deltas": (tablejobs.minute_province_deltas, sql.MINUTE_PROVINCE_DELTAS_SQL),
     "serving_layout": (tablejobs.serving_layout, sql.SERVING_LAYOUT_SQL),
     "province_dictionary_load": (tablejobs.province_dictionary_load, sql.PROVINCE_DICTIONARY_LOAD_SQL),
-    "offset_ledger_scan": (tablejobs.offset_ledger_scan_job, sql.OFFSET_LEDGER_SCAN_SQL),
+    "offset_ledger_scan": (tablejobs.offset_ledger_scan, sql.OFFSET_LEDGER_SCAN_SQL),
     "offsets_for_time": (tablejobs.offsets_for_time, sql.OFFSETS_FOR_TIME_SQL),
     "consumer_lag": (tablejobs.consumer_lag, sql.CONSUMER_LAG_SQL),
     "resume_from_offsets": (tablejobs.resume_from_offsets, sql.RESUME_FROM_OFFSETS_SQL),
