@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pulsekpi.config import DEFAULTS, KpiSettings
 from pulsekpi.operators import batches, kpis, offsets, records, serving
 from pulsekpi.operators.lookup import bounded_broadcast
-from pulsekpi.sources.messages import RECORD_KEY, distinct_records
+from pulsekpi.sources.messages import RECORD_KEY, distinct_records, spread_small_input
 
 
 class KpiStreamJob:
@@ -71,7 +71,7 @@ class KpiStreamJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        fresh = batch.select(*RECORD_KEY, "value", "arrived_at")
+        fresh = spread_small_input(batch.select(*RECORD_KEY, "value", "arrived_at"))
         done = self._progress_before(batch_id)
         if done is not None:
             done = done.withColumnsRenamed({"topic": "_t", "partition_id": "_p"})
