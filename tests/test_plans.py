@@ -32,5 +32,10 @@ def test_dictionary_is_broadcast_after_aggregation(spark, sf0001):
 
 
 def test_resume_pushes_offsets_into_the_scan(spark, sf0001):
-    plan = _plan(tablejobs.resume_from_offsets(spark, sf0001))
-    assert "GreaterThanOrEqual(msg_offset" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = _plan(tablejobs.resume_from_offsets(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(msg_offset" in pushed
