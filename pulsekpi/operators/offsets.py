@@ -19,8 +19,12 @@ from pulsekpi.sources.ledger import LEDGER_KEY, offset_ledger_scan
 from pulsekpi.sources.messages import distinct_records
 
 
-def _offset_filter(scan_rows: list, partition_col: str = "partition_id", offset_col: str = "msg_offset") -> Column:
-    """``msg_offset >= stored`` for partitions with a stored offset, everything for the others."""
+def offset_filter(scan_rows: list, partition_col: str = "partition_id", offset_col: str = "msg_offset") -> Column:
+    """``msg_offset >= stored`` for partitions with a stored offset, everything for the others.
+
+    ``scan_rows`` holds ``partition_id`` and ``until_offset`` of one topic and group (a few rows per
+    partition at most). The result is a plain column filter, so Parquet scans use it to skip row groups.
+    """
     stored = [(int(r["partition_id"]), int(r["until_offset"])) for r in scan_rows]
     if not stored:
         return F.lit(True)
@@ -61,7 +65,7 @@ def unread_records(
     head = scan.select("partition_id", "until_offset").limit(max_partitions + 1).collect()
     mine = records.where(F.col("topic") == F.lit(topic))
     if len(head) <= max_partitions:
-        selected = mine.where(_offset_filter(head))
+        selected = mine.where(offset_filter(head))
     else:
         stored = scan.select(F.col("partition_id").alias("_p"), F.col("until_offset").alias("_until"))
         joined = mine.join(bounded_broadcast(stored, max_partitions * 10), F.col("partition_id") == F.col("_p"), "left")

@@ -18,27 +18,17 @@ from pulsekpi.functions.timecode import utc_instant
 from pulsekpi.sources.messages import arrival_second
 
 
-def minute_retention(
-    writes: DataFrame,
-    as_of: datetime | str,
-    ttl_s: int = 86_400,
-    key: Sequence[str] = MINUTE_KEY,
-    time_col: str = "written_at",
-) -> DataFrame:
-    """Live minutes at ``as_of`` with what they hold: ``succ``, ``money`` and ``last_write_at``.
+def per_second_writes(writes: DataFrame, as_of: datetime | str, key: Sequence[str] = MINUTE_KEY,
+                      time_col: str = "written_at") -> DataFrame:
+    """Writes up to ``as_of`` summed per key and write second, with the first and last write time of each.
 
-    ``writes`` has the key columns, the write time and the ``success_cnt`` and ``money`` each write adds.
-    Writes after ``as_of`` are ignored. Writes are first summed per key and second: no two writes inside one
-    second can be more than ``ttl`` apart, and the first and last time of each second are kept so the gaps
-    between seconds stay exact. That bounds each key's rows by the seconds it was written in, whatever the
-    data volume, before the per-key ordering.
+    No two writes inside one second are more than a day apart, and keeping each second's first and last time
+    keeps the gaps between seconds exact, so expiry can be decided on these rows. They are bounded by the
+    seconds a key was written in, whatever the data volume.
     """
-    key = list(key)
-    as_of_ts = utc_instant(as_of)
-    ttl_us = F.lit(int(ttl_s) * 1_000_000)
     t = F.col(time_col)
-    per_second = (
-        writes.where(t <= as_of_ts)
+    return (
+        writes.where(t <= utc_instant(as_of))
         .groupBy(*key, arrival_second(t).alias("_sec"))
         .agg(
             F.min(t).alias("_first"),
@@ -47,6 +37,14 @@ def minute_retention(
             F.sum("money").alias("_money"),
         )
     )
+
+
+def live_minutes(per_second: DataFrame, as_of: datetime | str, ttl_s: int = 86_400,
+                 key: Sequence[str] = MINUTE_KEY) -> DataFrame:
+    """Live keys at ``as_of`` from :func:`per_second_writes` rows: what each holds since its last restart."""
+    key = list(key)
+    as_of_ts = utc_instant(as_of)
+    ttl_us = F.lit(int(ttl_s) * 1_000_000)
     ordered = Window.partitionBy(*key).orderBy("_sec")
     whole = Window.partitionBy(*key)
     gap = F.unix_micros(F.col("_first")) - F.unix_micros(F.lag("_last").over(ordered))
@@ -61,6 +59,22 @@ def minute_retention(
     return totals.where(F.unix_micros(as_of_ts) - F.unix_micros(F.col("last_write_at")) <= ttl_us)
 
 
+def minute_retention(
+    writes: DataFrame,
+    as_of: datetime | str,
+    ttl_s: int = 86_400,
+    key: Sequence[str] = MINUTE_KEY,
+    time_col: str = "written_at",
+) -> DataFrame:
+    """Live minutes at ``as_of`` with what they hold: ``succ``, ``money`` and ``last_write_at``.
+
+    ``writes`` has the key columns, the write time and the ``success_cnt`` and ``money`` each write adds.
+    Writes after ``as_of`` are ignored. Writes are first summed per key and second (see
+    :func:`per_second_writes`), then each key's seconds are ordered to find its last restart.
+    """
+    return live_minutes(per_second_writes(writes, as_of, key, time_col), as_of, ttl_s, key)
+
+
 def fact_writes(facts: DataFrame) -> DataFrame:
     """Each fact as a write of its minute at its message's arrival time."""
     return facts.select(*MINUTE_KEY, F.col("arrived_at").alias("written_at"), "success_cnt", "money")

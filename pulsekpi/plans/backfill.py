@@ -35,6 +35,11 @@ KPI_COLUMNS = {
 
 CLASSIFIED_COLUMNS = [*RECORD_KEY, "outcome", *records.FACT_COLUMNS, "value"]
 
+DELTAS = "minute_province_deltas"
+DELTAS_SCHEMA = ("hour STRING, minute STRING, province_code STRING, orders BIGINT, succ BIGINT, "
+                 "money DECIMAL(28,4), total_time_ms BIGINT, day STRING")
+DELTAS_COLUMNS = ["day", "hour", "minute", "province_code", "orders", "succ", "money", "total_time_ms"]
+
 
 def write_classified(messages: DataFrame, path: str, settings: KpiSettings = DEFAULTS) -> DataFrame:
     """Parse, classify and deduplicate records of the topic, write them to ``path`` and read them back.
@@ -69,6 +74,11 @@ def _write_kpi(df: DataFrame, path: str, only_days: bool) -> None:
     writer.parquet(path)
 
 
+def read_deltas(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored finest-grain sums, partitioned by request day (kept as text)."""
+    return spark.read.schema(DELTAS_SCHEMA).parquet(f"{store_dir}/{DELTAS}").select(*DELTAS_COLUMNS)
+
+
 def read_kpi_tables(spark: SparkSession, kpi_dir: str) -> dict[str, DataFrame]:
     """The stored KPI tables, with ``day`` kept as text."""
     return {
@@ -111,8 +121,8 @@ def kpi_batch_backfill(
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
 
     facts = classified.where(F.col("outcome") == F.lit(records.ACCEPTED))
-    kpis.minute_province_deltas(facts).write.mode("overwrite").parquet(f"{out_dir}/minute_province_deltas")
-    deltas = spark.read.parquet(f"{out_dir}/minute_province_deltas")
+    _write_kpi(kpis.minute_province_deltas(facts), f"{out_dir}/{DELTAS}", only_days=False)
+    deltas = read_deltas(spark, out_dir)
     for name, frame in _kpi_frames(deltas, dictionary).items():
         _write_kpi(frame.select(*KPI_COLUMNS[name]), f"{out_dir}/kpi/{name}", only_days=False)
     serving.counter_layout(deltas, dictionary).write.mode("overwrite").parquet(f"{out_dir}/counters")
@@ -122,27 +132,28 @@ def kpi_batch_backfill(
 def kpi_day_rebuild(
     messages: DataFrame,
     dictionary: DataFrame,
-    kpi_dir: str,
+    store_dir: str,
     first_day: str,
     last_day: str,
     settings: KpiSettings = DEFAULTS,
 ) -> DataFrame:
-    """Recompute the KPI tables for request days ``first_day``..``last_day`` from all stored records and
-    replace only those days' partitions in ``kpi_dir``; other days stay as they are.
+    """Recompute request days ``first_day``..``last_day`` from all stored records and replace only those days
+    in a store written by :func:`kpi_batch_backfill`; other days stay as they are.
 
-    Returns the counter layout of the chosen days. Facts are narrowed to the days right after classification,
-    before the deduplication shuffle.
+    Facts are narrowed to the days right after classification, before the deduplication shuffle. Their
+    finest-grain sums replace the chosen days of ``<store_dir>/minute_province_deltas``; the KPI tables'
+    chosen days are then rebuilt from those partitions. Returns the counter layout of the chosen days.
     """
     spark = messages.sparkSession
     mine = messages.where(F.col("topic") == F.lit(settings.topic)).select(*RECORD_KEY, "value")
     classified = records.classified_records(mine, settings)
     in_range = F.col("day").between(F.lit(first_day), F.lit(last_day))
     facts = records.facts_from_classified(classified.where(in_range))
-    deltas = kpis.minute_province_deltas(facts)
+    _write_kpi(kpis.minute_province_deltas(facts), f"{store_dir}/{DELTAS}", only_days=True)
+    deltas = read_deltas(spark, store_dir).where(in_range)
     for name, frame in _kpi_frames(deltas, dictionary).items():
-        _write_kpi(frame.select(*KPI_COLUMNS[name]), f"{kpi_dir}/{name}", only_days=True)
-    tables = {name: df.where(in_range) for name, df in read_kpi_tables(spark, kpi_dir).items()}
-    return layout_from_tables(tables)
+        _write_kpi(frame.select(*KPI_COLUMNS[name]), f"{store_dir}/kpi/{name}", only_days=True)
+    return serving.counter_layout(deltas, dictionary)
 
 
 def kpi_restart_resume(

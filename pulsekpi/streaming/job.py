@@ -4,7 +4,9 @@ Each micro-batch runs :meth:`KpiStreamJob.process_batch`:
 
 1. an empty batch is skipped and writes nothing;
 2. records at positions this job has already processed (stored copies seen in an earlier batch) are dropped,
-   using the job's own progress from earlier batches, and copies inside the batch are merged;
+   using the job's own progress from earlier batches, and copies inside the batch are merged. The progress is
+   read from the table once, when the job object handles its first batch, and then kept on the driver (one
+   offset per partition), so a batch's cost does not grow with the number of batches before it;
 3. the batch's counter increments go to ``increments/batch_id=<n>`` and its rejects to
    ``rejects/batch_id=<n>``, each overwriting only that batch's folder, so a batch replayed after a failure
    replaces what it wrote instead of adding to it;
@@ -24,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsekpi.config import DEFAULTS, KpiSettings
 from pulsekpi.operators import batches, kpis, offsets, records, serving
-from pulsekpi.operators.lookup import bounded_broadcast
 from pulsekpi.sources.messages import RECORD_KEY, distinct_records, spread_small_input
 
 
@@ -49,41 +50,51 @@ class KpiStreamJob:
         self.strict = strict
         dictionary.write.mode("overwrite").parquet(self.path("dictionary"))
         self.dictionary = spark.read.parquet(self.path("dictionary"))
+        # Next offset per (topic, partition) over the batches before ``_done_before``.
+        self._done: dict[tuple[str, int], int] | None = None
+        self._done_before: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
 
     # -- per batch -------------------------------------------------------------------------------------------
 
-    def _progress_before(self, batch_id: int) -> DataFrame | None:
+    def _progress_before(self, batch_id: int) -> dict[tuple[str, int], int]:
+        if self._done is not None and self._done_before == batch_id:
+            return self._done
         try:
-            done = self.spark.read.parquet(self.path("progress"))
+            rows = (
+                self.spark.read.parquet(self.path("progress"))
+                .where(F.col("batch_id") < F.lit(batch_id))
+                .groupBy("topic", "partition_id")
+                .agg(F.max("until_offset").alias("until_offset"))
+                .collect()
+            )
         except Exception as exc:  # no batch has recorded progress yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        return (
-            done.where(F.col("batch_id") < F.lit(batch_id))
-            .groupBy("topic", "partition_id")
-            .agg(F.max("until_offset").alias("_until"))
-        )
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            rows = []
+        self._done = {(r["topic"], int(r["partition_id"])): int(r["until_offset"]) for r in rows}
+        self._done_before = batch_id
+        return self._done
+
+    def _not_yet_processed(self, records: DataFrame, batch_id: int) -> DataFrame:
+        done = self._progress_before(batch_id)
+        if not done:
+            return records
+        condition = None
+        for topic in sorted({t for t, _ in done}):
+            rows = [{"partition_id": p, "until_offset": u} for (t, p), u in done.items() if t == topic]
+            this_topic = (F.col("topic") == F.lit(topic)) & offsets.offset_filter(rows)
+            condition = this_topic if condition is None else condition | this_topic
+        known = F.col("topic").isin(sorted({t for t, _ in done}))
+        return records.where(~known | condition)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        fresh = spread_small_input(batch.select(*RECORD_KEY, "value", "arrived_at"))
-        done = self._progress_before(batch_id)
-        if done is not None:
-            done = done.withColumnsRenamed({"topic": "_t", "partition_id": "_p"})
-            joined = fresh.join(
-                bounded_broadcast(done, self.settings.broadcast_row_limit),
-                (F.col("topic") == F.col("_t")) & (F.col("partition_id") == F.col("_p")),
-                "left",
-            )
-            fresh = joined.where(F.col("_until").isNull() | (F.col("msg_offset") >= F.col("_until"))).select(
-                *RECORD_KEY, "value", "arrived_at"
-            )
-        fresh = fresh.persist()
+        fresh = self._not_yet_processed(batch.select(*RECORD_KEY, "value", "arrived_at"), batch_id)
+        fresh = spread_small_input(fresh).persist()
         try:
             classified = records.classified_records(fresh, self.settings)
             narrow = distinct_records(
@@ -109,8 +120,15 @@ class KpiStreamJob:
                     "increments", batch_id,
                 )
                 self._write_batch(rejects, "rejects", batch_id)
-                progress = offsets.next_offsets(fresh, self.settings.topic)
-                self._write_batch(progress, "progress", batch_id)
+                progress = offsets.next_offsets(fresh, self.settings.topic).collect()
+                if progress:
+                    schema = "topic STRING, partition_id INT, until_offset BIGINT"
+                    self._write_batch(self.spark.createDataFrame(progress, schema), "progress", batch_id)
+                done = dict(self._progress_before(batch_id))
+                for r in progress:
+                    key = (r["topic"], int(r["partition_id"]))
+                    done[key] = max(done.get(key, 0), int(r["until_offset"]))
+                self._done, self._done_before = done, batch_id + 1
             finally:
                 narrow.unpersist()
         finally:
@@ -130,6 +148,7 @@ class KpiStreamJob:
 
     def start(self, source: DataFrame, available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
         """Start the query on a stream of records. ``available_now`` drains what is there and stops."""
+        self._done, self._done_before = None, None
         writer = source.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", self.path("checkpoint")
         )

@@ -14,10 +14,10 @@ from pulsekpi.functions.timecode import utc_instant
 from pulsekpi.operators import batches, kpis, offsets, quality, records, retention, serving
 from pulsekpi.operators import lookup
 from pulsekpi.plans import backfill
-from pulsekpi.session import new_run_dir
+from pulsekpi.session import new_run_dir, shared_work_dir
 from pulsekpi.sources.counters import stored_kpi_counters
 from pulsekpi.sources import ledger
-from pulsekpi.sources.messages import MESSAGE_COLUMNS, distinct_records, log_stream_source
+from pulsekpi.sources.messages import MESSAGE_COLUMNS, arrival_second, distinct_records, log_stream_source
 from pulsekpi.streaming.job import KpiStreamJob
 from pulsekpi.streaming.publish import SpoolClientFactory, minute_ttl, publish_counters
 from pulsekpi.tables import MESSAGES, TableFolder
@@ -180,15 +180,36 @@ def minute_retention(spark: SparkSession, folder: str) -> DataFrame:
     return retention.minute_retention(retention.fact_writes(facts), AS_OF, DEFAULTS.minute_ttl_s)
 
 
-def _snapshot_parts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Facts written by ``AS_OF``, their finest-grain sums, and the live minutes at ``AS_OF``."""
+def _snapshot_parts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The finest-grain sums of facts written by ``AS_OF``, and the live minutes at ``AS_OF``.
+
+    Both come from one aggregation of the facts per minute, province code and write second, which is written
+    to the shared checkpoint folder so the two results read it instead of parsing the messages twice.
+    """
+    shared_work_dir(spark)
     facts = _facts(spark, folder, ["arrived_at"]).where(F.col("arrived_at") <= utc_instant(AS_OF))
-    live = retention.minute_retention(retention.fact_writes(facts), AS_OF, DEFAULTS.minute_ttl_s)
-    return facts, kpis.minute_province_deltas(facts), live
+    t = F.col("arrived_at")
+    grain = facts.groupBy(*kpis.MINUTE_KEY, "province_code", arrival_second(t).alias("_sec")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("success_cnt").cast("bigint").alias("succ"),
+        F.sum("money").alias("money"),
+        F.sum("latency_ms").cast("bigint").alias("total_time_ms"),
+        F.min(t).alias("_first"),
+        F.max(t).alias("_last"),
+    ).checkpoint()
+    deltas = grain.groupBy(*kpis.MINUTE_KEY, "province_code").agg(
+        F.sum("orders").alias("orders"), F.sum("succ").alias("succ"), F.sum("money").alias("money"),
+        F.sum("total_time_ms").alias("total_time_ms"),
+    )
+    per_second = grain.groupBy(*kpis.MINUTE_KEY, "_sec").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+        F.sum("succ").alias("_succ"), F.sum("money").alias("_money"),
+    )
+    return deltas, retention.live_minutes(per_second, AS_OF, DEFAULTS.minute_ttl_s)
 
 
 def serving_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    _, deltas, live = _snapshot_parts(spark, folder)
+    deltas, live = _snapshot_parts(spark, folder)
     dictionary = TableFolder(spark, folder).dictionary()
     return serving.serving_layout(
         kpis.daily_overview(deltas), kpis.hourly_trend(deltas), kpis.province_success(deltas, dictionary), live
@@ -243,7 +264,7 @@ def kpi_day_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "day_rebuild")
     backfill.kpi_batch_backfill(tables.messages(""), tables.dictionary(), out)
     first, last = REBUILD_DAYS
-    return backfill.kpi_day_rebuild(tables.messages(""), tables.dictionary(), f"{out}/kpi", first, last)
+    return backfill.kpi_day_rebuild(tables.messages(""), tables.dictionary(), out, first, last)
 
 
 def kpi_restart_resume(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,7 +302,7 @@ def kpi_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 def kv_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the counters as they stand at ``AS_OF`` (live minutes with the seconds they have left) through
     a spool folder, and read back what was published."""
-    _, deltas, live = _snapshot_parts(spark, folder)
+    deltas, live = _snapshot_parts(spark, folder)
     dictionary = TableFolder(spark, folder).dictionary()
     day_rows = serving.serving_layout(
         kpis.daily_overview(deltas), kpis.hourly_trend(deltas), kpis.province_success(deltas, dictionary),

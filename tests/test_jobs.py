@@ -41,7 +41,7 @@ def test_day_rebuild_replaces_only_chosen_days(spark, sf001, scratch):
     kpi = f"{scratch}/kpi/daily_overview"
     untouched = {d: os.listdir(os.path.join(kpi, d)) for d in os.listdir(kpi) if d.startswith("day=")
                  and not ("day=20260310" <= d <= "day=20260312")}
-    got = backfill.kpi_day_rebuild(t.messages(""), t.dictionary(), f"{scratch}/kpi", "20260310", "20260312")
+    got = backfill.kpi_day_rebuild(t.messages(""), t.dictionary(), scratch, "20260310", "20260312")
     want = tablejobs.serving_layout(spark, sf001).where(serving.counter_day(F.col("key")).between("20260310", "20260312"))
     assert_same_rows(got.toPandas(), want.toPandas(), rel=1e-9)
     after = {d: os.listdir(os.path.join(kpi, d)) for d in untouched}
