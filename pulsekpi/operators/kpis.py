@@ -80,3 +80,41 @@ def daily_rates(overview: DataFrame) -> DataFrame:
         F.when(succ != 0, F.col("total_time_ms") / succ).cast("double").alias("avg_latency_ms"),
         F.when(succ != 0, F.col("money") / succ).cast("double").alias("avg_fee"),
     )
+
+
+def province_daily_rates(deltas: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per request day and province name: orders, successes, success rate, average processing time and
+    average fee of successful top-ups. Codes sharing a name merge, as on the dashboard."""
+    per_code = deltas.groupBy("day", "province_code").agg(
+        F.sum("orders").alias("orders"), F.sum("succ").alias("succ"),
+        F.sum("money").alias("money"), F.sum("total_time_ms").alias("total_time_ms"),
+    )
+    named = with_province(per_code, dictionary)
+    sums = named.groupBy("day", "province").agg(
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("succ").cast("bigint").alias("succ"),
+        F.sum("money").alias("money"),
+        F.sum("total_time_ms").alias("total_time_ms"),
+    )
+    succ = F.col("succ")
+    return sums.select(
+        "day", "province", "orders", "succ",
+        (succ / F.col("orders")).cast("double").alias("success_rate"),
+        F.when(succ != 0, F.col("total_time_ms") / succ).cast("double").alias("avg_latency_ms"),
+        F.when(succ != 0, F.col("money") / succ).cast("double").alias("avg_fee"),
+    )
+
+
+def latency_percentiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per request day and hour: approximate 50th, 95th and 99th percentile of the processing time of
+    successful top-ups, with their count.
+
+    ``percentile_approx`` keeps a mergeable sketch per group, combined before the shuffle, so a busy hour
+    costs one sketch per task; its rank error is about 1/``accuracy`` of the group's size.
+    """
+    ok = facts.where(F.col("success_cnt") == 1)
+    pct = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
+    return ok.groupBy("day", "hour").agg(F.count(F.lit(1)).alias("successes"), pct.alias("_p")).select(
+        "day", "hour", "successes",
+        F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p95_ms"), F.col("_p")[2].alias("p99_ms"),
+    )

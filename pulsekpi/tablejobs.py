@@ -105,6 +105,14 @@ def daily_rates(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.daily_rates(kpis.daily_overview(_deltas(spark, folder)))
 
 
+def province_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.province_daily_rates(_deltas(spark, folder), TableFolder(spark, folder).dictionary())
+
+
+def latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.latency_percentiles(_facts(spark, folder))
+
+
 def serving_layout(spark: SparkSession, folder: str) -> DataFrame:
     return serving.counter_layout(_deltas(spark, folder), TableFolder(spark, folder).dictionary())
 

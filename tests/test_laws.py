@@ -80,3 +80,26 @@ def test_reconciliation_lists_only_disagreements(spark, sf001):
     layout_keys = tablejobs.serving_layout(spark, sf001).count()
     only_computed = diffs.where(F.col("stored_value").isNull()).count()
     assert only_computed <= layout_keys
+
+
+def test_province_rates_follow_from_province_sums(spark, sf001):
+    rates = tablejobs.province_daily_rates(spark, sf001)
+    succ = rates.select("day", "province", "succ")
+    assert_same_rows(succ.toPandas(), tablejobs.province_success(spark, sf001).toPandas())
+    orders = rates.groupBy("day").agg(F.sum("orders").alias("total"))
+    assert_same_rows(orders.toPandas(), tablejobs.daily_overview(spark, sf001).select("day", "total").toPandas())
+    assert rates.where("success_rate < 0 OR success_rate > 1").count() == 0
+
+
+def test_latency_percentiles_against_exact_ranks(spark, sf001):
+    import numpy as np
+
+    facts = tablejobs.recharge_facts(spark, sf001).where("success_cnt = 1").toPandas()
+    got = tablejobs.latency_percentiles(spark, sf001).toPandas().set_index(["day", "hour"])
+    for (day, hour), group in facts.groupby(["day", "hour"]):
+        values = np.sort(group.latency_ms.to_numpy())
+        row = got.loc[(day, hour)]
+        assert row.successes == len(values)
+        for q, col in [(0.5, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms")]:
+            rank = np.searchsorted(values, row[col], side="right")
+            assert abs(rank - q * len(values)) <= max(1, len(values) / 1000) + 1
