@@ -8,6 +8,9 @@ redone from the table rather than from the messages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +77,13 @@ def _write_kpi(df: DataFrame, path: str, only_days: bool) -> None:
     writer.parquet(path)
 
 
+def run_together(writes: list[Callable[[], None]]) -> None:
+    """Run independent writes as concurrent Spark jobs; each is small, so together they keep all slots busy."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(write) for write in writes]:
+            future.result()
+
+
 def read_deltas(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored finest-grain sums, partitioned by request day (kept as text)."""
     return spark.read.schema(DELTAS_SCHEMA).parquet(f"{store_dir}/{DELTAS}").select(*DELTAS_COLUMNS)
@@ -118,14 +128,19 @@ def kpi_batch_backfill(
         raise records.RejectedRecordError(
             f"record {first['topic']}/{first['partition_id']}/{first['msg_offset']} rejected: {first['reason']}"
         )
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
-
     facts = classified.where(F.col("outcome") == F.lit(records.ACCEPTED))
-    _write_kpi(kpis.minute_province_deltas(facts), f"{out_dir}/{DELTAS}", only_days=False)
+    run_together([
+        lambda: rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects"),
+        lambda: _write_kpi(kpis.minute_province_deltas(facts), f"{out_dir}/{DELTAS}", only_days=False),
+    ])
     deltas = read_deltas(spark, out_dir)
-    for name, frame in _kpi_frames(deltas, dictionary).items():
-        _write_kpi(frame.select(*KPI_COLUMNS[name]), f"{out_dir}/kpi/{name}", only_days=False)
-    serving.counter_layout(deltas, dictionary).write.mode("overwrite").parquet(f"{out_dir}/counters")
+    writes = [
+        (lambda f=frame, n=name: _write_kpi(f.select(*KPI_COLUMNS[n]), f"{out_dir}/kpi/{n}", only_days=False))
+        for name, frame in _kpi_frames(deltas, dictionary).items()
+    ]
+    writes.append(lambda: serving.counter_layout(deltas, dictionary).write.mode("overwrite").parquet(
+        f"{out_dir}/counters"))
+    run_together(writes)
     return spark.read.parquet(f"{out_dir}/counters")
 
 
@@ -151,8 +166,10 @@ def kpi_day_rebuild(
     facts = records.facts_from_classified(classified.where(in_range))
     _write_kpi(kpis.minute_province_deltas(facts), f"{store_dir}/{DELTAS}", only_days=True)
     deltas = read_deltas(spark, store_dir).where(in_range)
-    for name, frame in _kpi_frames(deltas, dictionary).items():
-        _write_kpi(frame.select(*KPI_COLUMNS[name]), f"{store_dir}/kpi/{name}", only_days=True)
+    run_together([
+        (lambda f=frame, n=name: _write_kpi(f.select(*KPI_COLUMNS[n]), f"{store_dir}/kpi/{n}", only_days=True))
+        for name, frame in _kpi_frames(deltas, dictionary).items()
+    ])
     return serving.counter_layout(deltas, dictionary)
 
 
