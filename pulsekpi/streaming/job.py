@@ -7,7 +7,8 @@ Each micro-batch runs :meth:`KpiStreamJob.process_batch`:
    using the job's own progress from earlier batches, and copies inside the batch are merged. The progress is
    read from the table once, when the job object handles its first batch, and then kept on the driver (one
    offset per partition), so a batch's cost does not grow with the number of batches before it;
-3. the batch's counter increments go to ``increments/batch_id=<n>`` and its rejects to
+3. the batch's counter increments, stamped with the batch's write time, go to ``increments/batch_id=<n>``
+   and its rejects to
    ``rejects/batch_id=<n>``, each overwriting only that batch's folder, so a batch replayed after a failure
    replaces what it wrote instead of adding to it;
 4. last, the next offset of each partition read goes to ``progress/batch_id=<n>``.
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsekpi.config import DEFAULTS, KpiSettings
-from pulsekpi.operators import batches, kpis, offsets, records, serving
+from pulsekpi.operators import batches, kpis, offsets, records, retention, serving
 from pulsekpi.sources.messages import RECORD_KEY, distinct_records, spread_small_input
 
 
@@ -116,7 +117,10 @@ class KpiStreamJob:
                 facts = narrow.where(F.col("outcome") == F.lit(records.ACCEPTED))
                 increments = serving.counter_layout(kpis.minute_province_deltas(facts), self.dictionary)
                 self._write_batch(
-                    increments.select("key", "field", F.col("value").cast(batches.EXACT).alias("value")),
+                    increments.select(
+                        F.current_timestamp().alias("batch_time"),
+                        "key", "field", F.col("value").cast(batches.EXACT).alias("value"),
+                    ),
                     "increments", batch_id,
                 )
                 self._write_batch(rejects, "rejects", batch_id)
@@ -176,6 +180,12 @@ class KpiStreamJob:
             raise
         return batches.totals_from_increments(inc)
 
+    def minute_counters(self, as_of, ttl_s: int | None = None) -> DataFrame:
+        """Per-minute counters as the dashboard store holds them at ``as_of``: a minute lives ``ttl_s`` seconds
+        after the last batch that wrote it, and a write after a longer gap starts it again."""
+        writes = retention.increment_writes(self.committed_increments())
+        return retention.minute_retention(writes, as_of, ttl_s or self.settings.minute_ttl_s)
+
     def progress(self) -> DataFrame:
         """The job's own ledger: the next offset per topic and partition."""
         return (

@@ -109,3 +109,15 @@ def test_kafka_source_is_capped_per_partition():
 
     assert starting_offsets_json([{"partition_id": 1, "until_offset": 7}], "t", 3) == '{"t": {"0": -2, "1": 7, "2": -2}}'
     assert pd is not None
+
+
+def test_stream_minute_counters_follow_write_times(spark, sf0001, scratch):
+    dictionary = TableFolder(spark, sf0001).dictionary()
+    job = KpiStreamJob(spark, os.path.join(scratch, "job"), dictionary)
+    job.process_batch(TableFolder(spark, sf0001).messages(), 0)
+    now = job.committed_increments().agg(F.max("batch_time")).first()[0]
+    live = job.minute_counters(now.strftime("%Y-%m-%d %H:%M:%S.%f"))
+    minutes = tablejobs.minute_volume(spark, sf0001)
+    assert_same_rows(live.select("day", "hour", "minute", "succ", "money").toPandas(), minutes.toPandas(), rel=1e-9)
+    later = (now + pd.Timedelta(days=2)).strftime("%Y-%m-%d %H:%M:%S")
+    assert job.minute_counters(later).count() == 0
