@@ -24,12 +24,18 @@ _PARSE_SCHEMA = ", ".join(f"`{name}` STRING" for name in LOG_FIELDS) + f", `{_CO
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "true"}
 
 
-def parsed_json(value: Column) -> Column:
-    """The message parsed once: a struct with the six fields as text and ``_unparsed`` set for non-objects.
-
-    Null for a null or empty message.
+def parsed_json(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
+    """The message parsed once: a struct with the six fields (and any ``extra_fields``) as text, and
+    ``_unparsed`` set for non-objects. Null for a null or empty message.
     """
-    return F.from_json(value, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    schema = _PARSE_SCHEMA + "".join(f", `{name}` STRING" for name in extra_fields)
+    return F.from_json(value, schema, _PARSE_OPTIONS)
+
+
+def extra_log_fields(parsed: Column, extra_fields: tuple[str, ...]) -> list[Column]:
+    """Further message fields, read as text by the same parse and named as in the message."""
+    is_object = parsed.isNotNull() & parsed[_CORRUPT].isNull()
+    return [F.when(is_object, parsed[name]).alias(name) for name in extra_fields]
 
 
 def log_fields(parsed: Column, value: Column) -> list[Column]:

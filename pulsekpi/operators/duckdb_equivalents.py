@@ -29,7 +29,8 @@ parsed AS (
                 ELSE jtext::JSON->>'$.chargefee' END END AS charge_fee,
          CASE WHEN json_type(jtext::JSON) = 'OBJECT' THEN jtext::JSON->>'$.requestId' END AS request_id,
          CASE WHEN json_type(jtext::JSON) = 'OBJECT' THEN jtext::JSON->>'$.receiveNotifyTime' END AS notify_time,
-         CASE WHEN json_type(jtext::JSON) = 'OBJECT' THEN jtext::JSON->>'$.provinceCode' END AS province_code
+         CASE WHEN json_type(jtext::JSON) = 'OBJECT' THEN jtext::JSON->>'$.provinceCode' END AS province_code,
+         CASE WHEN json_type(jtext::JSON) = 'OBJECT' THEN jtext::JSON->>'$.channel' END AS channel
   FROM fixed
 ),
 timed AS (
@@ -65,7 +66,7 @@ facts AS (
          CASE WHEN ok THEN CAST(charge_fee AS DECIMAL(18,4)) ELSE 0 END AS money,
          CASE WHEN ok THEN notify_ms - req_ms ELSE 0 END AS latency_ms,
          substr(request_id, 1, 8) AS day, substr(request_id, 9, 2) AS hour, substr(request_id, 11, 2) AS minute,
-         request_id, arrived_at
+         request_id, arrived_at, channel
   FROM classified WHERE outcome = 'accepted'
 ),
 dictionary AS (
@@ -148,6 +149,12 @@ UNION ALL SELECT 'C-' || day || hour || minute, 'money', CAST(sum(money) AS DOUB
 
 PROVINCE_DICTIONARY_LOAD_SQL = _with("SELECT code, name FROM dictionary")
 
+CHANNEL_MIX_SQL = _with("""
+SELECT day, channel, CAST(count(*) AS BIGINT) AS orders, CAST(sum(success_cnt) AS BIGINT) AS succ,
+       CAST(sum(success_cnt) AS DOUBLE) / count(*) AS success_rate, CAST(sum(money) AS DOUBLE) AS money
+FROM facts GROUP BY day, channel
+""")
+
 OFFSET_LEDGER_SCAN_SQL = """
 SELECT DISTINCT topic, partition_id, until_offset FROM offset_ledger
 WHERE topic = 'topup_log' AND group_id = 'kpi_main'

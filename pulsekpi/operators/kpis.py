@@ -118,3 +118,17 @@ def latency_percentiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
         "day", "hour", "successes",
         F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p95_ms"), F.col("_p")[2].alias("p99_ms"),
     )
+
+
+def channel_mix(facts: DataFrame) -> DataFrame:
+    """Per request day and sales channel: orders, successes, success rate and successful amount.
+
+    ``facts`` carries the message's ``channel`` field; a message without one is counted under a null channel.
+    """
+    sums = facts.groupBy("day", "channel").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("success_cnt").cast("bigint").alias("succ"),
+        F.sum("money").cast("double").alias("money"),
+    )
+    return sums.select("day", "channel", "orders", "succ",
+                       (F.col("succ") / F.col("orders")).cast("double").alias("success_rate"), "money")

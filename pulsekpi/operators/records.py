@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekpi.config import DEFAULTS, KpiSettings
-from pulsekpi.functions.jsonlog import LOG_FIELDS, log_fields, parsed_json
+from pulsekpi.functions.jsonlog import LOG_FIELDS, extra_log_fields, log_fields, parsed_json
 from pulsekpi.functions.timecode import time_code_millis
 from pulsekpi.sources.messages import RECORD_KEY, distinct_records
 
@@ -50,15 +50,22 @@ class RejectedRecordError(RuntimeError):
     """Raised in strict mode when a record cannot be used."""
 
 
-def parse_json_log(records: DataFrame) -> DataFrame:
+def parse_json_log(records: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFrame:
     """``records`` plus ``is_object`` and the six log fields as text; other columns are kept.
 
+    ``extra_fields`` names further message fields to read in the same parse, as text.
+
     The message is parsed once per row. The parse is produced by a one-row generator, which the optimizer
     cannot merge into later projections or filters, so no field, test or pushed-down filter parses the
     message again.
     """
-    parsed = records.select("*", F.inline(F.array(F.struct(parsed_json(F.col("value")).alias("_json")))))
-    return parsed.select(*records.columns, *log_fields(F.col("_json"), F.col("value")))
+    parse = parsed_json(F.col("value"), tuple(extra_fields))
+    parsed = records.select("*", F.inline(F.array(F.struct(parse.alias("_json")))))
+    return parsed.select(
+        *records.columns,
+        *log_fields(F.col("_json"), F.col("value")),
+        *extra_log_fields(F.col("_json"), tuple(extra_fields)),
+    )
 
 
 def is_service(service_name: Column, settings: KpiSettings = DEFAULTS) -> Column:
@@ -124,9 +131,11 @@ def classify(parsed: DataFrame, settings: KpiSettings = DEFAULTS) -> DataFrame:
     return timed.select(*parsed.columns, F.inline(F.array(derived)))
 
 
-def classified_records(records: DataFrame, settings: KpiSettings = DEFAULTS) -> DataFrame:
+def classified_records(
+    records: DataFrame, settings: KpiSettings = DEFAULTS, extra_fields: tuple[str, ...] = ()
+) -> DataFrame:
     """Parse and classify raw records in one projection (records are not deduplicated here)."""
-    return classify(parse_json_log(records), settings)
+    return classify(parse_json_log(records, extra_fields), settings)
 
 
 def facts_from_classified(classified: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -141,14 +150,21 @@ def facts_from_classified(classified: DataFrame, extra: list[str] | None = None)
     return distinct_records(accepted)
 
 
-def recharge_facts(records: DataFrame, settings: KpiSettings = DEFAULTS, extra: list[str] | None = None) -> DataFrame:
+def recharge_facts(
+    records: DataFrame,
+    settings: KpiSettings = DEFAULTS,
+    extra: list[str] | None = None,
+    extra_fields: tuple[str, ...] = (),
+) -> DataFrame:
     """Raw records of one topic -> one clean fact row per accepted top-up notification.
 
     Columns: record position, ``province_code``, ``order_cnt`` (1), ``success_cnt`` (1 on success),
     ``money`` (fee on success, else 0), ``latency_ms`` (notify time minus request time on success, else 0),
-    and the text buckets ``day``, ``hour``, ``minute`` cut from the request ID.
+    and the text buckets ``day``, ``hour``, ``minute`` cut from the request ID. ``extra`` keeps further
+    columns; ``extra_fields`` reads further message fields and keeps them too.
     """
-    return facts_from_classified(classified_records(records, settings), extra)
+    classified = classified_records(records, settings, tuple(extra_fields))
+    return facts_from_classified(classified, [*(extra or []), *extra_fields])
 
 
 def reject_bad_records(records: DataFrame, settings: KpiSettings = DEFAULTS, strict: bool = False) -> DataFrame:

@@ -109,6 +109,11 @@ def province_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.province_daily_rates(_deltas(spark, folder), TableFolder(spark, folder).dictionary())
 
 
+def channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    facts = records.recharge_facts(TableFolder(spark, folder).messages(), DEFAULTS, extra_fields=("channel",))
+    return kpis.channel_mix(facts)
+
+
 def latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.latency_percentiles(_facts(spark, folder))
 

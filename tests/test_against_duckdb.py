@@ -25,6 +25,7 @@ CASES = {
     "offset_ledger_upsert": (tablejobs.offset_ledger_upsert, sql.OFFSET_LEDGER_UPSERT_SQL),
     "log_records": (tablejobs.log_records, sql.LOG_STREAM_SOURCE_SQL),
     "partition_peak_rate": (tablejobs.partition_peak_rate, sql.PARTITION_PEAK_RATE_SQL),
+    "channel_mix": (tablejobs.channel_mix, sql.CHANNEL_MIX_SQL),
 }
 
 
