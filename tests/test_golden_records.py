@@ -127,3 +127,13 @@ def test_dictionary_last_line_wins_and_missing_name_fails(spark):
     assert got == {"23": "New", "31": "Ostmark", "32": "Ostmark", "27": "Rushwater", "36": "Trail "}
     with pytest.raises(Exception, match="has no name"):
         province_dictionary(dictionary_lines(spark, ["17\tHarrowgate", "18"])).collect()
+
+
+def test_dictionary_from_a_text_file(spark, scratch):
+    from pulsekpi.sources.dictionary import read_province_text_file
+
+    path = f"{scratch}/provinces.txt"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("23\tOld name\n17\tHarrowgate Vale\n28\tŠaldor Reach\n23\tNew name\n")
+    got = {r.code: r.name for r in province_dictionary(read_province_text_file(spark, path)).collect()}
+    assert got == {"23": "New name", "17": "Harrowgate Vale", "28": "Šaldor Reach"}
