@@ -137,3 +137,24 @@ def test_dictionary_from_a_text_file(spark, scratch):
         f.write("23\tOld name\n17\tHarrowgate Vale\n28\tŠaldor Reach\n23\tNew name\n")
     got = {r.code: r.name for r in province_dictionary(read_province_text_file(spark, path)).collect()}
     assert got == {"23": "New name", "17": "Harrowgate Vale", "28": "Šaldor Reach"}
+
+
+def test_time_codes_agree_with_the_date_parser(spark):
+    from pyspark.sql import functions as F
+
+    from pulsekpi.functions.timecode import is_time_code, time_code_millis
+
+    # Every day from 1899 to 2101, plus impossible days of every month, each with a time of day.
+    days = spark.range(-25_600, 48_300).select(F.date_format(F.date_from_unix_date(F.col("id").cast("int")),
+                                                            "yyyyMMdd").alias("d"))
+    bad = spark.createDataFrame([(f"{y}{m:02d}{d:02d}",) for y in (1900, 2000, 2023, 2024, 2100)
+                                 for m in range(0, 14) for d in (0, 28, 29, 30, 31, 32)], "d string")
+    codes = days.unionByName(bad).select(F.concat("d", F.lit("235959999")).alias("c"))
+    parsed_date = F.try_to_date(F.substring("c", 1, 8), "yyyyMMdd")
+    check = codes.select(
+        "c", is_time_code(F.col("c")).alias("ok"), time_code_millis(F.col("c")).alias("ms"),
+        (parsed_date.isNotNull()).alias("want_ok"),
+        (F.unix_date(parsed_date).cast("bigint") * 86_400_000 + 86_399_999).alias("want_ms"),
+    )
+    assert check.where("ok != want_ok").count() == 0
+    assert check.where("ok AND ms != want_ms").count() == 0
