@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from pulsekpi.config import DEFAULTS
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULTS.broadcast_row_limit) -> DataFrame:
+def fits_broadcast(small: DataFrame, max_rows: int = DEFAULTS.broadcast_row_limit) -> bool:
+    """Whether ``small`` holds at most ``max_rows`` rows; counts at most ``max_rows + 1`` of them."""
+    return small.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int | None = DEFAULTS.broadcast_row_limit) -> DataFrame:
     """``small`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
 
-    The check counts at most ``max_rows + 1`` rows. Beyond the bound the join falls back to a shuffle join,
-    where adaptive execution still splits skewed keys.
+    Beyond the bound the join falls back to a shuffle join, where adaptive execution still splits skewed
+    keys. ``max_rows=None`` means the caller has already checked the bound (see :func:`fits_broadcast`).
     """
-    if small.limit(max_rows + 1).count() <= max_rows:
+    if max_rows is None or fits_broadcast(small, max_rows):
         return F.broadcast(small)
     return small
 
 
-def with_province(df: DataFrame, dictionary: DataFrame, max_rows: int = DEFAULTS.broadcast_row_limit) -> DataFrame:
+def with_province(
+    df: DataFrame, dictionary: DataFrame, max_rows: int | None = DEFAULTS.broadcast_row_limit
+) -> DataFrame:
     """``df`` plus ``province``: the dictionary name of ``province_code``, or the code itself when unknown.
 
     Codes match as exact text, so ``' 17'`` does not find ``'17'``. Names are kept exactly as written.

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsekpi.config import DEFAULTS, KpiSettings
 from pulsekpi.operators import batches, kpis, offsets, records, retention, serving
+from pulsekpi.operators.lookup import fits_broadcast
 from pulsekpi.sources.messages import RECORD_KEY, distinct_records, spread_small_input
 
 
@@ -51,6 +52,8 @@ class KpiStreamJob:
         self.strict = strict
         dictionary.write.mode("overwrite").parquet(self.path("dictionary"))
         self.dictionary = spark.read.parquet(self.path("dictionary"))
+        # The snapshot does not change while the job runs, so its size is checked once, not per batch.
+        self._dictionary_fits = fits_broadcast(self.dictionary, settings.broadcast_row_limit)
         # Next offset per (topic, partition) over the batches before ``_done_before``.
         self._done: dict[tuple[str, int], int] | None = None
         self._done_before: int | None = None
@@ -115,7 +118,9 @@ class KpiStreamJob:
                         f" rejected: {first['reason']}"
                     )
                 facts = narrow.where(F.col("outcome") == F.lit(records.ACCEPTED))
-                increments = serving.counter_layout(kpis.minute_province_deltas(facts), self.dictionary)
+                increments = serving.counter_layout(
+                    kpis.minute_province_deltas(facts), self.dictionary, dictionary_checked=self._dictionary_fits
+                )
                 self._write_batch(
                     increments.select(
                         F.current_timestamp().alias("batch_time"),
