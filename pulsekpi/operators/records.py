@@ -1,8 +1,9 @@
 """From raw topic records to clean facts: parse, filter by service, validate, measure and bucket.
 
 Every record gets exactly one outcome: ``accepted`` (it becomes a fact), ``filtered`` (a valid message of
-another service) or the first reject reason that applies. The classification is one projection over the
-records, so it is pipelined into the scan and parses each message once.
+another service) or the first reject reason that applies. Parsing and classification are pipelined into the
+scan: each message is parsed once and each record classified once, behind one-row generators that keep the
+optimizer from copying either into later expressions or pushed-down filters.
 """
 
 from __future__ import annotations
@@ -134,7 +135,7 @@ def classify(parsed: DataFrame, settings: KpiSettings = DEFAULTS) -> DataFrame:
 def classified_records(
     records: DataFrame, settings: KpiSettings = DEFAULTS, extra_fields: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Parse and classify raw records in one projection (records are not deduplicated here)."""
+    """Parse and classify raw records in one pass over them (records are not deduplicated here)."""
     return classify(parse_json_log(records, extra_fields), settings)
 
 

@@ -98,3 +98,39 @@ def increment_writes(increments: DataFrame) -> DataFrame:
         "success_cnt",
         "money",
     )
+
+
+def snapshot_sums(facts: DataFrame, as_of: datetime | str, ttl_s: int = 86_400) -> tuple[DataFrame, DataFrame]:
+    """What the dashboard holds at ``as_of``: finest-grain sums of the facts written by then, and the live
+    minutes (see :func:`minute_retention`).
+
+    Both come from one aggregation of the facts per minute, province code and write second, checkpointed to
+    the shared checkpoint folder, so the two results read it instead of parsing the messages twice. ``facts``
+    carries ``arrived_at``, the time each fact was written.
+    """
+    from pulsekpi.session import shared_work_dir
+
+    shared_work_dir(facts.sparkSession)
+    t = F.col("arrived_at")
+    grain = (
+        facts.where(t <= utc_instant(as_of))
+        .groupBy(*MINUTE_KEY, "province_code", arrival_second(t).alias("_sec"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("success_cnt").cast("bigint").alias("succ"),
+            F.sum("money").alias("money"),
+            F.sum("latency_ms").cast("bigint").alias("total_time_ms"),
+            F.min(t).alias("_first"),
+            F.max(t).alias("_last"),
+        )
+        .checkpoint()
+    )
+    deltas = grain.groupBy(*MINUTE_KEY, "province_code").agg(
+        F.sum("orders").alias("orders"), F.sum("succ").alias("succ"), F.sum("money").alias("money"),
+        F.sum("total_time_ms").alias("total_time_ms"),
+    )
+    per_second = grain.groupBy(*MINUTE_KEY, "_sec").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+        F.sum("succ").alias("_succ"), F.sum("money").alias("_money"),
+    )
+    return deltas, live_minutes(per_second, as_of, ttl_s)

@@ -29,10 +29,13 @@ def serving_layout(
     overview: DataFrame,
     trend: DataFrame,
     provinces: DataFrame,
-    minutes: DataFrame,
+    minutes: DataFrame | None,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Reshape the four KPI tables into ``key, field, value`` counters. Zero values are kept."""
+    """Reshape the four KPI tables into ``key, field, value`` counters. Zero values are kept.
+
+    ``minutes`` may be None for the day and province counters alone.
+    """
     by = list(by)
     day_key = F.concat(F.lit("A-"), F.col("day"))
     parts = [
@@ -49,11 +52,12 @@ def serving_layout(
         _rows(provinces, by, F.concat(F.lit("B-"), F.col("day")), [
             (F.col("province"), F.col("succ")),
         ]),
-        _rows(minutes, by, F.concat(F.lit("C-"), F.col("day"), F.col("hour"), F.col("minute")), [
+    ]
+    if minutes is not None:
+        parts.append(_rows(minutes, by, F.concat(F.lit("C-"), F.col("day"), F.col("hour"), F.col("minute")), [
             (F.lit("succ"), F.col("succ")),
             (F.lit("money"), F.col("money")),
-        ]),
-    ]
+        ]))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -6,6 +6,8 @@ tables put them in a fresh run folder under the cluster's shared work folder (``
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ from pulsekpi.functions.timecode import utc_instant
 from pulsekpi.operators import batches, kpis, offsets, quality, records, retention, serving
 from pulsekpi.operators import lookup
 from pulsekpi.plans import backfill
-from pulsekpi.session import new_run_dir, shared_work_dir
+from pulsekpi.session import new_run_dir
 from pulsekpi.sources.counters import stored_kpi_counters
 from pulsekpi.sources import ledger
-from pulsekpi.sources.messages import MESSAGE_COLUMNS, arrival_second, distinct_records, log_stream_source
+from pulsekpi.sources.messages import MESSAGE_COLUMNS, distinct_records, log_stream_source
 from pulsekpi.streaming.job import KpiStreamJob
 from pulsekpi.streaming.publish import SpoolClientFactory, minute_ttl, publish_counters
 from pulsekpi.tables import MESSAGES, TableFolder
@@ -194,31 +196,7 @@ def minute_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _snapshot_parts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The finest-grain sums of facts written by ``AS_OF``, and the live minutes at ``AS_OF``.
-
-    Both come from one aggregation of the facts per minute, province code and write second, which is written
-    to the shared checkpoint folder so the two results read it instead of parsing the messages twice.
-    """
-    shared_work_dir(spark)
-    facts = _facts(spark, folder, ["arrived_at"]).where(F.col("arrived_at") <= utc_instant(AS_OF))
-    t = F.col("arrived_at")
-    grain = facts.groupBy(*kpis.MINUTE_KEY, "province_code", arrival_second(t).alias("_sec")).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("success_cnt").cast("bigint").alias("succ"),
-        F.sum("money").alias("money"),
-        F.sum("latency_ms").cast("bigint").alias("total_time_ms"),
-        F.min(t).alias("_first"),
-        F.max(t).alias("_last"),
-    ).checkpoint()
-    deltas = grain.groupBy(*kpis.MINUTE_KEY, "province_code").agg(
-        F.sum("orders").alias("orders"), F.sum("succ").alias("succ"), F.sum("money").alias("money"),
-        F.sum("total_time_ms").alias("total_time_ms"),
-    )
-    per_second = grain.groupBy(*kpis.MINUTE_KEY, "_sec").agg(
-        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
-        F.sum("succ").alias("_succ"), F.sum("money").alias("_money"),
-    )
-    return deltas, retention.live_minutes(per_second, AS_OF, DEFAULTS.minute_ttl_s)
+    return retention.snapshot_sums(_facts(spark, folder, ["arrived_at"]), AS_OF, DEFAULTS.minute_ttl_s)
 
 
 def serving_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,8 +236,6 @@ def delta_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _day_before(moment: str) -> str:
-    from datetime import datetime, timedelta
-
     return (datetime.fromisoformat(moment) - timedelta(seconds=DEFAULTS.minute_ttl_s)).strftime("%Y-%m-%d %H:%M:%S")
 
 
@@ -318,8 +294,7 @@ def kv_publish(spark: SparkSession, folder: str) -> DataFrame:
     deltas, live = _snapshot_parts(spark, folder)
     dictionary = TableFolder(spark, folder).dictionary()
     day_rows = serving.serving_layout(
-        kpis.daily_overview(deltas), kpis.hourly_trend(deltas), kpis.province_success(deltas, dictionary),
-        live.limit(0),
+        kpis.daily_overview(deltas), kpis.hourly_trend(deltas), kpis.province_success(deltas, dictionary), None
     ).withColumn("ttl_s", F.lit(None).cast("bigint"))
     minutes = minute_ttl(live, utc_instant(AS_OF), DEFAULTS.minute_ttl_s).select(
         F.concat(F.lit("C-"), "day", "hour", "minute").alias("key"),
