@@ -56,12 +56,23 @@ class RedisHashClient:
 
 class SpoolClient:
     """Writes each task's commands as JSON lines into a folder shared by the cluster's nodes (a mounted path),
-    for a loader on the store's side to replay. Each task writes its own file."""
+    for a loader on the store's side to replay.
+
+    A task writes a hidden file and renames it, when done, to a name fixed by its partition: a retried task
+    replaces the earlier attempt's file instead of adding to it, and a failed attempt leaves only a hidden
+    file, which readers skip.
+    """
 
     def __init__(self, folder: str):
+        from pyspark import TaskContext
+
         self.folder = folder.removeprefix("file:")
         os.makedirs(self.folder, exist_ok=True)
-        self._file = open(os.path.join(self.folder, f"part-{uuid.uuid4().hex}.jsonl"), "w", encoding="utf-8")
+        context = TaskContext.get()
+        part = context.partitionId() if context is not None else uuid.uuid4().hex
+        self._final = os.path.join(self.folder, f"part-{part}.jsonl")
+        self._temp = os.path.join(self.folder, f".part-{part}-{uuid.uuid4().hex}.tmp")
+        self._file = open(self._temp, "w", encoding="utf-8")
 
     def put(self, key: str, fields: dict[str, float], ttl_s: int | None) -> None:
         for field, value in fields.items():
@@ -70,6 +81,7 @@ class SpoolClient:
 
     def close(self) -> None:
         self._file.close()
+        os.replace(self._temp, self._final)
 
 
 class SpoolClientFactory:

@@ -71,4 +71,4 @@ def test_publish_sends_each_key_once_with_expiry(spark, sf0001, scratch):
     assert_same_rows(sent.toPandas(), counters.toPandas())
     publish_counters(counters, SpoolClientFactory(spool))
     resent = spark.read.schema("key STRING, field STRING, value DOUBLE, ttl_s BIGINT").json(spool)
-    assert resent.groupBy("key", "field").count().where("count != 2").count() == 0
+    assert_same_rows(resent.toPandas(), counters.toPandas())
