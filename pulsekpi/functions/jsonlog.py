@@ -74,4 +74,6 @@ def _literal_number_text(value: Column, json_name: str, parsed_text: Column) ->
         1,
     )
     same_number = (token != F.lit("")) & (token.try_cast("double") == parsed_text.try_cast("double"))
-    return F.when(parsed_text.rlike("[.eE]") & same_number, token).otherwise(parsed_text)
+    # The usual quoted form is already exact, so the lookup is only needed for unquoted numbers.
+    quoted = F.instr(value, '"' + json_name + '":"') > 0
+    return F.when(parsed_text.rlike("[.eE]") & ~quoted & same_number, token).otherwise(parsed_text)

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pulsekpi.config import DEFAULTS, KpiSettings
 from pulsekpi.operators import batches, kpis, offsets, records, retention, serving
 from pulsekpi.operators.lookup import fits_broadcast
+from pulsekpi.session import path_exists
 from pulsekpi.sources.messages import RECORD_KEY, distinct_records, spread_small_input
 
 
@@ -66,7 +67,8 @@ class KpiStreamJob:
     def _progress_before(self, batch_id: int) -> dict[tuple[str, int], int]:
         if self._done is not None and self._done_before == batch_id:
             return self._done
-        try:
+        rows = []
+        if path_exists(self.spark, self.path("progress")):
             rows = (
                 self.spark.read.parquet(self.path("progress"))
                 .where(F.col("batch_id") < F.lit(batch_id))
@@ -74,10 +76,6 @@ class KpiStreamJob:
                 .agg(F.max("until_offset").alias("until_offset"))
                 .collect()
             )
-        except Exception as exc:  # no batch has recorded progress yet
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-            rows = []
         self._done = {(r["topic"], int(r["partition_id"])): int(r["until_offset"]) for r in rows}
         self._done_before = batch_id
         return self._done
@@ -177,13 +175,9 @@ class KpiStreamJob:
 
     def totals(self) -> DataFrame:
         """Absolute counters: ``key, field, value`` over all committed batches."""
-        try:
-            inc = self.committed_increments()
-        except Exception as exc:  # nothing committed yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return self.spark.createDataFrame([], "key STRING, field STRING, value DOUBLE")
-            raise
-        return batches.totals_from_increments(inc)
+        if not (path_exists(self.spark, self.path("increments")) and path_exists(self.spark, self.path("progress"))):
+            return self.spark.createDataFrame([], "key STRING, field STRING, value DOUBLE")
+        return batches.totals_from_increments(self.committed_increments())
 
     def minute_counters(self, as_of, ttl_s: int | None = None) -> DataFrame:
         """Per-minute counters as the dashboard store holds them at ``as_of``: a minute lives ``ttl_s`` seconds
