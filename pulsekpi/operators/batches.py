@@ -90,13 +90,12 @@ def compact_increments(increments: DataFrame, before: datetime | str, ttl_s: int
     recent = increments.where(F.col("batch_time") >= cutoff)
     is_minute = F.col("key").startswith("C-")
 
-    minute_times = old.where(is_minute).select("key", "batch_time").distinct()
+    # A minute's rows in time order; both fields of one batch share its time, so their gap is 0 and only a
+    # gap longer than the time to live starts a new session.
     ordered = Window.partitionBy("key").orderBy("batch_time")
     gap = F.unix_micros(F.col("batch_time")) - F.unix_micros(F.lag("batch_time").over(ordered))
-    sessions = minute_times.withColumn(
-        "_session", F.sum(F.coalesce((gap > F.lit(int(ttl_s) * 1_000_000)).cast("int"), F.lit(0))).over(ordered)
-    )
-    minute_rows = old.where(is_minute).join(sessions, ["key", "batch_time"])
+    starts = F.coalesce((gap > F.lit(int(ttl_s) * 1_000_000)).cast("int"), F.lit(0))
+    minute_rows = old.where(is_minute).withColumn("_session", F.sum(starts).over(ordered))
     other_rows = old.where(~is_minute).withColumn("_session", F.lit(0))
     merged = (
         minute_rows.unionByName(other_rows)
