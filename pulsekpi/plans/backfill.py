@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pulsekpi.config import DEFAULTS, KpiSettings
 from pulsekpi.operators import kpis, offsets, records, serving
 from pulsekpi.sources.counters import stored_kpi_counters
-from pulsekpi.sources.ledger import LEDGER_SCHEMA, offset_ledger_scan
+from pulsekpi.sources.ledger import offset_ledger_scan, read_current_ledger, write_ledger_version
 from pulsekpi.sources.messages import RECORD_KEY, distinct_records
 
 KPI_TABLES = ("daily_overview", "hourly_trend", "province_success", "minute_volume")
@@ -186,7 +186,8 @@ def kpi_restart_resume(
 
     The group's stored offsets are read before the topic and become a scan filter; partitions without a
     stored offset are read from their start. Counters (prior value plus new sum, 0 where absent) go to
-    ``<out_dir>/counters``; only after that is the merged ledger written to ``<out_dir>/offset_ledger``.
+    ``<out_dir>/counters``; only after that is the merged ledger written, whole, as a new version under
+    ``<out_dir>/offset_ledger``, which replaces every partition's row at once.
     Returns the counters as written.
     """
     spark = messages.sparkSession
@@ -197,12 +198,13 @@ def kpi_restart_resume(
     counters.write.mode("overwrite").parquet(f"{out_dir}/counters")
 
     merged = offsets.offset_ledger_upsert(ledger, offsets.next_offsets(unread, settings.topic), settings.group_id)
-    merged.write.mode("overwrite").parquet(f"{out_dir}/offset_ledger")
+    write_ledger_version(merged, f"{out_dir}/offset_ledger")
     return spark.read.parquet(f"{out_dir}/counters")
 
 
 def read_written_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir}/offset_ledger")
+    """The ledger a restart wrote: the newest committed version under ``<out_dir>/offset_ledger``."""
+    return read_current_ledger(spark, f"{out_dir}/offset_ledger")
 
 
 def stored_offsets(ledger: DataFrame, settings: KpiSettings = DEFAULTS) -> DataFrame:

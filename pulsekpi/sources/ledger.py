@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,42 @@ def read_offset_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
+def write_ledger_version(ledger: DataFrame, root: str) -> str:
+    """Store a whole new ledger as the next version under ``root`` and return its folder.
+
+    Readers use the newest version whose write has committed (see :func:`read_current_ledger`), so replacing
+    every row of a group, or of the whole ledger, takes effect at once: no reader sees half a change. Older
+    versions stay as the ledger's history.
+    """
+    spark = ledger.sparkSession
+    version = max([int(time.time() * 1000), *[v + 1 for v in _committed_versions(spark, root)]])
+    folder = f"{root.rstrip('/')}/version={version}"
+    ledger.select(*LEDGER_KEY, "until_offset").coalesce(1).write.mode("error").parquet(folder)
+    return folder
+
+
+def read_current_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The newest committed ledger version under ``root``."""
+    versions = _committed_versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no committed ledger version under {root}")
+    return read_offset_ledger(spark, f"{root.rstrip('/')}/version={max(versions)}")
+
+
+def _committed_versions(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    out = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return out
+
+
 def read_offset_ledger_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
     """The same ledger kept in a relational table; filters on topic and group are pushed to the database."""
     df = spark.read.jdbc(url, table, properties=properties or {})

@@ -81,3 +81,21 @@ def test_offsets_for_time_and_rewind(spark):
         ("topup_log", 0, "shadow"): 9,
         ("retired", 0, "main"): 7,
     }
+
+
+def test_ledger_versions_replace_the_whole_ledger_at_once(spark, scratch):
+    import os
+
+    from pulsekpi.sources.ledger import read_current_ledger, write_ledger_version
+
+    root = os.path.join(scratch, "ledger")
+    first = write_ledger_version(_ledger(spark), root)
+    new = offsets.next_offsets(_topic(spark), "topup_log")
+    second = write_ledger_version(offsets.offset_ledger_upsert(read_current_ledger(spark, root), new, "main"), root)
+    assert first != second
+    current = {(r.topic, r.partition_id, r.group_id): r.until_offset for r in read_current_ledger(spark, root).collect()}
+    assert current[("topup_log", 0, "main")] == 10 and current[("topup_log", 2, "main")] == 3
+    # A version whose write never committed (no _SUCCESS marker) is ignored by readers.
+    os.makedirs(os.path.join(root, "version=99999999999999"))
+    again = {(r.topic, r.partition_id, r.group_id): r.until_offset for r in read_current_ledger(spark, root).collect()}
+    assert again == current
