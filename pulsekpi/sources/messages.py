@@ -117,6 +117,34 @@ def kafka_stream_source(
     )
 
 
+def kafka_source_from_ledger(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    partitions: int,
+    ledger: DataFrame,
+    group_id: str,
+    max_records_per_second_per_partition: int = 5_000,
+    trigger_seconds: int = 1,
+) -> DataFrame:
+    """The live topic for a consumer group restarting without a checkpoint: each partition starts at the
+    group's stored offset, or at its earliest record when none is stored.
+
+    The group's offsets (one row per partition) are read before the topic is opened.
+    """
+    from pulsekpi.operators.offsets import starting_offsets_json
+    from pulsekpi.sources.ledger import offset_ledger_scan
+
+    stored = offset_ledger_scan(ledger, topic, group_id).select("partition_id", "until_offset")
+    rows = stored.limit(int(partitions) + 1).collect()
+    if len(rows) > int(partitions):
+        raise ValueError(f"ledger holds more partitions of {topic} than the {partitions} given")
+    return kafka_stream_source(
+        spark, bootstrap_servers, topic, partitions, max_records_per_second_per_partition, trigger_seconds,
+        starting_offsets_json(rows, topic, partitions),
+    )
+
+
 def arrival_second(col: Column) -> Column:
     """The UTC second a record arrived in, used as the identity of a one-second batch."""
     return F.timestamp_seconds(F.floor(F.unix_micros(col) / F.lit(1_000_000)))
