@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekpi.llm import mixing, quality, tiling, token_files, warc
+from pulsekpi.llm import hamming, minhash, mixing, private, quality, tiling, token_files, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold the text of a benchmark item, whole or in reordered parts."""
     return tiling.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the smallest id among its near copies."""
+    return minhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold personal data or words that disclose it."""
+    return private.span_digests(private.find_private(table(spark, folder, "documents")))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth."""
+    vectors = table(spark, folder, "embeddings")
+    return hamming.nearest_vectors(vectors.filter("vec_id % 50 = 0"), vectors)
