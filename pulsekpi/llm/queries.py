@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekpi.llm import hamming, minhash, mixing, private, quality, tiling, token_files, warc
+from pulsekpi.llm import hamming, minhash, mixing, private, quality, repeats, tiling, token_files, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +63,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth."""
     vectors = table(spark, folder, "embeddings")
     return hamming.nearest_vectors(vectors.filter("vec_id % 50 = 0"), vectors)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes or more that occur earlier in the corpus."""
+    return repeats.remove_repeats(table(spark, folder, "documents"), with_text=False)

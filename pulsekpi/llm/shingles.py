@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 U64 = np.uint64
-_BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64)
+BASE, INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -19,7 +19,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=U64) * U64(_BASE))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=U64) * U64(BASE))
 _IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _powers: dict[int, np.ndarray] = {}
 
@@ -44,8 +44,8 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     starts, stops = edges[::2], edges[1::2]
     # A word's hash is a polynomial in its bytes, taken from running sums over all texts.
     sums = np.zeros(len(raw) + 1, U64)
-    np.cumsum(_BYTE_VALUES[raw] * powers(_BASE, len(raw))[: len(raw)], out=sums[1:])
-    hashes = mix((sums[stops] - sums[starts]) * powers(_INVERSE, len(raw))[starts])
+    np.cumsum(BYTE_VALUES[raw] * powers(BASE, len(raw))[: len(raw)], out=sums[1:])
+    hashes = mix((sums[stops] - sums[starts]) * powers(INVERSE, len(raw))[starts])
     return hashes, np.concatenate([[0], np.searchsorted(starts, ends)]) if len(texts) else np.zeros(1, np.int64)
 
 
@@ -56,7 +56,7 @@ def run_hashes(words: np.ndarray, k: int) -> np.ndarray:
     n = len(words) - k + 1
     total = words[:n].copy()
     for i in range(1, k):
-        total = total * U64(_BASE) + words[i : i + n]
+        total = total * U64(BASE) + words[i : i + n]
     return mix(total)
 
 
