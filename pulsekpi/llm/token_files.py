@@ -9,6 +9,7 @@ memory map without copying. Beside it lies an index of the documents: id, start
 
 from __future__ import annotations
 
+import functools
 import re
 import zlib
 from collections.abc import Iterator
@@ -23,8 +24,8 @@ from pulsekpi.llm.common import default_parallelism, open_filesystem, stored, un
 from pulsekpi.session import new_run_dir
 
 SEQUENCES_PER_BATCH = 256
-#: Different words whose ids a task remembers; then it forgets all and starts anew.
-REMEMBERED_WORDS = 400_000
+#: Different words whose ids a process remembers; then it forgets all and starts anew.
+REMEMBERED_WORDS = 800_000
 
 SHARDS = "shard int, tokens_file string, index_file string, n_docs long, n_tokens long"
 SHARD_SCHEMA = pa.schema(
@@ -36,7 +37,7 @@ DOCS = "doc_id long, start long, n_tokens long, ids_crc32 long, shard int"
 
 
 class WordTokenizer:
-    """A tokenizer of the ``tokenizers`` library that encodes each different word of a task once.
+    """A tokenizer of the ``tokenizers`` library that encodes each different word once.
 
     Byte-level BPE with its usual split pattern never joins characters across a single space that starts a word: the
     space always belongs to the word behind it. So a text's ids are those of its words, each with its leading space.
@@ -49,24 +50,38 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 2**16 else np.uint32
+        #: Ids of words with a space before them.
         self.known: dict[str, bytes] = {}
 
-    def words(self, text: str) -> list[str]:
-        if "  " in text or re.search(r" \s", text):
-            return re.split(r"(?= \S)", text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]]
-
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        split = [self.words(text) for text in texts]
-        new = list({word for words in split for word in words} - self.known.keys())
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, self.dtype).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.dtype) for words in split]
+        split = [
+            [part.removeprefix(" ") if i else part for i, part in enumerate(re.split(r"(?= \S)", text))]
+            if re.search(r" \s", text)
+            else text.split(" ")
+            for text in texts
+        ]
+        firsts = self._encoded([words[0] for words in split])
+        new = list({word for words in split for word in words[1:]} - self.known.keys())
+        for start in range(0, len(new), 2000):
+            some = new[start : start + 2000]
+            self.known.update(zip(some, self._encoded([" " + word for word in some]), strict=True))
+        known = self.known.__getitem__
+        return [
+            np.frombuffer(b"".join([first, *map(known, words[1:])]), self.dtype)
+            for first, words in zip(firsts, split, strict=True)
+        ]
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        return [np.array(one.ids, self.dtype).tobytes() for one in found]
+
+
+@functools.lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The process's tokenizer, which keeps what it knows from one task to the next."""
+    return WordTokenizer(path)
 
 
 class ShardWriter:
@@ -131,7 +146,7 @@ def write_token_files(
                 if out is None:
                     files, path = open_filesystem(folder)
                     files.create_dir(path, recursive=True)
-                    tokenizer = WordTokenizer(tokenizer_file)
+                    tokenizer = word_tokenizer(tokenizer_file)
                     name = unique_name(f"shard-{TaskContext.get().partitionId():06d}", "")
                     out = ShardWriter(files.open_output_stream(f"{path}/{name}.arrow"), tokenizer.dtype, length)
                     index_sink = files.open_output_stream(f"{path}/{name}.docs.arrow")
