@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from pulsekpi.session import new_run_dir
 
 SEQUENCES_PER_BATCH = 256
 #: Different words whose ids a process remembers; then it forgets all and starts anew.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_200_000
 
 SHARDS = "shard int, tokens_file string, index_file string, n_docs long, n_tokens long"
 SHARD_SCHEMA = pa.schema(
@@ -49,7 +50,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 2**16 else np.uint32
+        self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 2**16 else np.uint32)
         #: Ids of words with a space before them.
         self.known: dict[str, bytes] = {}
 
@@ -63,9 +64,15 @@ class WordTokenizer:
             for text in texts
         ]
         firsts = self._encoded([words[0] for words in split])
-        new = list({word for words in split for word in words[1:]} - self.known.keys())
-        for start in range(0, len(new), 2000):
-            some = new[start : start + 2000]
+        new, other = set().union(*(words[1:] for words in split)).difference(self.known), []
+        for word in new:
+            if word.isascii() and word.isalpha():
+                # A single piece, which the model takes as it is; byte-level BPE writes its space as this letter.
+                self.known[word] = self._packed([token.id for token in self.tokenizer.model.tokenize("Ġ" + word)])
+            else:
+                other.append(word)
+        for start in range(0, len(other), 2000):
+            some = other[start : start + 2000]
             self.known.update(zip(some, self._encoded([" " + word for word in some]), strict=True))
         known = self.known.__getitem__
         return [
@@ -75,7 +82,10 @@ class WordTokenizer:
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(one.ids, self.dtype).tobytes() for one in found]
+        return [self._packed(one.ids) for one in found]
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return array(self.dtype.char, ids).tobytes()
 
 
 @functools.lru_cache(maxsize=1)
