@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekpi.llm.common import stored
@@ -22,6 +22,10 @@ from pulsekpi.llm.shingles import U64, mix, shingles, word_hashes
 #: With these a pair of similarity 0.8 shares no band in 1 of 20,000 cases.
 BANDS, ROWS = 25, 5
 K = 5
+#: Share of equal sketch bytes from which two texts are compared in full, three deviations below similarity 0.8.
+LIKELY = 0.69
+#: Texts of a bucket that meet in one task.
+BLOCK = 4096
 
 _STEP, _OCTAVE = U64(0xD1342543DE82EF95), U64(0x2545F4914F6CDD1D)
 
@@ -68,15 +72,17 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_texts
     return earliest.reshape(n_texts, width)
 
 
-def band_keys(texts: list[str | None]) -> list[np.ndarray]:
-    """One key for each band of a text's signature; none for texts without words."""
+def band_keys(texts: list[str | None]) -> tuple[list[np.ndarray], list[bytes]]:
+    """One key for each band of a text's signature (none for texts without words), and one byte of each component."""
     text, shingle, count = bags(texts)
     found = signatures(text, shingle, count, len(texts), BANDS * ROWS)
-    points = mix(found.view(U64)).reshape(len(texts), BANDS, ROWS)
+    points = mix(found.view(U64))
+    sketches = [row.tobytes() for row in (points & U64(255)).astype(np.uint8)]
+    points = points.reshape(len(texts), BANDS, ROWS)
     keys = np.zeros((len(texts), BANDS), U64) + np.arange(BANDS, dtype=U64)
     for i in range(ROWS):
         keys = mix(keys * _STEP + points[:, :, i])
-    return [row if ok else row[:0] for row, ok in zip(keys.view(np.int64), np.isfinite(found[:, 0]), strict=True)]
+    return [row if ok else row[:0] for row, ok in zip(keys.view(np.int64), np.isfinite(found[:, 0]), strict=True)], sketches
 
 
 def similarities(left: list[str | None], right: list[str | None]) -> np.ndarray:
@@ -97,9 +103,27 @@ def _small_parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Re
 
 def _with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in _small_parts(batches, 1000):
-        keys = pa.array(band_keys(part.column("text").to_pylist()), pa.list_(pa.int64()))
+        keys, sketches = band_keys(part.column("text").to_pylist())
         columns = [part.column(name) for name in ("doc_id", "copy", "copy2")]
-        yield pa.record_batch([*columns, keys], names=["doc_id", "copy", "copy2", "bands"])
+        columns += [pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
+        yield pa.record_batch(columns, names=["doc_id", "copy", "copy2", "bands", "sketch"])
+
+
+def _likely_pairs(block: pa.Table) -> pa.Table:
+    """Pairs of a block whose sketches agree as those of near copies do: each open text with every other open one, and
+    with the most similar linked one, which stands for its group."""
+    ids, linked, is_open = (block[name].to_numpy() for name in ("id", "linked", "open_side"))
+    sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
+    members = np.flatnonzero(~is_open)
+    others, other_ids, other_linked = sketches[members], ids[members], linked[members]
+    pairs = [np.empty((0, 2), np.int64)]
+    for i in np.flatnonzero(is_open):
+        alike = (others == sketches[i]).mean(axis=1)
+        near = np.flatnonzero((alike >= LIKELY) & (other_linked | (other_ids < ids[i])))
+        grouped = near[other_linked[near]]
+        near = np.concatenate([near[~other_linked[near]], grouped[np.argsort(-alike[grouped], kind="stable")][:1]])
+        pairs.append(np.stack([np.full(len(near), ids[i]), other_ids[near]], axis=1))
+    return pa.table(list(np.concatenate(pairs).T), names=["a", "b"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,6 +164,24 @@ def components(links: DataFrame) -> DataFrame:
     return classes
 
 
+def _open_pairs(placed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Likely pairs ``a, b`` of the texts that their bucket's centre isn't near to.
+
+    ``placed`` has ``band, id, n`` (the bucket's size) and ``linked``. A large bucket is cut into blocks, and blocks
+    meet in pairs, so no task holds a whole bucket.
+    """
+    open_bands = placed.filter("NOT linked").select(F.col("band").alias("in")).distinct()
+    members = placed.join(open_bands, F.col("band") == F.col("in"), "left_semi")
+    members = members.join(sketches, F.col("id") == F.col("of")).select("band", "id", "linked", "sketch", "n")
+    last = F.floor(F.col("n") / BLOCK).cast("int")
+    own, every = F.pmod(F.xxhash64("id"), last + 1).cast("int"), F.explode(F.sequence(F.lit(0), last))
+    sides = [
+        members.filter("NOT linked").select("*", own.alias("x"), F.lit(True).alias("open_side")).select("*", every.alias("y")),
+        members.select("*", own.alias("y"), F.lit(False).alias("open_side")).select("*", every.alias("x")),
+    ]
+    return sides[0].unionByName(sides[1]).groupBy("band", "x", "y").applyInArrow(_likely_pairs, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Group documents whose texts are near copies: ``doc_id, class_id``, one row for each row of ``docs``.
 
@@ -149,43 +191,43 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     to equal texts only (null counts as empty). Rows that share an id are one document. Rows with a null id belong to
     the group of equal texts, or to none (null) without one.
 
-    Equal texts are merged first. Within a band's bucket texts are not compared all with all, but with the bucket's
-    centre: the text that shares the most buckets with others, which in a group of edited copies is the one nearest to
-    all. What isn't linked to a centre is compared with further centres, eight times as many in each round, until
-    every text of the bucket is linked or was a centre itself.
+    Equal texts are merged first. Within a band's bucket texts are compared with the bucket's centre: the text that
+    shares the most buckets with others, which in a group of edited copies is the one nearest to all. The few texts
+    that aren't near their centre meet the rest of the bucket as 125-byte sketches; only likely pairs leave that step
+    and are compared in full.
     """
     docs = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
     hashed = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.xxhash64(F.lit(1), "text").alias("copy2"), "text")
     members = stored(
-        hashed.mapInArrow(_with_bands, "doc_id long, copy long, copy2 long, bands array<long>"), "minhash-bands"
+        hashed.mapInArrow(_with_bands, "doc_id long, copy long, copy2 long, bands array<long>, sketch binary"), "minhash-bands"
     )
     texts = stored(
-        members.groupBy("copy", "copy2").agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")),
+        members.groupBy("copy", "copy2").agg(
+            F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")
+        ),
         "different-texts",
     )
     banded = texts.filter("id IS NOT NULL").select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy(F.col("band").alias("of")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     buckets = stored(banded.join(shared, F.col("band") == F.col("of")).select("band", "id", "n"), "buckets")
     company = buckets.groupBy(F.col("id").alias("of")).agg(F.sum("n").alias("company"))
-    ranked = buckets.join(company, F.col("id") == F.col("of")).select("band", "id", F.struct(-F.col("company"), "id").alias("rank"))
-    open_buckets, links, n_centres = stored(ranked, "buckets"), None, 1
-    while not open_buckets.isEmpty():
-        place = F.row_number().over(Window.partitionBy("band").orderBy("rank"))
-        centres = open_buckets.withColumn("place", place).filter(F.col("place") <= n_centres)
-        centres = centres.select(F.col("band").alias("of"), F.col("id").alias("centre"), F.col("rank").alias("first"))
-        starred = open_buckets.join(centres, (F.col("band") == F.col("of")) & (F.col("rank") > F.col("first")))
-        pairs = stored(starred.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), "pairs")
-        found = stored(compare(pairs, docs).filter(F.col("similarity") >= threshold), "near-pairs")
-        links = found if links is None else links.unionAll(found)
-        linked = starred.join(found, (F.col("id") == F.col("a")) & (F.col("centre") == F.col("b"))).select("band", "id")
-        done = linked.union(centres.select("of", "centre")).distinct()
-        open_buckets = stored(open_buckets.join(done, ["band", "id"], "left_anti"), "buckets")
-        n_centres *= 8
+    ranked = buckets.join(company, F.col("id") == F.col("of")).select("band", "id", "n", (-F.col("company")).alias("rank"))
+    centres = ranked.groupBy(F.col("band").alias("of")).agg(F.min(F.struct("rank", "id"))["id"].alias("centre"))
+    starred = stored(ranked.join(centres, F.col("band") == F.col("of")).select("band", "id", "n", "centre"), "stars")
+    pairs = starred.filter("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    links = stored(compare(stored(pairs, "pairs"), docs).filter(F.col("similarity") >= threshold), "near-pairs")
+    near_centre = (F.col("id") == F.col("a")) & (F.col("centre") == F.col("b"))
+    placed = stored(
+        starred.join(links, near_centre, "left").select(
+            "band", "id", "n", (F.col("a").isNotNull() | (F.col("id") == F.col("centre"))).alias("linked")
+        ),
+        "placed",
+    )
+    more = stored(_open_pairs(placed, texts.select(F.col("id").alias("of"), "sketch")).distinct(), "pairs")
+    links = links.unionAll(stored(compare(more, docs).filter(F.col("similarity") >= threshold), "near-pairs"))
     named = members.join(texts.select("copy", "copy2", "id"), ["copy", "copy2"]).select("doc_id", "id")
-    if links is None:
-        return named.select("doc_id", F.col("id").alias("class_id"))
     classes = components(links).select(F.col("id").alias("of"), "class")
     return named.join(classes, F.col("id") == F.col("of"), "left").select(
         "doc_id", F.coalesce("class", "id").alias("class_id")
