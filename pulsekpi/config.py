@@ -22,7 +22,6 @@ class KpiSettings:
     max_records_per_second_per_partition: int = 5_000
     trigger_seconds: int = 1
     # Largest dictionary or ledger that is shipped to every task instead of being shuffled.
-    broadcast_row_limit: int = 100_000
 
 
 DEFAULTS = KpiSettings()

@@ -15,27 +15,34 @@ LOG_FIELDS = {
     "provinceCode": "province_code",
 }
 
-_CORRUPT = "_unparsed"
+_PARSE_SCHEMA = ", ".join(f"`{name}` STRING" for name in LOG_FIELDS)
 
-_PARSE_SCHEMA = ", ".join(f"`{name}` STRING" for name in LOG_FIELDS) + f", `{_CORRUPT}` STRING"
-
-# Spark's JSON reader accepts single-quoted names and strings by default; the corrupt-record column is filled
-# for text that is not one JSON object (arrays, scalars, 'null', truncated or malformed text).
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "true"}
+# Spark's JSON reader accepts single-quoted names and strings by default.
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "true"}
 
 
 def parsed_json(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
-    """The message parsed once: a struct with the six fields (and any ``extra_fields``) as text, and
-    ``_unparsed`` set for non-objects. Null for a null or empty message.
+    """The message parsed once: an array whose only element has the six fields (and any ``extra_fields``) as
+    text when the message is one JSON object. See :func:`is_one_object`.
+
+    The reader ignores what follows a complete object. Put in brackets, the message must be complete: text
+    behind the object breaks the array, and a second object becomes a second element.
     """
     schema = _PARSE_SCHEMA + "".join(f", `{name}` STRING" for name in extra_fields)
-    return F.from_json(value, schema, _PARSE_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{schema.replace(' STRING', ': STRING')}>>",
+                       _PARSE_OPTIONS)
+
+
+def is_one_object(parsed: Column, value: Column) -> Column:
+    """Whether the message is exactly one JSON object."""
+    braces = value.rlike(r"(?s)\A\s*\{.*\}\s*\z")
+    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull() & braces, F.lit(False))
 
 
-def extra_log_fields(parsed: Column, extra_fields: tuple[str, ...]) -> list[Column]:
+def extra_log_fields(parsed: Column, value: Column, extra_fields: tuple[str, ...]) -> list[Column]:
     """Further message fields, read as text by the same parse and named as in the message."""
-    is_object = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    return [F.when(is_object, parsed[name]).alias(name) for name in extra_fields]
+    fields = F.get(parsed, F.lit(0))
+    return [F.when(is_one_object(parsed, value), fields[name]).alias(name) for name in extra_fields]
 
 
 def log_fields(parsed: Column, value: Column) -> list[Column]:
@@ -45,19 +52,15 @@ def log_fields(parsed: Column, value: Column) -> list[Column]:
     reads the same parse. A JSON string is kept as written (case and spaces included); a JSON number becomes
     its literal text; an absent field or a JSON null gives null; every field is null for a non-object.
     """
-    is_object = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    fields = [is_object.alias("is_object")]
-    for json_name, column_name in LOG_FIELDS.items():
-        text = parsed[json_name]
-        if json_name == "chargefee":
-            text = _literal_number_text(value, json_name, text)
-        fields.append(F.when(is_object, text).alias(column_name))
-    return fields
-
-
-def parse_log_struct(value: Column) -> Column:
-    """``is_object`` and the six fields as one struct, for use in a single expression."""
-    return F.struct(*log_fields(parsed_json(value), value))
+    is_object = is_one_object(parsed, value)
+    fields = F.get(parsed, F.lit(0))
+    return [
+        is_object.alias("is_object"),
+        *[
+            F.when(is_object, _literal_number_text(value, json_name, fields[json_name])).alias(column_name)
+            for json_name, column_name in LOG_FIELDS.items()
+        ],
+    ]
 
 
 def _literal_number_text(value: Column, json_name: str, parsed_text: Column) -> Column:

@@ -47,7 +47,7 @@ def is_time_code(code: Column) -> Column:
     """True when ``code`` is exactly 17 digits forming a real calendar date and time of day."""
     year, month, day = _digits(code, 1, 4), _digits(code, 5, 2), _digits(code, 7, 2)
     return (
-        F.coalesce(code.rlike("^[0-9]{17}$"), F.lit(False))
+        F.coalesce(code.rlike(r"\A[0-9]{17}\z"), F.lit(False))
         & _is_calendar_date(year, month, day)
         & (_digits(code, 9, 2) < 24)
         & (_digits(code, 11, 2) < 60)
@@ -68,11 +68,6 @@ def time_code_millis(code: Column) -> Column:
     return F.when(is_time_code(code), millis)
 
 
-def instant_millis(ts: Column) -> Column:
-    """Milliseconds since the epoch of a timestamp column."""
-    return F.unix_millis(ts)
-
-
 def utc_day_text(ts: Column) -> Column:
     """The UTC calendar day of a timestamp as ``yyyyMMdd``, whatever the session time zone."""
     epoch_day = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsekpi.functions.timecode import utc_day_text
 from pulsekpi.operators.kpis import minute_province_deltas
 from pulsekpi.functions.timecode import utc_instant
 from pulsekpi.operators.serving import counter_layout
+from pulsekpi.session import path_exists
 from pulsekpi.sources.messages import arrival_second
 
 INCREMENT_COLUMNS = ["batch_time", "key", "field", "value"]
@@ -33,30 +33,38 @@ def batch_increments(facts: DataFrame, dictionary: DataFrame) -> DataFrame:
     return counter_layout(deltas, dictionary, by=["batch_time"]).select(*INCREMENT_COLUMNS)
 
 
-def write_increments(increments: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Store increments under their batch identity so that writing a batch again replaces it.
+WRITTEN = "batch_time TIMESTAMP, key STRING, field STRING, value DECIMAL(38,4), write_id BIGINT"
+WRITTEN_BATCHES = "batch_time TIMESTAMP, write_id BIGINT"
 
-    Rows are stored in folders by UTC batch date and overwritten per folder (dynamic partition overwrite):
-    rewriting a set of batches rewrites the dates they fall in and leaves every other date as it was. Rows are
-    range-partitioned on batch time first, so each file covers one stretch of time and a date folder gets few
-    files. Values are stored exactly, integer counts and decimal amounts alike.
+
+def write_increments(increments: DataFrame, path: str, rewritten: DataFrame | None = None) -> None:
+    """Store increments under their batch identity so that writing a batch again replaces it and nothing else.
+
+    Each call appends its rows under a write id of its own, then the list of batches it holds. A batch counts as
+    its latest listed write has it, so a failed write changes nothing. ``rewritten`` lists every batch of the write
+    (``batch_time``), also those that now have no rows and so lose their old ones; by default the batches that have
+    rows. There is one writer at a time. Values are stored exactly, integer counts and decimal amounts alike.
     """
-    n = partitions or int(increments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        increments.select(
-            "batch_time", "key", "field", F.col("value").cast(EXACT).alias("value"),
-            utc_day_text(F.col("batch_time")).alias("batch_date"),
-        )
-        .repartitionByRange(n, "batch_time")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_date")
-        .parquet(path)
-    )
+    spark = increments.sparkSession
+    last = _written(spark, f"{path}/batches", WRITTEN_BATCHES).agg(F.max("write_id")).first()[0]
+    write_id = F.lit(0 if last is None else last + 1).cast("bigint").alias("write_id")
+    rows = increments.select("batch_time", "key", "field", F.col("value").cast(EXACT).alias("value"), write_id)
+    rows.write.mode("append").partitionBy("write_id").parquet(f"{path}/rows")
+    if rewritten is None:
+        rewritten = spark.read.schema(WRITTEN).parquet(f"{path}/rows").where(F.col("write_id") == write_id)
+    rewritten.select("batch_time").distinct().select("batch_time", write_id).write.mode("append").parquet(f"{path}/batches")
 
 
-def read_increments(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def read_increments(spark: SparkSession, path: str) -> DataFrame:
+    """The stored increments, each batch as its latest write has it."""
+    latest = _written(spark, f"{path}/batches", WRITTEN_BATCHES).groupBy("batch_time").agg(
+        F.max("write_id").alias("write_id")
+    )
+    return _written(spark, f"{path}/rows", WRITTEN).join(latest, ["batch_time", "write_id"], "left_semi").select(
         "batch_time", "key", "field", F.col("value").cast("double").alias("value")
     )
 

@@ -1,38 +1,18 @@
-"""Province names for codes, with a broadcast that is used only after its size is checked."""
+"""Province names for codes. Spark broadcasts the dictionary while it is within its own size limit."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekpi.config import DEFAULTS
 
-
-def fits_broadcast(small: DataFrame, max_rows: int = DEFAULTS.broadcast_row_limit) -> bool:
-    """Whether ``small`` holds at most ``max_rows`` rows; counts at most ``max_rows + 1`` of them."""
-    return small.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int | None = DEFAULTS.broadcast_row_limit) -> DataFrame:
-    """``small`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
-
-    Beyond the bound the join falls back to a shuffle join, where adaptive execution still splits skewed
-    keys. ``max_rows=None`` means the caller has already checked the bound (see :func:`fits_broadcast`).
-    """
-    if max_rows is None or fits_broadcast(small, max_rows):
-        return F.broadcast(small)
-    return small
-
-
-def with_province(
-    df: DataFrame, dictionary: DataFrame, max_rows: int | None = DEFAULTS.broadcast_row_limit
-) -> DataFrame:
+def with_province(df: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``df`` plus ``province``: the dictionary name of ``province_code``, or the code itself when unknown.
 
     Codes match as exact text, so ``' 17'`` does not find ``'17'``. Names are kept exactly as written.
     """
     names = dictionary.select(F.col("code").alias("_code"), F.col("name").alias("_name"))
-    joined = df.join(bounded_broadcast(names, max_rows), F.col("province_code") == F.col("_code"), "left")
+    joined = df.join(names, F.col("province_code") == F.col("_code"), "left")
     return joined.select(
         *[F.col(c) for c in df.columns],
         F.coalesce(F.col("_name"), F.col("province_code")).alias("province"),
@@ -57,4 +37,4 @@ def unmapped_provinces(facts: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.max("day").alias("last_day"),
     )
     codes = dictionary.select(F.col("code").alias("province_code"))
-    return per_code.join(bounded_broadcast(codes), "province_code", "left_anti")
+    return per_code.join(codes, "province_code", "left_anti")

@@ -1,7 +1,7 @@
 """Consumer progress: what a group still has to read, where it stands, and how to move it.
 
 The ledger holds one row per topic, partition and consumer group, so it is bounded by the partition count of
-the topics, never by the data. That bound is what allows it to be broadcast or turned into a scan filter.
+the topics, never by the data.
 """
 
 from __future__ import annotations
@@ -9,48 +9,27 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekpi.config import DEFAULTS
 from pulsekpi.functions.timecode import utc_instant
-from pulsekpi.operators.lookup import bounded_broadcast
 from pulsekpi.sources.ledger import LEDGER_KEY, offset_ledger_scan
 from pulsekpi.sources.messages import distinct_records
 
 
-def offset_filter(scan_rows: list, partition_col: str = "partition_id", offset_col: str = "msg_offset") -> Column:
-    """``msg_offset >= stored`` for partitions with a stored offset, everything for the others.
-
-    ``scan_rows`` holds ``partition_id`` and ``until_offset`` of one topic and group (a few rows per
-    partition at most). The result is a plain column filter, so Parquet scans use it to skip row groups.
-    """
-    stored = [(int(r["partition_id"]), int(r["until_offset"])) for r in scan_rows]
-    if not stored:
-        return F.lit(True)
-    part, off = F.col(partition_col), F.col(offset_col)
-    condition = ~part.isin([p for p, _ in stored])
-    for p, until in stored:
-        condition = condition | ((part == F.lit(p)) & (off >= F.lit(until)))
-    return condition
-
-
 def resume_from_offsets(
     records: DataFrame,
     ledger: DataFrame,
     topic: str = DEFAULTS.topic,
     group_id: str = DEFAULTS.group_id,
-    max_partitions: int = 1_000,
 ) -> DataFrame:
     """Records a restarted group must still process: at or after its stored offset, or every record of a
     partition it has no offset for. A group with no ledger rows reads everything.
 
-    The group's offsets are read first (one small row per partition). Up to ``max_partitions`` of them become
-    a plain filter on partition and offset that reaches the Parquet scan, so row groups entirely before the
-    stored offsets are skipped, as a Kafka consumer would seek. Larger ledgers use a broadcast join instead.
     Deduplication of stored copies comes after the filter, so only the rows still to read are shuffled.
     """
-    return distinct_records(unread_records(records, ledger, topic, group_id, max_partitions))
+    return distinct_records(unread_records(records, ledger, topic, group_id))
 
 
 def unread_records(
@@ -58,19 +37,19 @@ def unread_records(
     ledger: DataFrame,
     topic: str = DEFAULTS.topic,
     group_id: str = DEFAULTS.group_id,
-    max_partitions: int = 1_000,
 ) -> DataFrame:
-    """The offset filter of :func:`resume_from_offsets` without removing stored copies."""
-    scan = offset_ledger_scan(ledger, topic, group_id)
-    head = scan.select("partition_id", "until_offset").limit(max_partitions + 1).collect()
-    mine = records.where(F.col("topic") == F.lit(topic))
-    if len(head) <= max_partitions:
-        selected = mine.where(offset_filter(head))
-    else:
-        stored = scan.select(F.col("partition_id").alias("_p"), F.col("until_offset").alias("_until"))
-        joined = mine.join(bounded_broadcast(stored, max_partitions * 10), F.col("partition_id") == F.col("_p"), "left")
-        selected = joined.where(F.col("_until").isNull() | (F.col("msg_offset") >= F.col("_until"))).select(*records.columns)
-    return selected
+    """The offset filter of :func:`resume_from_offsets` without removing stored copies.
+
+    The group's offsets, one row per partition, are joined to the records, whatever their number. Spark
+    broadcasts them while they are within its own size limit.
+    """
+    stored = (
+        offset_ledger_scan(ledger, topic, group_id)
+        .groupBy(F.col("partition_id").alias("_p"))
+        .agg(F.max("until_offset").alias("_until"))
+    )
+    joined = records.where(F.col("topic") == F.lit(topic)).join(stored, F.col("partition_id") == F.col("_p"), "left")
+    return joined.where(F.col("_until").isNull() | (F.col("msg_offset") >= F.col("_until"))).select(*records.columns)
 
 
 def next_offsets(records: DataFrame, topic: str = DEFAULTS.topic) -> DataFrame:
@@ -111,7 +90,7 @@ def consumer_lag(records: DataFrame, ledger: DataFrame, topic: str = DEFAULTS.to
     stored = offset_ledger_scan(ledger, topic, group_id).select(
         F.col("partition_id").alias("_p"), F.col("until_offset")
     )
-    joined = positions.join(bounded_broadcast(stored), F.col("partition_id") == F.col("_p"), "left")
+    joined = positions.join(stored, F.col("partition_id") == F.col("_p"), "left")
     pending = F.col("until_offset").isNull() | (F.col("msg_offset") >= F.col("until_offset"))
     return joined.groupBy("partition_id").agg(
         (F.max("msg_offset") + F.lit(1)).alias("end_offset"),
@@ -155,7 +134,7 @@ def ledger_rewind_to_time(
         "topic", "partition_id", F.lit(group_id).alias("group_id"), F.col("start_offset").alias("until_offset")
     )
     kept = ledger.select(*LEDGER_KEY, "until_offset").dropDuplicates(LEDGER_KEY).join(
-        bounded_broadcast(targets.select(*LEDGER_KEY)), LEDGER_KEY, "left_anti"
+        targets.select(*LEDGER_KEY), LEDGER_KEY, "left_anti"
     )
     return kept.unionByName(targets)
 

@@ -65,7 +65,7 @@ def parse_json_log(records: DataFrame, extra_fields: tuple[str, ...] = ()) -> Da
     return parsed.select(
         *records.columns,
         *log_fields(F.col("_json"), F.col("value")),
-        *extra_log_fields(F.col("_json"), tuple(extra_fields)),
+        *extra_log_fields(F.col("_json"), F.col("value"), tuple(extra_fields)),
     )
 
 

@@ -65,7 +65,7 @@ def serving_layout(
 
 
 def counter_layout(
-    deltas: DataFrame, dictionary: DataFrame, by: Sequence[str] = (), dictionary_checked: bool = False
+    deltas: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """Counters straight from the finest-grain sums, in one pass.
 
@@ -73,10 +73,9 @@ def counter_layout(
     four overview fields, its hour's two trend fields, its province's successes and its minute's two fields.
     The contributions are summed exactly in one aggregation, so the facts below are scanned, parsed and
     deduplicated once, and the province names are attached to the small ``deltas`` table, not to facts.
-    ``dictionary_checked`` says the dictionary's size was already checked for broadcasting.
     """
     by = list(by)
-    named = with_province(deltas, dictionary, None) if dictionary_checked else with_province(deltas, dictionary)
+    named = with_province(deltas, dictionary)
     day_key = F.concat(F.lit("A-"), F.col("day"))
     minute_key = F.concat(F.lit("C-"), F.col("day"), F.col("hour"), F.col("minute"))
 

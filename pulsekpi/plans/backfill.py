@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekpi.config import DEFAULTS, KpiSettings
 from pulsekpi.operators import kpis, offsets, records, serving
+from pulsekpi.session import new_run_dir, path_exists
 from pulsekpi.sources.counters import stored_kpi_counters
-from pulsekpi.sources.ledger import offset_ledger_scan, read_current_ledger, write_ledger_version
+from pulsekpi.sources.ledger import read_current_ledger, write_ledger_version
 from pulsekpi.sources.messages import RECORD_KEY, distinct_records
 
 KPI_TABLES = ("daily_overview", "hourly_trend", "province_success", "minute_volume")
@@ -77,6 +79,20 @@ def _write_kpi(df: DataFrame, path: str, only_days: bool) -> None:
     writer.parquet(path)
 
 
+def _replace_days(df: DataFrame, path: str, days: list[str]) -> None:
+    """Replace ``days`` of a stored table by the rows of ``df``; a day that ``df`` lacks is emptied."""
+    _write_kpi(df, path, only_days=True)
+    present = {row["day"] for row in df.select("day").distinct().collect()}
+    for day in days:
+        if day not in present and path_exists(df.sparkSession, f"{path}/day={day}"):
+            df.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/day={day}")
+
+
+def _days(first_day: str, last_day: str) -> list[str]:
+    first, last = (datetime.strptime(day, "%Y%m%d") for day in (first_day, last_day))
+    return [(first + timedelta(days=n)).strftime("%Y%m%d") for n in range((last - first).days + 1)]
+
+
 def run_together(writes: list[Callable[[], None]]) -> None:
     """Run independent writes as concurrent Spark jobs; each is small, so together they keep all slots busy."""
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
@@ -157,20 +173,30 @@ def kpi_day_rebuild(
 
     Facts are narrowed to the days right after classification, before the deduplication shuffle. Their
     finest-grain sums replace the chosen days of ``<store_dir>/minute_province_deltas``; the KPI tables'
-    chosen days are then rebuilt from those partitions. Returns the counter layout of the chosen days.
+    chosen days are then rebuilt from those partitions, and so are their counters. A chosen day without facts is
+    emptied. Returns the counter layout of the chosen days.
     """
     spark = messages.sparkSession
     mine = messages.where(F.col("topic") == F.lit(settings.topic)).select(*RECORD_KEY, "value")
     classified = records.classified_records(mine, settings)
     in_range = F.col("day").between(F.lit(first_day), F.lit(last_day))
     facts = records.facts_from_classified(classified.where(in_range))
-    _write_kpi(kpis.minute_province_deltas(facts), f"{store_dir}/{DELTAS}", only_days=True)
+    days = _days(first_day, last_day)
+    work_dir = new_run_dir(spark, "day_rebuild_parts")
+    kpis.minute_province_deltas(facts).write.parquet(f"{work_dir}/sums")
+    _replace_days(spark.read.parquet(f"{work_dir}/sums"), f"{store_dir}/{DELTAS}", days)
     deltas = read_deltas(spark, store_dir).where(in_range)
     run_together([
-        (lambda f=frame, n=name: _write_kpi(f.select(*KPI_COLUMNS[n]), f"{store_dir}/kpi/{n}", only_days=True))
+        (lambda f=frame, n=name: _replace_days(f.select(*KPI_COLUMNS[n]), f"{store_dir}/kpi/{n}", days))
         for name, frame in _kpi_frames(deltas, dictionary).items()
     ])
-    return serving.counter_layout(deltas, dictionary)
+    rebuilt = serving.counter_layout(deltas, dictionary)
+    # The day is part of a counter's key: A-<day>, B-<day>, C-<day><hour><minute>.
+    of_other_days = ~F.substring("key", 3, 8).between(first_day, last_day)
+    counters = spark.read.parquet(f"{store_dir}/counters").where(of_other_days).unionByName(rebuilt)
+    counters.write.parquet(f"{work_dir}/counters")
+    spark.read.parquet(f"{work_dir}/counters").write.mode("overwrite").parquet(f"{store_dir}/counters")
+    return spark.read.parquet(f"{work_dir}/counters").where(~of_other_days)
 
 
 def kpi_restart_resume(
@@ -205,8 +231,3 @@ def kpi_restart_resume(
 def read_written_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     """The ledger a restart wrote: the newest committed version under ``<out_dir>/offset_ledger``."""
     return read_current_ledger(spark, f"{out_dir}/offset_ledger")
-
-
-def stored_offsets(ledger: DataFrame, settings: KpiSettings = DEFAULTS) -> DataFrame:
-    return offset_ledger_scan(ledger, settings.topic, settings.group_id)
-

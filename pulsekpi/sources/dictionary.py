@@ -39,14 +39,15 @@ def province_dictionary(lines: DataFrame) -> DataFrame:
     A line without a name fails the job instead of being skipped.
     """
     parts = F.split(F.col("line"), "\t", -1)
-    checked_name = F.when(
+    # The check sits in the code, which every use of the dictionary reads; a name may be pruned away.
+    checked_code = F.when(
         F.size(parts) < 2,
         F.raise_error(F.concat(F.lit("province dictionary line "), F.col("line_no").cast("string"),
                                F.lit(" has no name: "), F.col("line"))),
-    ).otherwise(F.get(parts, 1))
+    ).otherwise(F.get(parts, 0))
     fields = lines.select(
         F.col("line_no"),
-        F.get(parts, 0).alias("code"),
-        checked_name.cast("string").alias("name"),
+        checked_code.cast("string").alias("code"),
+        F.get(parts, 1).alias("name"),
     )
     return fields.groupBy("code").agg(F.max_by("name", "line_no").alias("name"))

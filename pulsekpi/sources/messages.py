@@ -29,21 +29,7 @@ def read_messages(spark: SparkSession, path: str, topic: str | None = None) -> D
     df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
     if topic is not None:
         df = df.where(F.col("topic") == F.lit(topic))
-    return spread_small_input(df)
-
-
-def spread_small_input(records: DataFrame) -> DataFrame:
-    """Records spread over every core when the input has fewer splits than the cluster has task slots.
-
-    Parsing is the costly step and runs where the records are read; a table stored as a few large files (or a
-    single row group) would otherwise parse in a few tasks. Spreading hashes the record position, which is
-    deterministic on retry and needs no sort. An input with at least as many splits as slots, the normal case
-    for large tables, is returned unchanged and gets no extra shuffle.
-    """
-    slots = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= slots:
-        return records
-    return records.repartition(slots, *RECORD_KEY)
+    return df
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

@@ -3,15 +3,14 @@
 Each micro-batch runs :meth:`KpiStreamJob.process_batch`:
 
 1. an empty batch is skipped and writes nothing;
-2. records at positions this job has already processed (stored copies seen in an earlier batch) are dropped,
-   using the job's own progress from earlier batches, and copies inside the batch are merged. The progress is
-   read from the table once, when the job object handles its first batch, and then kept on the driver (one
-   offset per partition), so a batch's cost does not grow with the number of batches before it;
+2. records at positions that earlier batches have processed are dropped, and copies inside the batch are merged.
+   Every processed position is stored, so files may arrive in any order and nothing unseen is taken for seen;
 3. the batch's counter increments, stamped with the batch's write time, go to ``increments/batch_id=<n>``
    and its rejects to
    ``rejects/batch_id=<n>``, each overwriting only that batch's folder, so a batch replayed after a failure
    replaces what it wrote instead of adding to it;
-4. last, the next offset of each partition read goes to ``progress/batch_id=<n>``.
+4. the batch's positions are added to ``positions``, and last, the next offset of each partition read goes to
+   ``progress/batch_id=<n>``.
 
 Absolute counters are the sum of the increments of batches whose progress was written. Keeping increments in
 a table, not in Spark state, means no watermark is needed: a record arriving days late still adds to its
@@ -27,9 +26,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsekpi.config import DEFAULTS, KpiSettings
 from pulsekpi.operators import batches, kpis, offsets, records, retention, serving
-from pulsekpi.operators.lookup import fits_broadcast
 from pulsekpi.session import path_exists
-from pulsekpi.sources.messages import RECORD_KEY, distinct_records, spread_small_input
+from pulsekpi.sources.messages import RECORD_KEY, distinct_records
+
+#: Offsets in one folder of stored positions.
+OFFSET_BLOCK = 1_000_000
+
+_POSITION = "topic STRING, partition_id INT, msg_offset BIGINT"
+SCHEMAS = {
+    "increments": "batch_time TIMESTAMP, key STRING, field STRING, value DECIMAL(38,4), batch_id BIGINT",
+    "rejects": f"{_POSITION}, reason STRING, value STRING, batch_id BIGINT",
+    "progress": "topic STRING, partition_id INT, until_offset BIGINT, batch_id BIGINT",
+    "positions": f"{_POSITION}, batch_id BIGINT, offset_block BIGINT",
+}
 
 
 class KpiStreamJob:
@@ -53,50 +62,38 @@ class KpiStreamJob:
         self.strict = strict
         dictionary.write.mode("overwrite").parquet(self.path("dictionary"))
         self.dictionary = spark.read.parquet(self.path("dictionary"))
-        # The snapshot does not change while the job runs, so its size is checked once, not per batch.
-        self._dictionary_fits = fits_broadcast(self.dictionary, settings.broadcast_row_limit)
-        # Next offset per (topic, partition) over the batches before ``_done_before``.
-        self._done: dict[tuple[str, int], int] | None = None
-        self._done_before: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
 
     # -- per batch -------------------------------------------------------------------------------------------
 
-    def _progress_before(self, batch_id: int) -> dict[tuple[str, int], int]:
-        if self._done is not None and self._done_before == batch_id:
-            return self._done
-        rows = []
-        if path_exists(self.spark, self.path("progress")):
-            rows = (
-                self.spark.read.parquet(self.path("progress"))
-                .where(F.col("batch_id") < F.lit(batch_id))
-                .groupBy("topic", "partition_id")
-                .agg(F.max("until_offset").alias("until_offset"))
-                .collect()
-            )
-        self._done = {(r["topic"], int(r["partition_id"])): int(r["until_offset"]) for r in rows}
-        self._done_before = batch_id
-        return self._done
+    def _read(self, name: str) -> DataFrame:
+        """A table of the job; empty before its first write."""
+        if not path_exists(self.spark, self.path(name)):
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def _not_yet_processed(self, records: DataFrame, batch_id: int) -> DataFrame:
-        done = self._progress_before(batch_id)
-        if not done:
+        """Records at positions that no earlier batch has processed, in whatever order files arrive.
+
+        Positions are stored by offset block, and only the blocks between the batch's lowest and highest offset are
+        read. A batch's own positions don't count, so it can be replayed.
+        """
+        if not path_exists(self.spark, self.path("positions")):
             return records
-        condition = None
-        for topic in sorted({t for t, _ in done}):
-            rows = [{"partition_id": p, "until_offset": u} for (t, p), u in done.items() if t == topic]
-            this_topic = (F.col("topic") == F.lit(topic)) & offsets.offset_filter(rows)
-            condition = this_topic if condition is None else condition | this_topic
-        known = F.col("topic").isin(sorted({t for t, _ in done}))
-        return records.where(~known | condition)
+        first, last = records.select(F.min("msg_offset"), F.max("msg_offset")).first()
+        seen = self._read("positions").where(
+            F.col("offset_block").between((first or 0) // OFFSET_BLOCK, (last or 0) // OFFSET_BLOCK)
+            & (F.col("batch_id") < F.lit(batch_id))
+        )
+        return records.join(seen.select(*RECORD_KEY), RECORD_KEY, "left_anti")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         fresh = self._not_yet_processed(batch.select(*RECORD_KEY, "value", "arrived_at"), batch_id)
-        fresh = spread_small_input(fresh).persist()
+        fresh = fresh.persist()
         try:
             classified = records.classified_records(fresh, self.settings)
             narrow = distinct_records(
@@ -116,9 +113,7 @@ class KpiStreamJob:
                         f" rejected: {first['reason']}"
                     )
                 facts = narrow.where(F.col("outcome") == F.lit(records.ACCEPTED))
-                increments = serving.counter_layout(
-                    kpis.minute_province_deltas(facts), self.dictionary, dictionary_checked=self._dictionary_fits
-                )
+                increments = serving.counter_layout(kpis.minute_province_deltas(facts), self.dictionary)
                 self._write_batch(
                     increments.select(
                         F.current_timestamp().alias("batch_time"),
@@ -127,15 +122,15 @@ class KpiStreamJob:
                     "increments", batch_id,
                 )
                 self._write_batch(rejects, "rejects", batch_id)
-                progress = offsets.next_offsets(fresh, self.settings.topic).collect()
-                if progress:
-                    schema = "topic STRING, partition_id INT, until_offset BIGINT"
-                    self._write_batch(self.spark.createDataFrame(progress, schema), "progress", batch_id)
-                done = dict(self._progress_before(batch_id))
-                for r in progress:
-                    key = (r["topic"], int(r["partition_id"]))
-                    done[key] = max(done.get(key, 0), int(r["until_offset"]))
-                self._done, self._done_before = done, batch_id + 1
+                block = F.floor(F.col("msg_offset") / F.lit(OFFSET_BLOCK)).alias("offset_block")
+                positions = fresh.where(F.col("topic") == F.lit(self.settings.topic)).select(*RECORD_KEY).distinct()
+                (
+                    positions.select("*", block, F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
+                    .write.mode("append").partitionBy("offset_block").parquet(self.path("positions"))
+                )
+                progress = offsets.next_offsets(fresh, self.settings.topic)
+                if not progress.isEmpty():
+                    self._write_batch(progress, "progress", batch_id)
             finally:
                 narrow.unpersist()
         finally:
@@ -144,7 +139,6 @@ class KpiStreamJob:
     def _write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
         (
             df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-            .coalesce(1)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -155,7 +149,6 @@ class KpiStreamJob:
 
     def start(self, source: DataFrame, available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
         """Start the query on a stream of records. ``available_now`` drains what is there and stops."""
-        self._done, self._done_before = None, None
         writer = source.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", self.path("checkpoint")
         )
@@ -167,16 +160,15 @@ class KpiStreamJob:
             writer = writer.trigger(processingTime=f"{int(self.settings.trigger_seconds)} seconds")
         return writer.start()
 
+    def _committed(self, name: str) -> DataFrame:
+        return self._read(name).join(self._read("progress").select("batch_id").distinct(), "batch_id", "left_semi")
+
     def committed_increments(self) -> DataFrame:
         """Increments of batches that recorded their progress, with their batch id."""
-        inc = self.spark.read.parquet(self.path("increments"))
-        done = self.spark.read.parquet(self.path("progress")).select("batch_id").distinct()
-        return inc.join(done, "batch_id", "left_semi")
+        return self._committed("increments")
 
     def totals(self) -> DataFrame:
-        """Absolute counters: ``key, field, value`` over all committed batches."""
-        if not (path_exists(self.spark, self.path("increments")) and path_exists(self.spark, self.path("progress"))):
-            return self.spark.createDataFrame([], "key STRING, field STRING, value DOUBLE")
+        """Absolute counters: ``key, field, value`` over all committed batches. No rows before the first fact."""
         return batches.totals_from_increments(self.committed_increments())
 
     def minute_counters(self, as_of, ttl_s: int | None = None) -> DataFrame:
@@ -188,12 +180,11 @@ class KpiStreamJob:
     def progress(self) -> DataFrame:
         """The job's own ledger: the next offset per topic and partition."""
         return (
-            self.spark.read.parquet(self.path("progress"))
+            self._read("progress")
             .groupBy("topic", "partition_id")
             .agg(F.max("until_offset").alias("until_offset"))
         )
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("rejects")).join(
-            self.spark.read.parquet(self.path("progress")).select("batch_id").distinct(), "batch_id", "left_semi"
-        )
+        """Rejected records of committed batches, each with its reason and message."""
+        return self._committed("rejects")

@@ -48,6 +48,21 @@ def test_day_rebuild_replaces_only_chosen_days(spark, sf001, scratch):
     assert after == untouched
 
 
+def test_day_rebuild_empties_days_without_facts(spark, sf001, scratch):
+    t = TableFolder(spark, sf001)
+    backfill.kpi_batch_backfill(t.messages(""), t.dictionary(), scratch)
+    of_day = F.coalesce(F.get_json_object("value", "$.requestId").startswith("20260311"), F.lit(False))
+    left = t.messages("").where(~of_day)
+    got = backfill.kpi_day_rebuild(left, t.dictionary(), scratch, "20260310", "20260312")
+    assert got.where("key = 'A-20260311'").count() == 0
+    backfill.kpi_batch_backfill(left, t.dictionary(), f"{scratch}/fresh")
+    for name, table in backfill.read_kpi_tables(spark, f"{scratch}/kpi").items():
+        want = backfill.read_kpi_tables(spark, f"{scratch}/fresh/kpi")[name]
+        assert_same_rows(table.toPandas(), want.toPandas(), rel=1e-9)
+    want = spark.read.parquet(f"{scratch}/fresh/counters").toPandas()
+    assert_same_rows(spark.read.parquet(f"{scratch}/counters").toPandas(), want, rel=1e-9)
+
+
 def test_restart_adds_new_sums_to_stored_counters(spark, sf001, scratch):
     t = TableFolder(spark, sf001)
     got = backfill.kpi_restart_resume(t.messages(""), t.ledger(), t.counter_snapshot(), t.dictionary(), scratch)

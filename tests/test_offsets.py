@@ -43,10 +43,16 @@ def test_resume_without_rows_reads_everything(spark):
     assert got == 18
 
 
-def test_resume_by_join_agrees_with_scan_filter(spark):
-    by_filter = offsets.resume_from_offsets(_topic(spark), _ledger(spark), "topup_log", "main")
-    by_join = offsets.resume_from_offsets(_topic(spark), _ledger(spark), "topup_log", "main", max_partitions=0)
-    assert sorted(by_filter.collect()) == sorted(by_join.collect())
+def test_resume_with_thousands_of_partitions(spark):
+    topic = spark.range(5000).selectExpr(
+        "'topup_log' AS topic", "CAST(id AS INT) AS partition_id", "explode(array(0L, 1L, 2L)) AS msg_offset"
+    )
+    ledger = spark.range(5000).selectExpr(
+        "'topup_log' AS topic", "CAST(id AS INT) AS partition_id", "'main' AS group_id", "2L AS until_offset"
+    )
+    got = offsets.resume_from_offsets(topic, ledger, "topup_log", "main")
+    assert got.count() == 5000
+    assert {r.msg_offset for r in got.select("msg_offset").distinct().collect()} == {2}
 
 
 def test_upsert_keeps_the_higher_offset(spark):

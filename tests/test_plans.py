@@ -31,24 +31,8 @@ def test_dictionary_is_broadcast_after_aggregation(spark, sf0001):
     assert plan.count("FileScan parquet") == 2
 
 
-def test_resume_pushes_offsets_into_the_scan(spark, sf0001):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
-    try:
-        plan = _plan(tablejobs.resume_from_offsets(spark, sf0001))
-    finally:
-        spark.conf.unset("spark.sql.maxMetadataStringLength")
-    pushed = plan[plan.index("PushedFilters"):]
-    assert "GreaterThanOrEqual(msg_offset" in pushed
-
-
-def test_spread_leaves_well_split_inputs_alone(spark, sf0001):
-    from pulsekpi.sources.messages import RECORD_KEY, spread_small_input
-
-    slots = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=slots * 2).selectExpr(
-        "'t' AS topic", "CAST(id % 3 AS INT) AS partition_id", "id AS msg_offset")
-    assert spread_small_input(many) is many
-    few = many.coalesce(1)
-    spread = spread_small_input(few)
-    assert spread.rdd.getNumPartitions() == slots
-    assert sorted(spread.select(*RECORD_KEY).collect()) == sorted(few.select(*RECORD_KEY).collect())
+def test_resume_joins_the_ledger_once(spark, sf0001):
+    plan = _plan(tablejobs.resume_from_offsets(spark, sf0001))
+    assert "EqualTo(topic,topup_log)" in plan
+    assert plan.count("Join ") + plan.count("HashJoin\n") >= 1
+    assert "NestedLoop" not in plan and "Cartesian" not in plan

@@ -87,9 +87,21 @@ def test_counter_sink_rewrite_replaces(spark, sf001, increments, scratch):
     first = batches.read_increments(spark, path).toPandas()
     batches.write_increments(increments, path)
     assert_same_rows(batches.read_increments(spark, path).toPandas(), first)
-    one_day = increments.where(F.date_format("batch_time", "yyyyMMdd") == "20260305")
-    batches.write_increments(one_day, path)
-    assert_same_rows(batches.read_increments(spark, path).toPandas(), first)
+    second = increments.groupBy("batch_time").count().orderBy(F.desc("count"), "batch_time").first()["batch_time"]
+    one = increments.where(F.col("batch_time") == F.lit(second))
+    batches.write_increments(one.withColumn("value", F.col("value") + 1), path)
+    rewritten = batches.read_increments(spark, path).toPandas()
+    want = first.copy()
+    want.loc[want["batch_time"] == second, "value"] += 1
+    assert_same_rows(rewritten, want)
+    # Written again without facts, the batch loses its rows and the others keep theirs.
+    batches.write_increments(one.limit(0), path, rewritten=one.select("batch_time"))
+    assert_same_rows(batches.read_increments(spark, path).toPandas(), first[first["batch_time"] != second])
+
+
+def test_counter_sink_without_facts_is_empty(spark, increments, scratch):
+    batches.write_increments(increments.limit(0), f"{scratch}/none")
+    assert batches.read_increments(spark, f"{scratch}/none").count() == 0
 
 
 def test_compaction_keeps_totals_and_expiry(spark, increments):

@@ -66,6 +66,28 @@ def test_restart_resumes_without_double_counting(spark, sf0001, scratch):
     assert_same_rows(job.totals().toPandas(), tablejobs.serving_layout(spark, sf0001).toPandas(), rel=1e-9)
 
 
+def test_files_in_any_offset_order_count_fully(spark, sf0001, scratch):
+    msgs = TableFolder(spark, sf0001).messages("").select(*MESSAGE_COLUMNS)
+    job = KpiStreamJob(spark, os.path.join(scratch, "job"), TableFolder(spark, sf0001).dictionary())
+    for i in range(4):
+        job.process_batch(msgs.where(F.pmod(F.xxhash64("msg_offset"), F.lit(4)) == i), i)
+    want = tablejobs.serving_layout(spark, sf0001).toPandas()
+    assert len(want) > 0
+    assert_same_rows(job.totals().toPandas(), want, rel=1e-9)
+    # Copies in a later batch add nothing, and neither does a replay of the last one, by a restarted job too.
+    job.process_batch(msgs.limit(200), 4)
+    restarted = KpiStreamJob(spark, os.path.join(scratch, "job"), TableFolder(spark, sf0001).dictionary())
+    restarted.process_batch(msgs.where(F.pmod(F.xxhash64("msg_offset"), F.lit(4)) == 3), 3)
+    assert_same_rows(restarted.totals().toPandas(), want, rel=1e-9)
+
+
+def test_stream_without_facts_has_no_totals(spark, sf0001, scratch):
+    job = KpiStreamJob(spark, os.path.join(scratch, "job"), TableFolder(spark, sf0001).dictionary())
+    job.process_batch(TableFolder(spark, sf0001).messages().withColumn("value", F.lit("{bad")), 0)
+    assert job.totals().count() == 0
+    assert job.rejects().count() > 0
+
+
 def test_replayed_batch_replaces_its_rows(spark, sf0001, scratch):
     dictionary = TableFolder(spark, sf0001).dictionary()
     job = KpiStreamJob(spark, os.path.join(scratch, "job"), dictionary)
