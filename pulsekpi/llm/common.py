@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsekpi.session import new_run_dir
@@ -34,6 +38,19 @@ def unique_name(stem: str, suffix: str) -> str:
     return f"{stem}-{uuid.uuid4().hex}{suffix}"
 
 
+def text_parts(batches: Iterator[pa.RecordBatch], rows: int, *columns: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``rows`` rows whose texts together have about ``size`` bytes, so that long texts that come
+    together don't raise a task's memory. A single longer text is a slice of its own."""
+    for batch in batches:
+        lengths = sum(np.asarray(pc.fill_null(pc.binary_length(batch.column(c)), 0), np.int64) for c in columns)
+        ends, start = np.cumsum(lengths), 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = min(start + rows, max(start + 1, int(np.searchsorted(ends, before + size, "right"))))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def default_parallelism(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

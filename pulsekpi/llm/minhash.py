@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekpi.llm.common import stored
+from pulsekpi.llm.common import stored, text_parts
 from pulsekpi.llm.shingles import U64, mix, shingles, word_hashes
 
 #: With these a pair of similarity 0.8 shares no band in 1 of 20,000 cases.
@@ -95,14 +95,8 @@ def similarities(left: list[str | None], right: list[str | None]) -> np.ndarray:
     return common / np.maximum(total - common, 1)
 
 
-def _small_parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
 def _with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _small_parts(batches, 1000):
+    for part in text_parts(batches, 1000, "text"):
         keys, sketches = band_keys(part.column("text").to_pylist())
         columns = [part.column(name) for name in ("doc_id", "copy", "copy2")]
         columns += [pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
@@ -127,7 +121,7 @@ def _likely_pairs(block: pa.Table) -> pa.Table:
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _small_parts(batches, 500):
+    for part in text_parts(batches, 500, "text", "other_text"):
         found = similarities(part.column("text").to_pylist(), part.column("other_text").to_pylist())
         yield pa.record_batch([part.column("a"), part.column("b"), pa.array(found)], names=["a", "b", "similarity"])
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekpi.llm.common import stored
+from pulsekpi.llm.common import stored, text_parts
 from pulsekpi.llm.shingles import U64, run_hashes, word_hashes
 
 #: Characters of test items that are sent to the executors at once. A larger benchmark takes several passes.
@@ -131,19 +131,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, k:
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items = Benchmark(*shared.value, k)
-            for batch in batches:
-                for start in range(0, batch.num_rows, 500):
-                    part = batch.slice(start, 500)
-                    doc_ids = part.column("doc_id").to_pylist()
-                    rows = [
-                        {
-                            "doc_id": doc_ids[number], "item_id": items.ids[item], "coverage": coverage,
-                            "n_tiles": len(tiles),
-                            "tiles": [dict(zip(("doc_word", "item_word", "words"), t, strict=True)) for t in tiles],
-                        }
-                        for number, item, coverage, tiles in items.leaks(part.column("text").to_pylist(), threshold)
-                    ]
-                    yield pa.RecordBatch.from_pylist(rows, schema=LEAK_SCHEMA)
+            for part in text_parts(batches, 1000, "text"):
+                doc_ids = part.column("doc_id").to_pylist()
+                rows = [
+                    {
+                        "doc_id": doc_ids[number], "item_id": items.ids[item], "coverage": coverage,
+                        "n_tiles": len(tiles),
+                        "tiles": [dict(zip(("doc_word", "item_word", "words"), t, strict=True)) for t in tiles],
+                    }
+                    for number, item, coverage, tiles in items.leaks(part.column("text").to_pylist(), threshold)
+                ]
+                yield pa.RecordBatch.from_pylist(rows, schema=LEAK_SCHEMA)
 
         named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
         results.append(stored(named.mapInArrow(find, LEAKS), "benchmark-leaks"))

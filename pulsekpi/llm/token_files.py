@@ -21,12 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsekpi.llm.common import default_parallelism, open_filesystem, stored, unique_name
+from pulsekpi.llm.common import default_parallelism, open_filesystem, stored, text_parts, unique_name
 from pulsekpi.session import new_run_dir
 
 SEQUENCES_PER_BATCH = 256
 #: Different words whose ids a process remembers; then it forgets all and starts anew.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 800_000
 
 SHARDS = "shard int, tokens_file string, index_file string, n_docs long, n_tokens long"
 SHARD_SCHEMA = pa.schema(
@@ -150,26 +150,24 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, out, index = None, None, []
         n_docs = n_tokens = 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                if out is None:
-                    files, path = open_filesystem(folder)
-                    files.create_dir(path, recursive=True)
-                    tokenizer = word_tokenizer(tokenizer_file)
-                    name = unique_name(f"shard-{TaskContext.get().partitionId():06d}", "")
-                    out = ShardWriter(files.open_output_stream(f"{path}/{name}.arrow"), tokenizer.dtype, length)
-                    index_sink = files.open_output_stream(f"{path}/{name}.docs.arrow")
-                    index_out = pa.ipc.new_file(index_sink, INDEX_SCHEMA)
-                ids = tokenizer.encode([x or "" for x in part.column("text").to_pylist()])
-                sizes = np.array([len(x) + 1 for x in ids], np.int64)
-                end = np.array([end_id], tokenizer.dtype)
-                out.add(np.concatenate([x for one in ids for x in (one, end)]))
-                starts = n_tokens + np.cumsum(sizes) - sizes
-                index_out.write_batch(
-                    pa.record_batch([part.column("doc_id"), pa.array(starts), pa.array(sizes)], schema=INDEX_SCHEMA)
-                )
-                n_docs, n_tokens = n_docs + len(ids), n_tokens + int(sizes.sum())
+        for part in text_parts(batches, 500, "text"):
+            if out is None:
+                files, path = open_filesystem(folder)
+                files.create_dir(path, recursive=True)
+                tokenizer = word_tokenizer(tokenizer_file)
+                name = unique_name(f"shard-{TaskContext.get().partitionId():06d}", "")
+                out = ShardWriter(files.open_output_stream(f"{path}/{name}.arrow"), tokenizer.dtype, length)
+                index_sink = files.open_output_stream(f"{path}/{name}.docs.arrow")
+                index_out = pa.ipc.new_file(index_sink, INDEX_SCHEMA)
+            ids = tokenizer.encode([x or "" for x in part.column("text").to_pylist()])
+            sizes = np.array([len(x) + 1 for x in ids], np.int64)
+            end = np.array([end_id], tokenizer.dtype)
+            out.add(np.concatenate([x for one in ids for x in (one, end)]))
+            starts = n_tokens + np.cumsum(sizes) - sizes
+            index_out.write_batch(
+                pa.record_batch([part.column("doc_id"), pa.array(starts), pa.array(sizes)], schema=INDEX_SCHEMA)
+            )
+            n_docs, n_tokens = n_docs + len(ids), n_tokens + int(sizes.sum())
         if out is not None:
             out.close()
             index_out.close()
