@@ -24,6 +24,8 @@ BANDS, ROWS = 25, 5
 K = 5
 #: Share of equal sketch bytes from which two texts are compared in full, three deviations below similarity 0.8.
 LIKELY = 0.69
+#: Hash slots of document ids.
+SLOTS = 1 << 20
 #: Texts of a bucket that meet in one task.
 BLOCK = 4096
 
@@ -128,11 +130,14 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def compare(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The exact similarity of pairs ``a, b`` of document ids, from whole texts."""
-    sides = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
-    texts = stored(
-        docs.join(sides, F.col("doc_id") == F.col("wanted"), "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")),
-        "compared-texts",
-    )
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct(), "compared-ids")
+    # Most texts aren't in any pair. Hash slots of the wanted ids, of which there are SLOTS at most whatever the number
+    # of ids, are sent to all tasks and keep those texts out of the shuffle.
+    slots = wanted.select(F.pmod(F.xxhash64("wanted"), F.lit(SLOTS)).cast("int").alias("slot")).distinct()
+    own_slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int")
+    likely = docs.join(F.broadcast(slots), own_slot == F.col("slot"), "left_semi")
+    texts = likely.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")
+    texts = stored(texts.groupBy("doc_id").agg(F.min("text").alias("text")), "compared-texts")
     others = texts.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text"))
     both = pairs.join(texts, F.col("a") == F.col("doc_id")).join(others, F.col("b") == F.col("other"))
     return both.select("a", "b", "text", "other_text").mapInArrow(_compared, "a long, b long, similarity double")
