@@ -35,7 +35,8 @@ def parsed_json(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
 
 def is_one_object(parsed: Column, value: Column) -> Column:
     """Whether the message is exactly one JSON object."""
-    braces = value.rlike(r"(?s)\A\s*\{.*\}\s*\z")
+    text = F.btrim(value, F.lit(" \t\r\n"))
+    braces = text.startswith("{") & text.endswith("}")
     return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull() & braces, F.lit(False))
 
 
