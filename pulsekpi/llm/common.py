@@ -38,7 +38,7 @@ def unique_name(stem: str, suffix: str) -> str:
     return f"{stem}-{uuid.uuid4().hex}{suffix}"
 
 
-def text_parts(batches: Iterator[pa.RecordBatch], rows: int, *columns: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_parts(batches: Iterator[pa.RecordBatch], rows: int, *columns: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of at most ``rows`` rows whose texts together have about ``size`` bytes, so that long texts that come
     together don't raise a task's memory. A single longer text is a slice of its own."""
     for batch in batches:

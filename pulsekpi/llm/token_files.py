@@ -26,7 +26,7 @@ from pulsekpi.session import new_run_dir
 
 SEQUENCES_PER_BATCH = 256
 #: Different words whose ids a process remembers; then it forgets all and starts anew.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 300_000
 
 SHARDS = "shard int, tokens_file string, index_file string, n_docs long, n_tokens long"
 SHARD_SCHEMA = pa.schema(
