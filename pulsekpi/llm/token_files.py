@@ -14,6 +14,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from pulsekpi.llm.common import default_parallelism, open_filesystem, stored, te
 from pulsekpi.session import new_run_dir
 
 SEQUENCES_PER_BATCH = 256
-#: Different words whose ids a process remembers; then it forgets all and starts anew.
-REMEMBERED_WORDS = 300_000
+#: Different words whose ids a process remembers. Beyond, it keeps only the first it met, which are mostly common ones.
+REMEMBERED_WORDS, FIRST_WORDS = 400_000, 100_000
 
 SHARDS = "shard int, tokens_file string, index_file string, n_docs long, n_tokens long"
 SHARD_SCHEMA = pa.schema(
@@ -56,7 +57,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
+            self.known = dict(islice(self.known.items(), FIRST_WORDS))
         split = [
             [part.removeprefix(" ") if i else part for i, part in enumerate(re.split(r"(?= \S)", text))]
             if re.search(r" \s", text)
