@@ -5,7 +5,7 @@ store right. Counters are grouped by hash key so that each task sends one comman
 fields, and a key's expiry is set together with its fields.
 
 A client is anything with ``put(key, fields, ttl_s)`` (set the fields of one hash key and, when ``ttl_s`` is
-not None, its expiry) and ``close()``; the caller passes a factory that builds one inside each task, because
+not None, its expiry), ``close()`` to complete the output and ``abort()`` to give it up after an error; the caller passes a factory that builds one inside each task, because
 connections cannot be shipped from the driver.
 """
 
@@ -53,6 +53,9 @@ class RedisHashClient:
         self._pipe.execute()
         self._conn.close()
 
+    def abort(self) -> None:
+        self._conn.close()
+
 
 class SpoolClient:
     """Writes each task's commands as JSON lines into a folder shared by the cluster's nodes (a mounted path),
@@ -83,6 +86,9 @@ class SpoolClient:
         self._file.close()
         os.replace(self._temp, self._final)
 
+    def abort(self) -> None:
+        self._file.close()
+
 
 class SpoolClientFactory:
     """Builds a :class:`SpoolClient` for ``folder`` inside each task."""
@@ -111,9 +117,12 @@ def _publish_partition(client_factory: Callable[[], Any]) -> Callable[[Iterator]
                     ttl = row["ttl_s"]
             if key is not None:
                 client.put(key, fields, ttl)
-        finally:
+        except BaseException:
             if client is not None:
-                client.close()
+                client.abort()
+            raise
+        if client is not None:
+            client.close()
 
     return publish
 
