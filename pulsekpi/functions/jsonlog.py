@@ -43,7 +43,10 @@ def is_one_object(parsed: Column, value: Column) -> Column:
 def extra_log_fields(parsed: Column, value: Column, extra_fields: tuple[str, ...]) -> list[Column]:
     """Further message fields, read as text by the same parse and named as in the message."""
     fields = F.get(parsed, F.lit(0))
-    return [F.when(is_one_object(parsed, value), fields[name]).alias(name) for name in extra_fields]
+    return [
+        F.when(is_one_object(parsed, value), _literal_number_text(value, name, fields[name])).alias(name)
+        for name in extra_fields
+    ]
 
 
 def log_fields(parsed: Column, value: Column) -> list[Column]:

@@ -79,3 +79,8 @@ def utc_instant(value) -> Column:
     if hasattr(value, "strftime"):
         value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(str(value) + "+00:00").cast("timestamp")
+
+
+def day_number(day: Column) -> Column:
+    """Days from 1970-01-01 to a ``yyyyMMdd`` text; null when it is no calendar date."""
+    return (time_code_millis(F.concat(day, F.lit("0" * 9))) / 86_400_000).cast("int")

@@ -30,7 +30,8 @@ parsed AS (
          CASE WHEN json_type(jtext::JSON) = 'OBJECT' THEN jtext::JSON->>'$.requestId' END AS request_id,
          CASE WHEN json_type(jtext::JSON) = 'OBJECT' THEN jtext::JSON->>'$.receiveNotifyTime' END AS notify_time,
          CASE WHEN json_type(jtext::JSON) = 'OBJECT' THEN jtext::JSON->>'$.provinceCode' END AS province_code,
-         CASE WHEN json_type(jtext::JSON) = 'OBJECT' THEN jtext::JSON->>'$.channel' END AS channel
+         CASE WHEN json_type(jtext::JSON) = 'OBJECT' THEN jtext::JSON->>'$.channel' END AS channel,
+         CASE WHEN json_type(jtext::JSON) = 'OBJECT' THEN jtext::JSON->>'$.chargeNo' END AS account
   FROM fixed
 ),
 timed AS (
@@ -66,7 +67,7 @@ facts AS (
          CASE WHEN ok THEN CAST(charge_fee AS DECIMAL(18,4)) ELSE 0 END AS money,
          CASE WHEN ok THEN notify_ms - req_ms ELSE 0 END AS latency_ms,
          substr(request_id, 1, 8) AS day, substr(request_id, 9, 2) AS hour, substr(request_id, 11, 2) AS minute,
-         request_id, arrived_at, channel
+         request_id, arrived_at, channel, account, result_code
   FROM classified WHERE outcome = 'accepted'
 ),
 dictionary AS (
@@ -206,3 +207,65 @@ SELECT partition_id, CAST(sum(n) AS BIGINT) AS records, arg_max(sec, (n, -epoch_
        CAST(max(n) AS BIGINT) AS peak_records, max(n) > 5000 AS over_cap
 FROM per_sec GROUP BY partition_id
 """
+
+OFFSET_GAP_AUDIT_SQL = """
+WITH recs AS (SELECT DISTINCT partition_id, msg_offset, arrived_at FROM topup_messages WHERE topic = 'topup_log'),
+pairs AS (SELECT partition_id, msg_offset, arrived_at, lag(msg_offset) OVER w AS last_offset,
+                 lag(arrived_at) OVER w AS last_arrival
+          FROM recs WINDOW w AS (PARTITION BY partition_id ORDER BY msg_offset))
+SELECT partition_id, last_offset + 1 AS first_missing, msg_offset - 1 AS last_missing,
+       msg_offset - last_offset - 1 AS missing, last_arrival AS arrived_before, arrived_at AS arrived_after
+FROM pairs WHERE msg_offset > last_offset + 1
+"""
+
+FAILURE_DRILLDOWN_SQL = _with("""
+, failed AS (SELECT day, province, coalesce(channel, '') AS channel, result_code FROM named WHERE success_cnt = 0),
+days AS (SELECT day, count(*) AS n FROM failed GROUP BY day),
+sums AS (SELECT day, province, channel, result_code, count(*) AS failures
+         FROM failed GROUP BY day, CUBE (province, channel, result_code))
+SELECT day, province, channel, result_code, failures, CAST(failures AS DOUBLE) / n AS day_share
+FROM sums JOIN days USING (day)
+""")
+
+LONGEST_FAILURE_RUN_SQL = _with("""
+, numbered AS (
+  SELECT *, sum(success_cnt) OVER w AS run, row_number() OVER w AS place FROM named
+  WINDOW w AS (PARTITION BY day, province ORDER BY request_id, partition_id, msg_offset ROWS UNBOUNDED PRECEDING)
+),
+runs AS (
+  SELECT day, province, count(*) AS failures, min(place) AS start, arg_min(request_id, place) AS first_request_id,
+         arg_max(request_id, place) AS last_request_id
+  FROM numbered WHERE success_cnt = 0 GROUP BY day, province, run
+)
+SELECT day, province, failures, first_request_id, last_request_id FROM runs
+QUALIFY row_number() OVER (PARTITION BY day, province ORDER BY failures DESC, start) = 1
+""")
+
+SUCCESS_DROP_ALERTS_SQL = _with("""
+, hours AS (
+  SELECT day, CAST(try_strptime(day, '%Y%m%d') AS DATE) AS d, hour, province, count(*) AS orders,
+         CAST(sum(success_cnt) AS BIGINT) AS succ
+  FROM named WHERE regexp_full_match(day, '[0-9]{8}') AND try_strptime(day, '%Y%m%d') IS NOT NULL GROUP BY ALL
+),
+based AS (
+  SELECT h.day, h.hour, h.province, h.orders, h.succ, CAST(coalesce(sum(b.orders), 0) AS BIGINT) AS base_orders,
+         CAST(coalesce(sum(b.succ), 0) AS BIGINT) AS base_succ
+  FROM hours h LEFT JOIN hours b ON b.province = h.province AND h.d - b.d BETWEEN 1 AND 7 GROUP BY ALL
+)
+SELECT *, CASE WHEN base_orders > 0 THEN CAST(orders * base_succ AS DOUBLE) / base_orders END AS expected_succ,
+       orders - succ >= 3 AND orders * base_succ > succ * base_orders
+       AND (orders * base_succ - succ * base_orders)::HUGEINT * (orders * base_succ - succ * base_orders)
+           > 9::HUGEINT * orders * base_succ * (base_orders - base_succ) AS alert
+FROM based
+""")
+
+ACTIVE_ACCOUNTS_SQL = _with("""
+, active AS (SELECT DISTINCT day, CAST(strptime(day, '%Y%m%d') AS DATE) AS d, account FROM facts
+             WHERE success_cnt = 1 AND account <> ''),
+firsts AS (SELECT account, min(d) AS first_day FROM active GROUP BY account),
+days AS (SELECT DISTINCT day, d FROM active)
+SELECT day, count(DISTINCT account) FILTER (WHERE a.d = days.d) AS accounts, count(DISTINCT account) AS accounts_7d,
+       count(DISTINCT account) FILTER (WHERE a.d = days.d AND first_day = days.d) AS new_accounts
+FROM days JOIN (SELECT d, account FROM active) a ON days.d - a.d BETWEEN 0 AND 6 JOIN firsts USING (account)
+GROUP BY day
+""")

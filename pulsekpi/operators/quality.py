@@ -1,12 +1,12 @@
-"""Data-quality reports over facts and records: repeats, late arrivals and intake peaks.
+"""Data-quality reports over facts and records: repeats, late arrivals, intake peaks and missing offsets.
 
-All aggregates here are algebraic (count, sum, min, max), so Spark combines them before the shuffle and a
+The aggregates here are algebraic (count, sum, min, max), so Spark combines them before the shuffle and a
 hot key costs one partial row per task rather than all of its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekpi.functions.timecode import time_code_millis, utc_day_text
@@ -63,3 +63,29 @@ def partition_peak_rate(records: DataFrame, cap_per_second: int = 5_000) -> Data
         F.col("top.n").cast("bigint").alias("peak_records"),
         (F.col("top.n") > F.lit(cap_per_second)).alias("over_cap"),
     )
+
+
+def offset_gap_audit(records: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Offset ranges that no record has, between neighbouring records of a partition, with the arrivals around them.
+
+    Neighbours are found within blocks of ``block`` offsets, and between blocks from each block's first and last
+    record, so no task orders a whole partition.
+    """
+    here = F.struct("msg_offset", "arrived_at")
+    placed = records.select("partition_id", "msg_offset", "arrived_at").distinct().select(
+        "partition_id", F.floor(F.col("msg_offset") / block).alias("_block"), here.alias("_after")
+    )
+    in_block = Window.partitionBy("partition_id", "_block").orderBy("_after")
+    within = placed.select("partition_id", F.lag("_after").over(in_block).alias("_before"), "_after")
+    ends = placed.groupBy("partition_id", "_block").agg(F.min("_after").alias("_after"), F.max("_after").alias("_last"))
+    by_block = Window.partitionBy("partition_id").orderBy("_block")
+    between = ends.select("partition_id", F.lag("_last").over(by_block).alias("_before"), "_after")
+    first, last = F.col("_before.msg_offset") + 1, F.col("_after.msg_offset") - 1
+    return within.unionByName(between).where(last >= first).select(
+        "partition_id",
+        first.alias("first_missing"),
+        last.alias("last_missing"),
+        (last - first + 1).alias("missing"),
+        F.col("_before.arrived_at").alias("arrived_before"),
+        F.col("_after.arrived_at").alias("arrived_after"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pulsekpi.config import DEFAULTS
 from pulsekpi.functions.timecode import utc_instant
-from pulsekpi.operators import batches, kpis, offsets, quality, records, retention, serving
+from pulsekpi.operators import accounts, batches, kpis, offsets, outages, quality, records, retention, serving
 from pulsekpi.operators import lookup
 from pulsekpi.plans import backfill
 from pulsekpi.session import new_run_dir
@@ -142,6 +142,32 @@ def counter_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return serving.reconcile_counters(stored_kpi_counters(tables.counter_snapshot()), serving_layout(spark, folder))
 
 
+# -- outages and accounts --------------------------------------------------------------------------------------
+
+
+def success_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a province's success rate fell clearly below its own rate of the week before."""
+    return outages.success_drop_alerts(_deltas(spark, folder), TableFolder(spark, folder).dictionary())
+
+
+def failure_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures per day by province, channel and result code, to find the cause after an alert."""
+    tables = TableFolder(spark, folder)
+    facts = records.recharge_facts(tables.messages(), DEFAULTS, ["result_code"], ("channel",))
+    return outages.failure_drilldown(facts, tables.dictionary())
+
+
+def longest_failure_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each province's longest unbroken run of failures per day, to see when it was down."""
+    return outages.longest_failure_run(_facts(spark, folder, ["request_id"]), TableFolder(spark, folder).dictionary())
+
+
+def active_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts topped up per day, within seven days and for the first time."""
+    facts = records.recharge_facts(TableFolder(spark, folder).messages(), DEFAULTS, extra_fields=("chargeNo",))
+    return accounts.active_accounts(facts)
+
+
 # -- offsets -------------------------------------------------------------------------------------------------
 
 
@@ -187,6 +213,11 @@ def partition_peak_rate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def offset_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Offset ranges missing from the landed topic, to check before counters are rebuilt from it."""
+    return quality.offset_gap_audit(TableFolder(spark, folder).messages())
+
+
 # -- expiry and snapshots ----------------------------------------------------------------------------------------
 
 

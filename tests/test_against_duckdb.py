@@ -26,6 +26,11 @@ CASES = {
     "log_records": (tablejobs.log_records, sql.LOG_STREAM_SOURCE_SQL),
     "partition_peak_rate": (tablejobs.partition_peak_rate, sql.PARTITION_PEAK_RATE_SQL),
     "channel_mix": (tablejobs.channel_mix, sql.CHANNEL_MIX_SQL),
+    "success_drop_alerts": (tablejobs.success_drop_alerts, sql.SUCCESS_DROP_ALERTS_SQL),
+    "failure_drilldown": (tablejobs.failure_drilldown, sql.FAILURE_DRILLDOWN_SQL),
+    "longest_failure_run": (tablejobs.longest_failure_run, sql.LONGEST_FAILURE_RUN_SQL),
+    "active_accounts": (tablejobs.active_accounts, sql.ACTIVE_ACCOUNTS_SQL),
+    "offset_gap_audit": (tablejobs.offset_gap_audit, sql.OFFSET_GAP_AUDIT_SQL),
 }
 
 

@@ -1,6 +1,7 @@
 """Jobs that write tables: backfill, day rebuild, restart from stored offsets, publishing."""
 
 import os
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pulsekpi.plans import backfill
 from pulsekpi.sources.counters import stored_kpi_counters
 from pulsekpi.streaming.publish import SpoolClientFactory, publish_counters
 from pulsekpi.tables import TableFolder
+from tests import fixtures
 from tests.helpers import assert_same_rows
 
 
@@ -87,3 +89,22 @@ def test_publish_sends_each_key_once_with_expiry(spark, sf0001, scratch):
     publish_counters(counters, SpoolClientFactory(spool))
     resent = spark.read.schema("key STRING, field STRING, value DOUBLE, ttl_s BIGINT").json(spool)
     assert_same_rows(resent.toPandas(), counters.toPandas())
+
+
+def test_snapshot_holds_what_had_arrived_and_not_expired(spark, scratch):
+    # Arrivals of the made-up records: the first minute's early write has expired when its next one comes, another
+    # minute was last written 25 hours before the snapshot, and the last three records come a second after it.
+    moment = datetime.fromisoformat(tablejobs.AS_OF).replace(tzinfo=timezone.utc)
+    hours_before = [72, 1, 25, 1, 0]
+    arrived = [moment - timedelta(hours=h) for h in hours_before] + [moment + timedelta(seconds=1)] * 3
+    fixtures.messages(spark, fixtures.GOLDEN_LINES, arrived=arrived).write.parquet(f"{scratch}/topup_messages.parquet")
+    fixtures.dictionary_lines(spark, fixtures.GOLDEN_DICTIONARY).write.parquet(f"{scratch}/province_lines.parquet")
+    got = {(r["key"], r["field"]): r["value"] for r in tablejobs.serving_snapshot_as_of(spark, scratch).collect()}
+    assert got == {
+        ("A-20240101", "total"): 4, ("A-20240101", "succ"): 3, ("A-20240101", "money"): 170.5,
+        ("A-20240101", "ttime"): 1950, ("A-20240101", "t-10"): 3, ("A-20240101", "s-10"): 2,
+        ("A-20240101", "t-23"): 1, ("A-20240101", "s-23"): 1,
+        ("B-20240101", "North"): 1, ("B-20240101", "South"): 1, ("B-20240101", "East"): 0, ("B-20240101", "99"): 1,
+        ("C-202401011000", "succ"): 1, ("C-202401011000", "money"): 50.5,
+        ("C-202401012359", "succ"): 1, ("C-202401012359", "money"): 20,
+    }

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pulsekpi.operators import lookup, quality, serving
+from pulsekpi.operators import lookup, outages, quality, serving
 
 COUNTERS = "key string, field string, value double"
 
@@ -32,3 +32,25 @@ def test_province_names_match_exact_codes(spark):
     names = spark.createDataFrame([("1", "North")], "code string, name string")
     got = {tuple(row) for row in lookup.province_name_lookup(facts, names).collect()}
     assert got == {("1", "North"), (" 1", " 1"), ("9", "9")}
+
+
+def test_gaps_are_found_within_and_between_blocks(spark):
+    at = [datetime(2024, 1, 1, 0, 0, n) for n in range(4)]
+    rows = [(0, 1, at[0]), (0, 3, at[1]), (0, 3, at[1]), (0, 4, at[2]), (0, 13, at[3]), (1, 7, at[0])]
+    records = spark.createDataFrame(rows, "partition_id int, msg_offset long, arrived_at timestamp")
+    got = {tuple(row)[:4] for row in quality.offset_gap_audit(records, block=4).collect()}
+    assert got == {(0, 2, 2, 1), (0, 5, 12, 8)}
+
+
+def test_failure_runs_join_across_minutes(spark):
+    # Minutes 00 to 03: a run of two inside minute 00, then one that lasts from its end to the start of minute 02.
+    outcomes = {"00": [1, 0, 0, 1, 0], "01": [0, 0], "02": [0, 1], "03": [0, 0, 0, 1]}
+    rows = [
+        ("20240101", "10", minute, f"2024010110{minute}{n:05d}", 0, n, "1", ok)
+        for minute, oks in outcomes.items() for n, ok in enumerate(oks)
+    ]
+    facts = spark.createDataFrame(rows, "day string, hour string, minute string, request_id string, partition_id int, "
+                                        "msg_offset long, province_code string, success_cnt int")
+    names = spark.createDataFrame([("1", "North")], "code string, name string")
+    (row,) = outages.longest_failure_run(facts, names).collect()
+    assert tuple(row) == ("20240101", "North", 4, "20240101100000004", "20240101100200000")
