@@ -19,7 +19,12 @@ from pulsekpi.config import DEFAULTS, KpiSettings
 from pulsekpi.operators import kpis, offsets, records, serving
 from pulsekpi.session import new_run_dir, path_exists
 from pulsekpi.sources.counters import stored_kpi_counters
-from pulsekpi.sources.ledger import read_current_ledger, write_ledger_version
+from pulsekpi.sources.ledger import (
+    current_ledger_version,
+    next_ledger_version,
+    read_current_ledger,
+    write_ledger_version,
+)
 from pulsekpi.sources.messages import RECORD_KEY, distinct_records
 
 KPI_TABLES = ("daily_overview", "hourly_trend", "province_success", "minute_volume")
@@ -210,22 +215,28 @@ def kpi_restart_resume(
     """Restart a consumer group: read what it has not processed, add the new sums to the stored counters,
     then move its offsets forward.
 
-    The group's stored offsets are read before the topic and become a scan filter; partitions without a
-    stored offset are read from their start. Counters (prior value plus new sum, 0 where absent) go to
-    ``<out_dir>/counters``; only after that is the merged ledger written, whole, as a new version under
-    ``<out_dir>/offset_ledger``, which replaces every partition's row at once.
-    Returns the counters as written.
+    ``ledger`` and ``snapshot`` are where the group's first restart into ``out_dir`` starts from. Later ones go on
+    from what the last one stored there, so each record counts once. Partitions without a stored offset are read from
+    their start. Counters (prior value plus new sum, 0 where absent) go to ``<out_dir>/counters/version=<n>``, then
+    the merged ledger to version ``n`` of ``<out_dir>/offset_ledger``. Counters count only with their ledger, so a
+    restart that fails in between changes neither. Returns the counters as written.
     """
     spark = messages.sparkSession
+    ledgers = f"{out_dir}/offset_ledger"
+    prior, last = stored_kpi_counters(snapshot), current_ledger_version(spark, ledgers)
+    if last is not None:
+        ledger = read_current_ledger(spark, ledgers)
+        prior = spark.read.parquet(f"{out_dir}/counters/version={last}")
     unread = offsets.unread_records(messages, ledger, settings.topic, settings.group_id)
     facts = records.recharge_facts(unread.select(*RECORD_KEY, "value"), settings)
     new = serving.counter_layout(kpis.minute_province_deltas(facts), dictionary)
-    counters = serving.add_counters(stored_kpi_counters(snapshot), new)
-    counters.write.mode("overwrite").parquet(f"{out_dir}/counters")
+    version = next_ledger_version(spark, ledgers)
+    written = f"{out_dir}/counters/version={version}"
+    serving.add_counters(prior, new).write.parquet(written)
 
     merged = offsets.offset_ledger_upsert(ledger, offsets.next_offsets(unread, settings.topic), settings.group_id)
-    write_ledger_version(merged, f"{out_dir}/offset_ledger")
-    return spark.read.parquet(f"{out_dir}/counters")
+    write_ledger_version(merged, ledgers, version)
+    return spark.read.parquet(written)
 
 
 def read_written_ledger(spark: SparkSession, out_dir: str) -> DataFrame:

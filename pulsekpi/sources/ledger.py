@@ -25,7 +25,12 @@ def read_offset_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
-def write_ledger_version(ledger: DataFrame, root: str) -> str:
+def next_ledger_version(spark: SparkSession, root: str) -> int:
+    """A version number above every committed one under ``root``."""
+    return max([int(time.time() * 1000), *[v + 1 for v in _committed_versions(spark, root)]])
+
+
+def write_ledger_version(ledger: DataFrame, root: str, version: int | None = None) -> str:
     """Store a whole new ledger as the next version under ``root`` and return its folder.
 
     Readers use the newest version whose write has committed (see :func:`read_current_ledger`), so replacing
@@ -33,18 +38,23 @@ def write_ledger_version(ledger: DataFrame, root: str) -> str:
     versions stay as the ledger's history.
     """
     spark = ledger.sparkSession
-    version = max([int(time.time() * 1000), *[v + 1 for v in _committed_versions(spark, root)]])
+    version = version or next_ledger_version(spark, root)
     folder = f"{root.rstrip('/')}/version={version}"
     ledger.select(*LEDGER_KEY, "until_offset").coalesce(1).write.mode("error").parquet(folder)
     return folder
 
 
+def current_ledger_version(spark: SparkSession, root: str) -> int | None:
+    """The newest committed version under ``root``; none before the first."""
+    return max(_committed_versions(spark, root), default=None)
+
+
 def read_current_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The newest committed ledger version under ``root``."""
-    versions = _committed_versions(spark, root)
-    if not versions:
+    version = current_ledger_version(spark, root)
+    if version is None:
         raise FileNotFoundError(f"no committed ledger version under {root}")
-    return read_offset_ledger(spark, f"{root.rstrip('/')}/version={max(versions)}")
+    return read_offset_ledger(spark, f"{root.rstrip('/')}/version={version}")
 
 
 def _committed_versions(spark: SparkSession, root: str) -> list[int]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pulsekpi import tablejobs
 from pulsekpi.operators import kpis, offsets, records, serving
 from pulsekpi.plans import backfill
+from pulsekpi.sources import province_dictionary
 from pulsekpi.sources.counters import stored_kpi_counters
 from pulsekpi.streaming.publish import SpoolClientFactory, publish_counters
 from pulsekpi.tables import TableFolder
@@ -108,3 +109,22 @@ def test_snapshot_holds_what_had_arrived_and_not_expired(spark, scratch):
         ("C-202401011000", "succ"): 1, ("C-202401011000", "money"): 50.5,
         ("C-202401012359", "succ"): 1, ("C-202401012359", "money"): 20,
     }
+
+
+def test_second_restart_goes_on_from_the_first(spark, scratch):
+    names = fixtures.dictionary_lines(spark, fixtures.GOLDEN_DICTIONARY)
+    dictionary = province_dictionary(names)
+    ledger = fixtures.ledger(spark, [("topup_log", 0, "kpi_main", 2)])
+    snapshot = spark.createDataFrame([("A-20240101", "total", "2", None)], "key string, field string, value string, ttl_s long")
+
+    def restart(n_records):
+        landed = fixtures.messages(spark, fixtures.GOLDEN_LINES[:n_records])
+        rows = backfill.kpi_restart_resume(landed, ledger, snapshot, dictionary, scratch).collect()
+        return {(r["key"], r["field"]): r["value"] for r in rows}
+
+    first = restart(5)
+    assert first["A-20240101", "total"] == 4
+    assert restart(5) == first
+    assert restart(8)["A-20240101", "total"] == 6
+    (row,) = backfill.read_written_ledger(spark, scratch).collect()
+    assert row["until_offset"] == 8
