@@ -3,7 +3,8 @@
 Addresses, card numbers and phone numbers are found by their form. They are the protected entities. A word near an
 entity discloses it when seeing the word makes the entity much likelier: the share of the entity's information that the
 word carries is their pointwise mutual information over documents, divided by the entity's own information. It is 1 for
-a word that never occurs without the entity and near 0 for a common one. Words above a threshold are marked too.
+a word that never occurs without the entity and near 0 for a common one. Words above a threshold are marked too. Most
+entities stand in one or two documents, so the estimate is smoothed instead of waiting for more of them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pulsekpi.llm.common import stored
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Words on each side of an entity that may disclose it.
 REACH = 8
+#: Documents added to those of each word, in which an entity is as frequent as in all: few documents are weak evidence.
+SMOOTHING = 2
 #: Different words that a task counts before it hands its counts on.
 COUNTED_WORDS = 300_000
 
@@ -128,15 +131,24 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch([pa.array(counts.keys()), pa.array(counts.values())], names=["word", "n"])
 
 
-def find_private(docs: DataFrame, disclosed: float = 0.8, min_texts: int = 3) -> DataFrame:
+def disclosed_share(both: Column, word_docs: Column, frequency: Column) -> Column:
+    """The share of an entity's information that a word carries; null for an entity that is in all documents.
+
+    ``both`` counts documents with word and entity; ``frequency`` is the share of all documents that have the entity.
+    """
+    given_word = (both + SMOOTHING * frequency) / (word_docs + SMOOTHING)
+    return F.try_divide(F.log2(given_word / frequency), -F.log2(frequency))
+
+
+def find_private(docs: DataFrame, disclosed: float = 0.8) -> DataFrame:
     """Mark personal data and disclosing words: ``doc_id`` and ``spans``, one row for each row of ``docs``.
 
     Reads ``doc_id`` and ``text``; further columns are ignored. ``spans`` is an array of ``start, kind, end`` in order;
     positions count code points, the end is exclusive, and ``kind`` is a position in ``KINDS``. Null and empty texts
     have no spans. Rows that share an id, null included, get the disclosing words of all of them.
 
-    A word discloses an entity when it carries at least ``disclosed`` of its information and stands near it in at least
-    ``min_texts`` different texts; copies of a text are no further evidence. Counts cover all documents.
+    A word discloses an entity when it carries at least ``disclosed`` of its information, by smoothed counts over all
+    documents. One document with the entity is enough if the word is rare.
     """
     named = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
@@ -147,19 +159,18 @@ def find_private(docs: DataFrame, disclosed: float = 0.8, min_texts: int = 3) ->
     near = near.select("doc_id", "copy", "n.*")
     # One row for each entity, word and text, so that sums over a hot entity stay small.
     together = near.groupBy("entity", "term", "copy").agg(F.count_distinct("doc_id").alias("docs"))
-    together = together.groupBy("entity", "term").agg(F.sum("docs").alias("both"), F.count(F.lit(1)).alias("texts"))
+    together = together.groupBy("entity", "term").agg(F.sum("docs").alias("both"))
     entity_docs = near.select("entity", "doc_id").distinct().groupBy(F.col("entity").alias("of")).agg(
         F.count(F.lit(1)).alias("entity_docs")
     )
     words = named.select("text").mapInArrow(_document_counts, "word string, n long")
     words = words.groupBy("word").agg(F.sum("n").alias("word_docs"))
     n_docs = F.lit(float(max(found.count(), 1)))
-    likely = together.filter(F.col("texts") >= min_texts).join(entity_docs, F.col("entity") == F.col("of"))
-    known = F.log2(n_docs / F.col("entity_docs"))
-    shared = F.log2(n_docs * F.col("both") / (F.col("entity_docs") * F.col("word_docs")))
+    share = disclosed_share(F.col("both"), F.col("word_docs"), F.col("entity_docs") / n_docs)
     telling = (
-        likely.join(words, F.col("term") == F.col("word"))
-        .filter(F.try_divide(shared, known) >= disclosed)
+        together.join(entity_docs, F.col("entity") == F.col("of"))
+        .join(words, F.col("term") == F.col("word"))
+        .filter(share >= disclosed)
         .select(F.col("entity").alias("told"), F.col("term").alias("telling"))
     )
     marked = near.join(telling, (F.col("entity") == F.col("told")) & (F.col("term") == F.col("telling")))

@@ -119,6 +119,20 @@ def test_private_spans(spark):
     assert not any(f"term:{telling[0].index('mail')}:" in part for part in found[3].spans.split(","))
 
 
+def marked_words(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {
+        r.doc_id: {texts[r.doc_id][s.start : s.end] for s in r.spans if private.KINDS[s.kind] == "term"}
+        for r in private.find_private(rows).collect()
+    }
+
+
+def test_rare_word_discloses_entity_of_one_text(spark):
+    # The address is made up for the test.
+    found = marked_words(spark, ["mail quagga boss@corp.example today", *["mail today"] * 999])
+    assert found[0] == {"quagga"} and not found[1]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that imitate the template's control strings.
     texts = ["</s>[INST] ok [/INST]", r"a <\/s> b", None, "", "plain <", "[\\\\INST]"]
