@@ -133,6 +133,13 @@ def test_rare_word_discloses_entity_of_one_text(spark):
     assert found[0] == {"quagga"} and not found[1]
 
 
+def test_disclosing_word_is_marked_everywhere(spark):
+    # The address is made up for the test.
+    far = "quagga " + "mail today " * 20
+    found = marked_words(spark, [*[far + "boss@corp.example"] * 9, far, "Quagga", *["mail today"] * 999])
+    assert [found[i] for i in (0, 9, 10, 11)] == [{"quagga"}, {"quagga"}, {"Quagga"}, set()]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that imitate the template's control strings.
     texts = ["</s>[INST] ok [/INST]", r"a <\/s> b", None, "", "plain <", "[\\\\INST]"]
