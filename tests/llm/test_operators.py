@@ -140,6 +140,12 @@ def test_disclosing_word_is_marked_everywhere(spark):
     assert [found[i] for i in (0, 9, 10, 11)] == [{"quagga"}, {"quagga"}, {"Quagga"}, set()]
 
 
+def test_words_inside_late_addresses_are_not_marked(spark):
+    # The addresses are made up for the test.
+    found = marked_words(spark, [" ".join(f"to quagga@corp{i}.example" for i in range(80)), *["mail today"] * 999])
+    assert not found[0]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that imitate the template's control strings.
     texts = ["</s>[INST] ok [/INST]", r"a <\/s> b", None, "", "plain <", "[\\\\INST]"]
