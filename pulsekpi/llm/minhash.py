@@ -22,8 +22,9 @@ from pulsekpi.llm.shingles import U64, mix, shingles, word_hashes
 #: With these a pair of similarity 0.8 shares no band in 1 of 20,000 cases.
 BANDS, ROWS = 25, 5
 K = 5
-#: Share of equal sketch bytes from which two texts are compared in full, three deviations below similarity 0.8.
-LIKELY = 0.69
+#: Share of equal sketch bytes from which two texts are compared in full. A pair of similarity 0.8 has less in 1 of 20,000
+#: cases.
+LIKELY = 0.656
 #: Hash slots of document ids.
 SLOTS = 1 << 20
 #: Texts of a bucket that meet in one task.
@@ -105,9 +106,9 @@ def _with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, names=["doc_id", "copy", "copy2", "bands", "sketch"])
 
 
-def _likely_pairs(block: pa.Table) -> pa.Table:
+def _likely_pairs(block: pa.Table, all_linked: bool = False) -> pa.Table:
     """Pairs of a block whose sketches agree as those of near copies do: each open text with every other open one, and
-    with the most similar linked one, which stands for its group."""
+    with the most similar linked one, which stands for its group. Or, if asked for, with all linked ones only."""
     ids, linked, is_open = (block[name].to_numpy() for name in ("id", "linked", "open_side"))
     sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
     members = np.flatnonzero(~is_open)
@@ -117,7 +118,8 @@ def _likely_pairs(block: pa.Table) -> pa.Table:
         alike = (others == sketches[i]).mean(axis=1)
         near = np.flatnonzero((alike >= LIKELY) & (other_linked | (other_ids < ids[i])))
         grouped = near[other_linked[near]]
-        near = np.concatenate([near[~other_linked[near]], grouped[np.argsort(-alike[grouped], kind="stable")][:1]])
+        best = grouped[np.argsort(-alike[grouped], kind="stable")][:1]
+        near = grouped if all_linked else np.concatenate([near[~other_linked[near]], best])
         pairs.append(np.stack([np.full(len(near), ids[i]), other_ids[near]], axis=1))
     return pa.table(list(np.concatenate(pairs).T), names=["a", "b"])
 
@@ -163,7 +165,7 @@ def components(links: DataFrame) -> DataFrame:
     return classes
 
 
-def _open_pairs(placed: DataFrame, sketches: DataFrame) -> DataFrame:
+def _open_pairs(placed: DataFrame, sketches: DataFrame, all_linked: bool = False) -> DataFrame:
     """Likely pairs ``a, b`` of the texts that their bucket's centre isn't near to.
 
     ``placed`` has ``band, id, n`` (the bucket's size) and ``linked``. A large bucket is cut into blocks, and blocks
@@ -178,7 +180,19 @@ def _open_pairs(placed: DataFrame, sketches: DataFrame) -> DataFrame:
         members.filter("NOT linked").select("*", own.alias("x"), F.lit(True).alias("open_side")).select("*", every.alias("y")),
         members.select("*", own.alias("y"), F.lit(False).alias("open_side")).select("*", every.alias("x")),
     ]
-    return sides[0].unionByName(sides[1]).groupBy("band", "x", "y").applyInArrow(_likely_pairs, "a long, b long")
+    return sides[0].unionByName(sides[1]).groupBy("band", "x", "y").applyInArrow(
+        lambda block: _likely_pairs(block, all_linked), "a long, b long"
+    )
+
+
+def _apart(placed: DataFrame, classes: DataFrame) -> DataFrame:
+    """``placed`` without the texts that aren't near their bucket's centre but have come into its group all the same."""
+    own = classes.select(F.col("id").alias("of"), F.col("class").alias("own"))
+    central = classes.select(F.col("id").alias("of_centre"), F.col("class").alias("central"))
+    grouped = placed.filter("NOT linked").join(own, F.col("id") == F.col("of"), "left")
+    grouped = grouped.join(central, F.col("centre") == F.col("of_centre"), "left")
+    apart = grouped.filter(F.coalesce("own", "id") != F.coalesce("central", "centre"))
+    return placed.filter("linked").unionByName(apart.select(*placed.columns))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -193,7 +207,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Equal texts are merged first. Within a band's bucket texts are compared with the bucket's centre: the text that
     shares the most buckets with others, which in a group of edited copies is the one nearest to all. The few texts
     that aren't near their centre meet the rest of the bucket as 125-byte sketches; only likely pairs leave that step
-    and are compared in full.
+    and are compared in full. The texts near a centre are one group already, so the most similar of them is tried first,
+    and all the others only for a text that is still outside the group.
     """
     docs = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
@@ -220,12 +235,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     near_centre = (F.col("id") == F.col("a")) & (F.col("centre") == F.col("b"))
     placed = stored(
         starred.join(links, near_centre, "left").select(
-            "band", "id", "n", (F.col("a").isNotNull() | (F.col("id") == F.col("centre"))).alias("linked")
+            "band", "id", "n", "centre", (F.col("a").isNotNull() | (F.col("id") == F.col("centre"))).alias("linked")
         ),
         "placed",
     )
-    more = stored(_open_pairs(placed, texts.select(F.col("id").alias("of"), "sketch")).distinct(), "pairs")
-    links = links.unionAll(stored(compare(more, docs).filter(F.col("similarity") >= threshold), "near-pairs"))
+    sketches = texts.select(F.col("id").alias("of"), "sketch")
+    for all_linked in (False, True):
+        left = _apart(placed, components(links)) if all_linked else placed
+        more = stored(_open_pairs(left, sketches, all_linked).distinct(), "pairs")
+        links = links.unionAll(stored(compare(more, docs).filter(F.col("similarity") >= threshold), "near-pairs"))
     named = members.join(texts.select("copy", "copy2", "id"), ["copy", "copy2"]).select("doc_id", "id")
     classes = components(links).select(F.col("id").alias("of"), "class")
     return named.join(classes, F.col("id") == F.col("of"), "left").select(

@@ -86,6 +86,23 @@ def test_near_duplicates(docs):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_every_near_pair_of_a_bucket_is_grouped(spark):
+    pick, texts = random.Random(5), []
+    for family in range(8):
+        base = words(100 + family, 200)
+        for _ in range(60):
+            text = list(base)
+            for at in pick.sample(range(200), pick.choice((1, 2, 3, 4))):
+                text[at] = f"edit{pick.randrange(10**6)}"
+            texts.append(" ".join(text))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    group = {r.doc_id: r.class_id for r in minhash.near_duplicates(docs).collect()}
+    bands = np.array(minhash.band_keys(texts)[0])
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a) if (bands[a] == bands[b]).any()]
+    near = minhash.similarities([texts[a] for a, _ in pairs], [texts[b] for _, b in pairs]) >= 0.8
+    assert not [pair for pair, is_near in zip(pairs, near, strict=True) if is_near and group[pair[0]] != group[pair[1]]]
+
+
 def test_signatures_estimate_weighted_similarity():
     a = words(7, 400)
     left, right = " ".join(a), " ".join(a[:360] + words(8, 20) + a[:50] * 3)
