@@ -14,10 +14,20 @@ from pulsekpi.llm.common import stored
 from pulsekpi.llm.queries import table, tokenizer_file
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in the single column of ``dropped``. Documents without an id stay."""
-    ids = stored(dropped.toDF("dropped").distinct(), "dropped-ids")
-    return docs.join(ids, F.col("doc_id") == F.col("dropped"), "left_anti")
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row, ``row_key``, since ids can be missing or repeated."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def by_key(keyed: DataFrame) -> DataFrame:
+    """Row keys and texts, in the form that the operators read."""
+    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+
+
+def without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents without the row keys in the single column of ``dropped``."""
+    keys = stored(dropped.toDF("dropped").distinct(), "dropped-keys")
+    return keyed.join(keys, F.col("row_key") == F.col("dropped"), "left_anti").drop("row_key")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,14 +37,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
-    groups = minhash.near_duplicates(docs)
-    return without(docs, groups.filter("doc_id != class_id").select("doc_id"))
+    """Of each group of near copies keep the document with the smallest id, or one without an id if none has any."""
+    keyed = with_keys(docs)
+    groups = stored(minhash.near_duplicates(by_key(keyed)).toDF("member", "class_id"), "near-copies")
+    ranked = groups.join(keyed.select("row_key", "doc_id"), F.col("member") == F.col("row_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "member"))["member"]
+    kept = ranked.groupBy("class_id").agg(first.alias("kept")).select("kept")
+    return without(keyed, groups.join(kept, F.col("member") == F.col("kept"), "left_anti").select("member"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return without(docs, tiling.find_leaks(docs, table(spark, folder, "benchmark")).select("doc_id"))
+    keyed = with_keys(docs)
+    return without(keyed, tiling.find_leaks(by_key(keyed), table(spark, folder, "benchmark")).select("doc_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

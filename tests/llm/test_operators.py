@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pulsekpi.llm import chat, hamming, minhash, mixing, private, quality, repeats, tiling, token_files, warc
 
 DOCS = "doc_id long, text string, lang string, source string, copy long, id string"
@@ -121,6 +122,18 @@ def test_reordered_leak_is_found(spark, docs):
     assert [(r.doc_id, r.item_id, r.coverage, r.n_tiles) for r in found] == [(50, 1, 1.0, 2)]
 
 
+def test_documents_without_own_id_are_dropped(spark, scratch):
+    a, b, c, leak = (" ".join(words(seed, 60)) for seed in (21, 22, 23, 24))
+    rows = [(None, a), (None, a), (7, b), (7, b), (9, c), (3, c), (None, c), (None, leak)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.keep_one_copy(spark, docs, scratch)
+    assert sorted(map(str, once.collect())) == sorted(map(str, spark.createDataFrame(
+        [(None, a), (7, b), (3, c), (None, leak)], docs.schema).collect()))
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert clean.count() == 7 and clean.filter(F.col("text") == leak).isEmpty()
+
+
 def test_private_spans(spark):
     # All addresses and numbers are made up for the test.
     text = "write to a.b@ex-ample.org or +1 (555) 010-9999, card 4111 1111 1111 1111 at 10.0.0.1 not 10.0.0.256"
