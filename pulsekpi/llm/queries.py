@@ -7,16 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekpi.llm import hamming, minhash, mixing, private, quality, repeats, tiling, token_files, warc
+from pulsekpi.llm import alignment, automaton, collocations, hamming, minhash, mixing, private, quality, repeats, tiling, token_files, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary, by default the byte-level one, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +68,20 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes or more that occur earlier in the corpus."""
     return repeats.remove_repeats(table(spark, folder, "documents"), with_text=False)
+
+
+def telling_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two and three words that stand together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def encoded_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids under the word vocabulary, and of what they decode to."""
+    found = automaton.encoded_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), digests=True)
+    return found.select("doc_id", "n_tokens", F.col("ids").alias("ids_sha256"), F.col("decoded").alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level tokens of each document line up with those of the piece vocabulary."""
+    files = (tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    return alignment.alignment_digests(table(spark, folder, "documents"), *files)
