@@ -23,7 +23,7 @@ from pulsekpi.llm.common import stored, text_parts
 from pulsekpi.llm.shingles import BASE, BYTE_VALUES, INVERSE, U64, mix, powers
 
 #: Slots in which pairs of words are counted; a power of two. Tasks get one bit for each.
-SLOTS = 1 << 25
+SLOTS = 1 << 27
 #: Bits in one value of Spark's bitmap functions.
 BITMAP = 1 << 15
 
@@ -107,12 +107,18 @@ def phrase_counts(texts: DataFrame, longest: int, at_least: int) -> DataFrame:
 
     schema = ", ".join(f"{name} string" for name in ["lang", *names])
     counted = texts.mapInArrow(windows, schema).groupBy("lang", *names).agg(F.count(F.lit(1)).alias("n"))
-    rolled = counted.rollup("lang", *names).agg(F.sum("n").alias("f"), F.bit_count(F.grouping_id()).alias("summed"))
-    size = sum((F.col(name).isNotNull()).cast("int") for name in names)
-    phrases = rolled.select("lang", F.concat_ws(" ", *names).alias("phrase"), size.alias("size"), "summed", "f")
+    # The longest phrases are counted already; only their beginnings are summed.
+    shorter = names[:-1]
+    rolled = counted.rollup("lang", *shorter).agg(F.sum("n").alias("f"), F.bit_count(F.grouping_id()).alias("summed"))
+    size = sum((F.col(name).isNotNull()).cast("int") for name in shorter)
+    phrases = rolled.select("lang", F.concat_ws(" ", *shorter).alias("phrase"), size.alias("size"), "summed", "f")
     # A null column is a padded one unless the row sums over it.
-    whole = F.col("size") + F.col("summed") == longest
-    return phrases.filter(whole & ((F.col("f") >= at_least) | (F.col("size") == 0))).drop("summed")
+    whole = F.col("size") + F.col("summed") == longest - 1
+    phrases = phrases.filter(whole & ((F.col("f") >= at_least) | (F.col("size") == 0))).drop("summed")
+    full = counted.filter(F.col(names[-1]).isNotNull() & (F.col("n") >= at_least))
+    return phrases.unionByName(
+        full.select("lang", F.concat_ws(" ", *names).alias("phrase"), F.lit(longest).alias("size"), F.col("n").alias("f"))
+    )
 
 
 def collocations(
