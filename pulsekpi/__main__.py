@@ -74,7 +74,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "stream":
         job = KpiStreamJob(spark, args.work, tables.dictionary())
         source = log_stream_source(spark, args.landing, tables.settings.topic, args.files_per_trigger)
-        job.start(source, available_now=args.available_now).awaitTermination()
+        if args.available_now:
+            job.run(source)
+        else:
+            job.start(source).awaitTermination()
     return 0
 
 

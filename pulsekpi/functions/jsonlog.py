@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ LOG_FIELDS = {
     "provinceCode": "province_code",
 }
 
+# Ends every parsed array. No message can know it, so none can end the array itself and go on behind it.
+_END = uuid.uuid4().hex
+
 _PARSE_SCHEMA = ", ".join(f"`{name}` STRING" for name in LOG_FIELDS)
 
 # Spark's JSON reader accepts single-quoted names and strings by default.
@@ -22,14 +27,14 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "true"}
 
 
 def parsed_json(value: Column, extra_fields: tuple[str, ...] = ()) -> Column:
-    """The message parsed once: an array whose only element has the six fields (and any ``extra_fields``) as
+    """The message parsed once: an array whose first element has the six fields (and any ``extra_fields``) as
     text when the message is one JSON object. See :func:`is_one_object`.
 
-    The reader ignores what follows a complete object. Put in brackets, the message must be complete: text
-    behind the object breaks the array, and a second object becomes a second element.
+    The reader ignores what follows a complete value. Put in an array before an end mark, the message must be complete:
+    text behind the object breaks the array or hides the mark, and a second object becomes another element.
     """
-    schema = _PARSE_SCHEMA + "".join(f", `{name}` STRING" for name in extra_fields)
-    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{schema.replace(' STRING', ': STRING')}>>",
+    schema = _PARSE_SCHEMA + "".join(f", `{name}` STRING" for name in extra_fields) + f", `{_END}` STRING"
+    return F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{_END}":"1"}}]')), f"array<struct<{schema.replace(' STRING', ': STRING')}>>",
                        _PARSE_OPTIONS)
 
 
@@ -37,7 +42,8 @@ def is_one_object(parsed: Column, value: Column) -> Column:
     """Whether the message is exactly one JSON object."""
     text = F.btrim(value, F.lit(" \t\r\n"))
     braces = text.startswith("{") & text.endswith("}")
-    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull() & braces, F.lit(False))
+    ended = (F.size(parsed) == 2) & F.get(parsed, F.lit(1))[_END].isNotNull()
+    return F.coalesce(ended & F.get(parsed, F.lit(0)).isNotNull() & braces, F.lit(False))
 
 
 def extra_log_fields(parsed: Column, value: Column, extra_fields: tuple[str, ...]) -> list[Column]:

@@ -11,10 +11,7 @@ connections cannot be shipped from the driver.
 
 from __future__ import annotations
 
-import json
-import os
 import sys
-import uuid
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -57,47 +54,22 @@ class RedisHashClient:
         self._conn.close()
 
 
-class SpoolClient:
-    """Writes each task's commands as JSON lines into a folder shared by the cluster's nodes (a mounted path),
-    for a loader on the store's side to replay.
+def publish_files(counters: DataFrame, folder: str) -> None:
+    """Write totals as JSON lines into ``folder``, for a loader on the store's side to replay.
 
-    A task writes a hidden file and renames it, when done, to a name fixed by its partition: a retried task
-    replaces the earlier attempt's file instead of adding to it, and a failed attempt leaves only a hidden
-    file, which readers skip.
+    Spark's own committer makes the files visible when the whole job has succeeded, on any file system that it can write.
+    Until then, and after a failure, loaders see what was there before. Writing again replaces the folder's files.
     """
+    counters.write.mode("overwrite").option("ignoreNullFields", "false").json(folder)
 
-    def __init__(self, folder: str):
-        from pyspark import TaskContext
 
-        self.folder = folder.removeprefix("file:")
-        os.makedirs(self.folder, exist_ok=True)
-        context = TaskContext.get()
-        part = context.partitionId() if context is not None else uuid.uuid4().hex
-        self._final = os.path.join(self.folder, f"part-{part}.jsonl")
-        self._temp = os.path.join(self.folder, f".part-{part}-{uuid.uuid4().hex}.tmp")
-        self._file = open(self._temp, "w", encoding="utf-8")
+def file_publisher(folder: str) -> Callable[[DataFrame, int], None]:
+    """A publisher for :class:`pulsekpi.streaming.job.KpiStreamJob`: one folder of JSON lines for each step."""
 
-    def put(self, key: str, fields: dict[str, float], ttl_s: int | None) -> None:
-        for field, value in fields.items():
-            self._file.write(json.dumps({"key": key, "field": field, "value": value, "ttl_s": ttl_s}))
-            self._file.write("\n")
-
-    def close(self) -> None:
-        self._file.close()
-        os.replace(self._temp, self._final)
-
-    def abort(self) -> None:
-        self._file.close()
+    def publish(counters: DataFrame, step: int) -> None:
+        publish_files(counters.coalesce(1), f"{folder.rstrip('/')}/step={step}")
 
-
-class SpoolClientFactory:
-    """Builds a :class:`SpoolClient` for ``folder`` inside each task."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def __call__(self) -> SpoolClient:
-        return SpoolClient(self.folder)
+    return publish
 
 
 def _publish_partition(client_factory: Callable[[], Any]) -> Callable[[Iterator], None]:

@@ -21,7 +21,7 @@ from pulsekpi.sources.counters import stored_kpi_counters
 from pulsekpi.sources import ledger
 from pulsekpi.sources.messages import MESSAGE_COLUMNS, distinct_records, log_stream_source
 from pulsekpi.streaming.job import KpiStreamJob
-from pulsekpi.streaming.publish import SpoolClientFactory, minute_ttl, publish_counters
+from pulsekpi.streaming.publish import file_publisher, minute_ttl, publish_files
 from pulsekpi.tables import MESSAGES, TableFolder
 
 # Moments used by the dated reports: the dashboard snapshot is taken at AS_OF, and consumers are rewound to
@@ -179,7 +179,17 @@ def resume_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
 def offset_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     new = offsets.next_offsets(tables.messages(), DEFAULTS.topic)
-    return offsets.offset_ledger_upsert(tables.ledger(), new, DEFAULTS.group_id)
+    shared = _shared_ledger(tables)
+    stored, version = shared.read()
+    shared.replace(offsets.offset_ledger_upsert(stored, new, DEFAULTS.group_id), version)
+    return shared.read()[0]
+
+
+def _shared_ledger(tables: TableFolder) -> ledger.SharedLedger:
+    """A ledger in a folder of its own that holds the stored rows."""
+    shared = ledger.SharedLedger(tables.spark, new_run_dir(tables.spark, "ledger"))
+    shared.replace(tables.ledger(), 0)
+    return shared
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +203,11 @@ def offsets_for_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_rewind_to_time(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
-    return offsets.ledger_rewind_to_time(tables.messages(), tables.ledger(), REWIND_TO, DEFAULTS.topic, DEFAULTS.group_id)
+    shared = _shared_ledger(tables)
+    stored, version = shared.read()
+    rewound = offsets.ledger_rewind_to_time(tables.messages(), stored, REWIND_TO, DEFAULTS.topic, DEFAULTS.group_id)
+    shared.replace_stopped(rewound, version, DEFAULTS.topic, DEFAULTS.group_id)
+    return shared.read()[0]
 
 
 # -- data quality ----------------------------------------------------------------------------------------------
@@ -314,14 +328,29 @@ def kpi_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the streaming job over the stored topic until it is drained; the counters it holds at the end."""
     tables = TableFolder(spark, folder)
     job = KpiStreamJob(spark, new_run_dir(spark, "stream"), tables.dictionary())
-    source = log_stream_source(spark, tables.path(MESSAGES), DEFAULTS.topic, 1)
-    job.start(source, available_now=True).awaitTermination()
+    job.run(log_stream_source(spark, tables.path(MESSAGES), DEFAULTS.topic, 1))
     return job.totals()
 
 
+def backlog_catchup(spark: SparkSession, folder: str) -> DataFrame:
+    """Catch the group up from its stored offsets at the intake cap, and show what each batch read from each partition.
+
+    Counters go on from the stored ones. After every batch the changed totals are published and the group's offsets moved.
+    """
+    tables, out = TableFolder(spark, folder), new_run_dir(spark, "catchup")
+    shared = ledger.SharedLedger(spark, f"{out}/ledger")
+    shared.replace(tables.ledger(), 0)
+    job = KpiStreamJob(
+        spark, f"{out}/job", tables.dictionary(), ledger=shared, counters=stored_kpi_counters(tables.counter_snapshot()),
+        publisher=file_publisher(f"{out}/published"),
+    )
+    job.run(log_stream_source(spark, tables.path(MESSAGES), DEFAULTS.topic))
+    return job.steps()
+
+
 def kv_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the counters as they stand at ``AS_OF`` (live minutes with the seconds they have left) through
-    a spool folder, and read back what was published."""
+    """Publish the counters as they stand at ``AS_OF`` (live minutes with the seconds they have left) as files for a
+    loader, and read back what was published."""
     deltas, live = _snapshot_parts(spark, folder)
     dictionary = TableFolder(spark, folder).dictionary()
     day_rows = serving.serving_layout(
@@ -336,5 +365,5 @@ def kv_publish(spark: SparkSession, folder: str) -> DataFrame:
         "ttl_s",
     )
     spool = new_run_dir(spark, "kv_publish") + "/spool"
-    publish_counters(day_rows.unionByName(minutes), SpoolClientFactory(spool))
+    publish_files(day_rows.unionByName(minutes), spool)
     return spark.read.schema("key STRING, field STRING, value DOUBLE, ttl_s BIGINT").json(spool)

@@ -1,6 +1,8 @@
 """Jobs that write tables: backfill, day rebuild, restart from stored offsets, publishing."""
 
+import json
 import os
+import uuid
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -11,7 +13,7 @@ from pulsekpi.operators import kpis, offsets, records, serving
 from pulsekpi.plans import backfill
 from pulsekpi.sources import province_dictionary
 from pulsekpi.sources.counters import stored_kpi_counters
-from pulsekpi.streaming.publish import SpoolClientFactory, publish_counters
+from pulsekpi.streaming.publish import publish_counters, publish_files
 from pulsekpi.tables import TableFolder
 from tests import fixtures
 from tests.helpers import assert_same_rows
@@ -84,12 +86,36 @@ def test_publish_sends_each_key_once_with_expiry(spark, sf0001, scratch):
     counters = tablejobs.serving_layout(spark, sf0001).withColumn(
         "ttl_s", F.when(F.col("key").startswith("C-"), F.lit(100)).cast("bigint"))
     spool = f"{scratch}/spool"
-    publish_counters(counters, SpoolClientFactory(spool))
-    sent = spark.read.schema("key STRING, field STRING, value DOUBLE, ttl_s BIGINT").json(spool)
-    assert_same_rows(sent.toPandas(), counters.toPandas())
-    publish_counters(counters, SpoolClientFactory(spool))
-    resent = spark.read.schema("key STRING, field STRING, value DOUBLE, ttl_s BIGINT").json(spool)
-    assert_same_rows(resent.toPandas(), counters.toPandas())
+
+    class LineClient:
+        """Writes what a store would get, a line for each command."""
+
+        def __init__(self):
+            os.makedirs(spool, exist_ok=True)
+            self.file = open(f"{spool}/{uuid.uuid4().hex}", "w", encoding="utf-8")
+
+        def put(self, key, fields, ttl_s):
+            self.file.write(json.dumps([key, fields, ttl_s]) + "\n")
+
+        def close(self):
+            self.file.close()
+
+        abort = close
+
+    publish_counters(counters, LineClient)
+    sent = [json.loads(line) for name in os.listdir(spool) for line in open(f"{spool}/{name}", encoding="utf-8")]
+    assert len({key for key, _, _ in sent}) == len(sent)
+    rows = [(key, field, value, ttl_s) for key, fields, ttl_s in sent for field, value in fields.items()]
+    assert sorted(rows, key=str) == sorted(map(tuple, counters.select("key", "field", "value", "ttl_s").collect()), key=str)
+
+
+def test_published_files_hold_the_counters_once(spark, sf0001, scratch):
+    counters = tablejobs.serving_layout(spark, sf0001).withColumn("ttl_s", F.lit(100).cast("bigint"))
+    spool = f"{scratch}/files"
+    for _ in range(2):
+        publish_files(counters, spool)
+        sent = spark.read.schema("key STRING, field STRING, value DOUBLE, ttl_s BIGINT").json(spool)
+        assert_same_rows(sent.toPandas(), counters.toPandas())
 
 
 def test_snapshot_holds_what_had_arrived_and_not_expired(spark, scratch):

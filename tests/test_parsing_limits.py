@@ -19,6 +19,10 @@ from pulsekpi.sources.dictionary import province_dictionary
         ('{"serviceName":"x"},{"serviceName":"y"}', False),
         ('[{"serviceName":"x"}]', False),
         ('{"serviceName":"x"', False),
+        ('{"serviceName":"x"}] {}', False),
+        ('{"serviceName":"x"}], [{}', False),
+        ('{"serviceName":"x"},{}', False),
+        ('{"serviceName":"x"},', False),
         ("null", False),
         ("", False),
         (None, False),

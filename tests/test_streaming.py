@@ -1,15 +1,23 @@
 """The streaming job against the batch result: any split into batches, restarts and replays count once."""
 
 import os
+from dataclasses import replace
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from pulsekpi import tablejobs
+from pulsekpi.config import DEFAULTS
+from pulsekpi.operators import offsets, records
+from pulsekpi.operators.offsets import starting_offsets_json
+from pulsekpi.sources import province_dictionary
+from pulsekpi.sources.ledger import SharedLedger
 from pulsekpi.sources.messages import MESSAGE_COLUMNS, log_stream_source
+from pulsekpi.streaming import job as streaming_job
 from pulsekpi.streaming.job import KpiStreamJob
+from pulsekpi.streaming.publish import file_publisher
 from pulsekpi.tables import TableFolder
+from tests import fixtures
 from tests.helpers import assert_same_rows
 
 
@@ -125,12 +133,85 @@ def test_log_stream_source_reads_every_record_once(spark, sf0001):
     assert_same_rows(got, want)
 
 
-def test_kafka_source_is_capped_per_partition():
-    pytest.importorskip("pyspark")
-    from pulsekpi.operators.offsets import starting_offsets_json
-
+def test_stored_offsets_become_starting_offsets():
     assert starting_offsets_json([{"partition_id": 1, "until_offset": 7}], "t", 3) == '{"t": {"0": -2, "1": 7, "2": -2}}'
-    assert pd is not None
+
+
+def _published(spark, folder):
+    """What the dashboard holds after all published files: the newest value of each counter."""
+    rows = spark.read.schema("key STRING, field STRING, value DOUBLE, ttl_s BIGINT, step BIGINT").json(folder)
+    return rows.groupBy("key", "field").agg(F.max_by("value", "step").alias("value"))
+
+
+def test_steps_keep_to_the_cap_publish_and_move_the_ledger(spark, sf0001, scratch):
+    tables, shared = TableFolder(spark, sf0001), SharedLedger(spark, f"{scratch}/ledger")
+    capped = replace(DEFAULTS, max_records_per_second_per_partition=150)
+    job = KpiStreamJob(
+        spark, f"{scratch}/job", tables.dictionary(), capped, ledger=shared, publisher=file_publisher(f"{scratch}/published")
+    )
+    job.run(log_stream_source(spark, tables.path("topup_messages"), "topup_log"))
+    steps = job.steps().toPandas()
+    sizes = tables.messages().select("partition_id", "msg_offset").distinct().groupBy("partition_id").count().collect()
+    assert max(r["count"] for r in sizes) > 150 >= steps["records"].max()
+    assert steps.groupby("partition_id")["records"].sum().to_dict() == {r.partition_id: r["count"] for r in sizes}
+    want = tablejobs.serving_layout(spark, sf0001).toPandas()
+    assert_same_rows(job.totals().toPandas(), want, rel=1e-9)
+    assert_same_rows(_published(spark, f"{scratch}/published").toPandas(), want, rel=1e-9)
+    # Each step publishes what it counted and nothing else.
+    first, touched = job.changed_totals(0), job.committed_increments().where("step = 0")
+    assert sorted(first.select("key", "field").collect()) == sorted(touched.select("key", "field").collect())
+    lag = offsets.consumer_lag(tables.messages(), shared.read()[0]).collect()
+    assert {r.pending_records for r in lag} == {0}
+    assert not shared.is_running("topup_log", "kpi_main")
+
+
+def test_merging_bounds_the_folders_and_changes_nothing(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(streaming_job, "MERGE_AFTER", 2)
+    tables = TableFolder(spark, sf0001)
+    job = KpiStreamJob(spark, f"{scratch}/job", tables.dictionary())
+    part = F.pmod(F.xxhash64("msg_offset"), F.lit(9))
+    for i in range(9):
+        job.process_batch(tables.messages().where(part == i), i)
+    want = tablejobs.serving_layout(spark, sf0001).toPandas()
+    assert_same_rows(job.totals().toPandas(), want, rel=1e-9)
+    for _ in range(2):
+        for folder in ("progress", "increments", "totals/day=20260310", "ranges/offset_block=0"):
+            assert len([n for n in os.listdir(f"{scratch}/job/{folder}") if "=" in n]) <= 6, folder
+        summed = job.committed_increments().groupBy("key", "field").agg(F.sum("value").cast("double").alias("value"))
+        assert_same_rows(summed.toPandas(), want, rel=1e-9)
+        assert job.steps().select("batch_no").distinct().count() == 9
+        # The last batch may run again after a failure.
+        job.process_batch(tables.messages().where(part == 8), 8)
+        assert_same_rows(job.totals().toPandas(), want, rel=1e-9)
+
+
+def test_expired_minute_starts_again(spark, scratch):
+    """A minute whose last write is too old counts from zero, and day counters go on."""
+    messages = fixtures.messages(spark, fixtures.GOLDEN_LINES)
+    dictionary = province_dictionary(fixtures.dictionary_lines(spark, fixtures.GOLDEN_DICTIONARY))
+    job = KpiStreamJob(spark, f"{scratch}/job", dictionary, replace(DEFAULTS, minute_ttl_s=0))
+    for i, half in enumerate(("msg_offset = 0", "msg_offset > 0")):
+        job.process_batch(messages.where(half), i)
+    found = {(r.key, r.field): r.value for r in job.totals().collect()}
+    assert found["A-20240101", "total"] == 6
+    last = {(r.key, r.field): r.value for r in job.committed_increments().where(f"step = {streaming_job.STEPS}").collect()}
+    assert {k: v for k, v in found.items() if k[0].startswith("C-") and k in last} == {
+        k: float(v) for k, v in last.items() if k[0].startswith("C-")
+    }
+
+
+def test_backlog_is_caught_up_from_the_stored_offsets(spark, sf0001):
+    got = tablejobs.backlog_catchup(spark, sf0001).collect()
+    unread = tablejobs.resume_from_offsets(spark, sf0001)
+    facts = records.recharge_facts(unread).toPandas()
+    want = []
+    for partition, rows in unread.toPandas().groupby("partition_id"):
+        taken = sorted(rows["msg_offset"])
+        for number, start in enumerate(range(0, len(taken), 5000), 1):
+            mine = taken[start : start + 5000]
+            of = facts[(facts["partition_id"] == partition) & facts["msg_offset"].between(mine[0], mine[-1])]
+            want.append((number, partition, mine[0], mine[-1] + 1, len(mine), len(of), int(of["success_cnt"].sum())))
+    assert sorted(map(tuple, got)) == sorted(want)
 
 
 def test_stream_minute_counters_follow_write_times(spark, sf0001, scratch):
