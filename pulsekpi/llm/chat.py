@@ -1,8 +1,9 @@
 """Format conversations for chat training and prove by parsing that nothing is lost, with Spark's own expressions only.
 
 A turn is rendered as ``<s>[INST] role [/INST] text</s>``. A text may itself hold these control strings. So the rendered
-conversation is parsed again with a deterministic parser and compared with its source; where they differ, the
-conversation is rendered with escaped texts, which always parse back to the source.
+conversation is parsed again with a deterministic parser and compared with its source; where they differ, or where it
+has more control strings than its turns need, the conversation is rendered with escaped texts, which always parse back
+to the source and leave no control string inside a text.
 
 Escaping puts one backslash after the first character of a control string: ``</s>`` becomes ``<\\/s>``, and ``<\\/s>``
 becomes ``<\\\\/s>``. The parser takes one backslash away again, so the step is reversible for every text.
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 OPEN, MIDDLE, CLOSE = "<s>[INST] ", " [/INST] ", "</s>"
 
+CONTROLS_PER_TURN = 4
 #: A control string with any number of backslashes after its first character.
 CONTROL = r"([<\[])(\\*)(/?(?:s>|INST\]))"
 ESCAPED = r"([<\[])\\(\\*)(/?(?:s>|INST\]))"
@@ -78,7 +80,10 @@ def format_conversations(turns: DataFrame, learn_role: str = "assistant") -> Dat
     safe = F.transform(
         "source", lambda t: F.struct(escape(t["role"]).alias("role"), escape(t["text"]).alias("text"))
     )
-    rendered = plain.withColumn("sent", F.when(parse(F.col("plain")) == F.col("source"), F.col("source")).otherwise(safe))
+    # A forged control string can parse back to the source and still be read as a real one by a model.
+    own = F.regexp_count("plain", F.lit(CONTROL)) == CONTROLS_PER_TURN * F.size("source")
+    same = own & (parse(F.col("plain")) == F.col("source"))
+    rendered = plain.withColumn("sent", F.when(same, F.col("source")).otherwise(safe))
 
     def runs(t: Column) -> Column:
         head = F.length(t["role"]) + len(OPEN) + len(MIDDLE)

@@ -68,7 +68,7 @@ def entity_spans(text: str) -> list[tuple[int, int, int]]:
     """Start, kind (position in ``KINDS``) and end of each address and number, in this order."""
     spans = [(start, 0, end) for start, end in _emails(text)]
     for found in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found[0].split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in found[0].split(".")):
             spans.append((found.start(), 1, found.end()))
     for found in _CARD.finditer(text):
         if 12 <= found.end() - found.start() <= 40:

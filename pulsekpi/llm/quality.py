@@ -136,7 +136,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
     """Fit a model to ``labels`` (``doc_id, quality``) of ``docs`` (``doc_id, text``).
 
     At most ``max_rows`` labels take part, chosen by a hash of the id, so the sample sent to every task and the
-    statistics sent to the driver are bounded. Labels that are null or name no document are left out.
+    statistics sent to the driver are bounded. Labels that are null or name no document are left out. Repeated documents
+    and labels take part once for each pair of them; further columns are ignored.
     """
     chosen = (
         labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL")
@@ -146,7 +147,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
     )
     statistics = F.pandas_udf(lambda texts: pd.Series([text_statistics(t) for t in texts]), "array<double>")
     rows = (
-        docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
         .select("labelled", "label", statistics(F.col("text")).alias("x"))
         .toPandas()
         .sort_values(["labelled", "label"])

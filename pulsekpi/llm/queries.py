@@ -32,7 +32,9 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources to weights 5, 2 and 1 takes."""
-    return mixing.mix(table(spark, folder, "documents"))
+    found = mixing.mix(table(spark, folder, "documents"))
+    first = ["doc_id", "size", "source_size", "target", "taken"]
+    return found.select(*first, *[name for name in found.columns if name not in first])
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
