@@ -12,22 +12,28 @@ from pyspark.sql import functions as F
 from pulsekpi.llm import minhash, mixing, quality, tiling, token_files
 from pulsekpi.llm.common import stored
 from pulsekpi.llm.queries import table, tokenizer_file
+from pulsekpi.session import shared_work_dir
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key of its own for each row, ``row_key``, since ids can be missing or repeated."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    """Each row of ``docs`` as ``document``, with a key of its own, ``row_key``, since ids can be missing or repeated.
+
+    Keys must not change when a task runs again, so the rows are checkpointed. Spark removes a checkpoint once nothing uses
+    it any more.
+    """
+    shared_work_dir(docs.sparkSession)
+    return docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row_key")).checkpoint()
 
 
 def by_key(keyed: DataFrame) -> DataFrame:
     """Row keys and texts, in the form that the operators read."""
-    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+    return keyed.select(F.col("row_key").alias("doc_id"), F.col("document")["text"].alias("text"))
 
 
 def without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents without the row keys in the single column of ``dropped``."""
     keys = stored(dropped.toDF("dropped").distinct(), "dropped-keys")
-    return keyed.join(keys, F.col("row_key") == F.col("dropped"), "left_anti").drop("row_key")
+    return keyed.join(keys, F.col("row_key") == F.col("dropped"), "left_anti").select("document.*")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,7 +46,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Of each group of near copies keep the document with the smallest id, or one without an id if none has any."""
     keyed = with_keys(docs)
     groups = stored(minhash.near_duplicates(by_key(keyed)).toDF("member", "class_id"), "near-copies")
-    ranked = groups.join(keyed.select("row_key", "doc_id"), F.col("member") == F.col("row_key"))
+    ranked = groups.join(keyed.select("row_key", "document.doc_id"), F.col("member") == F.col("row_key"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "member"))["member"]
     kept = ranked.groupBy("class_id").agg(first.alias("kept")).select("kept")
     return without(keyed, groups.join(kept, F.col("member") == F.col("kept"), "left_anti").select("member"))
