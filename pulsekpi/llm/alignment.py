@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from itertools import islice
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pulsekpi.llm.common import text_parts
 
 #: Strings that a process remembers. Beyond, it keeps the first it met. Longer strings are aligned each time.
-REMEMBERED, FIRST, LONGEST = 300_000, 150_000, 64
+REMEMBERED, FIRST, LONGEST = 500_000, 250_000, 64
 #: Where texts are cut: the space starts the next string.
 CUT = re.compile(r"(?<=\S) ")
 
@@ -112,8 +113,11 @@ class Aligner:
         ]
         self.a_lengths, self.b_lengths = (np.array(list(map(len, x)), np.int64) for x in (self.a_bytes, self.b_bytes))
 
-    def align(self, strings: list[str]) -> list[Aligned | None]:
-        """Align strings, each with a space before it; none for those whose bytes a tokenizer doesn't keep."""
+    def align(self, strings: list[str], with_overlaps: bool = True) -> list[Aligned | None]:
+        """Align strings, each with a space before it; none for those whose bytes a tokenizer doesn't keep.
+
+        Without ``with_overlaps`` only the tokens that end together are worked out.
+        """
         a = [x.ids for x in self.a.encode_batch([" " + x for x in strings], add_special_tokens=False)]
         # The library gives no tokens for an empty text, though a lone space has one.
         b = [ids or [self.b.piece_to_id("\u2581")] for ids in self.b.encode(strings, num_threads=1)]
@@ -124,11 +128,11 @@ class Aligner:
         ]
         found: list[Aligned | None] = [None] * len(strings)
         if good:
-            for i, one in zip(good, self._aligned([a[i] for i in good], [b[i] for i in good]), strict=True):
+            for i, one in zip(good, self._aligned([a[i] for i in good], [b[i] for i in good], with_overlaps), strict=True):
                 found[i] = one
         return found
 
-    def _aligned(self, a: list[list[int]], b: list[list[int]]) -> Iterator[Aligned]:
+    def _aligned(self, a: list[list[int]], b: list[list[int]], with_overlaps: bool) -> Iterator[Aligned]:
         sides = []
         for ids, lengths in ((a, self.a_lengths), (b, self.b_lengths)):
             flat = np.fromiter((x for one in ids for x in one), np.int64)
@@ -136,9 +140,11 @@ class Aligner:
             sides.append((flat, stop - lengths[flat], stop, np.cumsum(list(map(len, ids)))))
         (a_ids, a_first, a_stop, a_ends), (b_ids, b_first, b_stop, b_ends) = sides
         width = int(a_stop[-1])
-        over_a, over_b, shared = product(
-            Rows.of_ranges(a_first, a_stop, width), Rows.of_ranges(b_first, b_stop, width).turned()
-        )
+        over_a = over_b = shared = np.empty(0, np.int64)
+        if with_overlaps:
+            over_a, over_b, shared = product(
+                Rows.of_ranges(a_first, a_stop, width), Rows.of_ranges(b_first, b_stop, width).turned()
+            )
         # With only each token's last byte in the matrices, the product has the tokens that end together.
         end_a, end_b, _ = product(
             Rows.of_ranges(a_stop - 1, a_stop, width), Rows.of_ranges(b_stop - 1, b_stop, width).turned()
@@ -228,12 +234,25 @@ class Memory:
         if len(self.known) > REMEMBERED:
             self.known = dict(islice(self.known.items(), FIRST))
         new = list(strings.difference(self.known))
-        found = aligner(*self.files).align(new)
+        found = aligner(*self.files).align(new, with_overlaps=False)
         described = self.describe([one for one in found if one is not None])
         self.known.update((x, None if one is None else next(described)) for x, one in zip(new, found, strict=True))
         return self.known, [x for x in new if len(x) > LONGEST]
 
 
+#: The process's newest memory, by what it was made for. It goes on from one task to the next.
+_memories: dict[tuple, Memory] = {}
+
+
+def memory_for(purpose: tuple, a_file: str, b_file: str, describe) -> Memory:
+    """The process's memory for ``purpose``, or a new one in place of that for another purpose."""
+    key = (*purpose, a_file, b_file)
+    if key not in _memories:
+        _memories.clear()
+        _memories[key] = Memory(a_file, b_file, describe)
+    return _memories[key]
+
+
 def pair_counts(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """How often tokens of both tokenizers end together in all documents: ``pair`` (``a * B_IDS + b``), ``n``.
 
@@ -242,7 +261,7 @@ def pair_counts(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = Memory(a_file, b_file, lambda found: (one.ends for one in found))
+        memory = memory_for(("ends",), a_file, b_file, lambda found: (one.ends.copy() for one in found))
         total: Counter = Counter()
         for part in text_parts(batches, 1000, "text"):
             split = [strings_of(text) for text in part.column("text").to_pylist()]
@@ -276,7 +295,7 @@ def alignment_digests(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """
     spark = docs.sparkSession
     counts = pair_counts(docs, a_file, b_file).toArrow().sort_by("pair")
-    shared = spark.sparkContext.broadcast((counts["pair"].to_numpy(), counts["n"].to_numpy()))
+    shared, purpose = spark.sparkContext.broadcast((counts["pair"].to_numpy(), counts["n"].to_numpy())), uuid.uuid4().hex
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n = shared.value
@@ -303,7 +322,7 @@ def alignment_digests(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
                     text = ";".join(f"{','.join(x)}|{','.join(y)}" for x, y in zip(*sides))
                 yield text, len(a), len(b), links, n_best, count
 
-        memory = Memory(a_file, b_file, describe)
+        memory = memory_for(("digests", purpose), a_file, b_file, describe)
         for part in text_parts(batches, 1000, "text"):
             split = [strings_of(text) for text in part.column("text").to_pylist()]
             known, long = memory.look_up(set().union(*split))
