@@ -26,6 +26,7 @@ from pulsekpi.sources.ledger import (
     write_ledger_version,
 )
 from pulsekpi.sources.messages import RECORD_KEY, distinct_records
+from pulsekpi.streaming.archive import TopicArchive
 
 KPI_TABLES = ("daily_overview", "hourly_trend", "province_success", "minute_volume")
 
@@ -205,7 +206,7 @@ def kpi_day_rebuild(
 
 
 def kpi_restart_resume(
-    messages: DataFrame,
+    messages: DataFrame | TopicArchive,
     ledger: DataFrame,
     snapshot: DataFrame,
     dictionary: DataFrame,
@@ -220,14 +221,19 @@ def kpi_restart_resume(
     their start. Counters (prior value plus new sum, 0 where absent) go to ``<out_dir>/counters/version=<n>``, then
     the merged ledger to version ``n`` of ``<out_dir>/offset_ledger``. Counters count only with their ledger, so a
     restart that fails in between changes neither. Returns the counters as written.
+
+    Given a :class:`~pulsekpi.streaming.archive.TopicArchive`, only the blocks from the stored offsets on are read.
     """
-    spark = messages.sparkSession
+    spark = ledger.sparkSession
     ledgers = f"{out_dir}/offset_ledger"
     prior, last = stored_kpi_counters(snapshot), current_ledger_version(spark, ledgers)
     if last is not None:
         ledger = read_current_ledger(spark, ledgers)
         prior = spark.read.parquet(f"{out_dir}/counters/version={last}")
-    unread = offsets.unread_records(messages, ledger, settings.topic, settings.group_id)
+    if isinstance(messages, TopicArchive):
+        unread = messages.unread(ledger, settings.group_id)
+    else:
+        unread = offsets.unread_records(messages, ledger, settings.topic, settings.group_id)
     facts = records.recharge_facts(unread.select(*RECORD_KEY, "value"), settings)
     new = serving.counter_layout(kpis.minute_province_deltas(facts), dictionary)
     version = next_ledger_version(spark, ledgers)

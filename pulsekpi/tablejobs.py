@@ -20,6 +20,8 @@ from pulsekpi.session import new_run_dir
 from pulsekpi.sources.counters import stored_kpi_counters
 from pulsekpi.sources import ledger
 from pulsekpi.sources.messages import MESSAGE_COLUMNS, distinct_records, log_stream_source
+from pulsekpi.streaming.archive import TopicArchive
+from pulsekpi.streaming.expiry import MinuteHistory
 from pulsekpi.streaming.job import KpiStreamJob
 from pulsekpi.streaming.publish import file_publisher, minute_ttl, publish_files
 from pulsekpi.tables import MESSAGES, TableFolder
@@ -348,6 +350,22 @@ def backlog_catchup(spark: SparkSession, folder: str) -> DataFrame:
     return job.steps()
 
 
+def topic_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the topic as a stream until it is drained; the archive's table of contents."""
+    archive = TopicArchive(spark, new_run_dir(spark, "archive"))
+    source = log_stream_source(spark, TableFolder(spark, folder).path(MESSAGES), DEFAULTS.topic)
+    archive.start(source, available_now=True).awaitTermination()
+    return archive.table_of_contents()
+
+
+def expired_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the topic until it is drained; the final values of every minute counter that has expired by then."""
+    history = MinuteHistory(spark, new_run_dir(spark, "minute_history"))
+    source = log_stream_source(spark, TableFolder(spark, folder).path(MESSAGES), DEFAULTS.topic)
+    history.start(source, available_now=True).awaitTermination()
+    return history.expired()
+
+
 def kv_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the counters as they stand at ``AS_OF`` (live minutes with the seconds they have left) as files for a
     loader, and read back what was published."""
