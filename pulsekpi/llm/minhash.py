@@ -22,13 +22,10 @@ from pulsekpi.llm.shingles import U64, mix, shingles, word_hashes
 #: With these a pair of similarity 0.8 shares no band in 1 of 20,000 cases.
 BANDS, ROWS = 25, 5
 K = 5
-#: Share of equal sketch bytes from which two texts are compared in full. A pair of similarity 0.8 has less in 1 of 20,000
-#: cases.
-LIKELY = 0.656
 #: Hash slots of document ids.
 SLOTS = 1 << 20
-#: Texts of a bucket that meet in one task.
-BLOCK = 4096
+#: Bytes of text on each side of a block, in which the texts around one centre are compared.
+BLOCK = 1 << 22
 
 _STEP, _OCTAVE = U64(0xD1342543DE82EF95), U64(0x2545F4914F6CDD1D)
 
@@ -75,17 +72,15 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_texts
     return earliest.reshape(n_texts, width)
 
 
-def band_keys(texts: list[str | None]) -> tuple[list[np.ndarray], list[bytes]]:
-    """One key for each band of a text's signature (none for texts without words), and one byte of each component."""
+def band_keys(texts: list[str | None]) -> list[np.ndarray]:
+    """One key for each band of a text's signature, none for texts without words."""
     text, shingle, count = bags(texts)
     found = signatures(text, shingle, count, len(texts), BANDS * ROWS)
-    points = mix(found.view(U64))
-    sketches = [row.tobytes() for row in (points & U64(255)).astype(np.uint8)]
-    points = points.reshape(len(texts), BANDS, ROWS)
+    points = mix(found.view(U64)).reshape(len(texts), BANDS, ROWS)
     keys = np.zeros((len(texts), BANDS), U64) + np.arange(BANDS, dtype=U64)
     for i in range(ROWS):
         keys = mix(keys * _STEP + points[:, :, i])
-    return [row if ok else row[:0] for row, ok in zip(keys.view(np.int64), np.isfinite(found[:, 0]), strict=True)], sketches
+    return [row if ok else row[:0] for row, ok in zip(keys.view(np.int64), np.isfinite(found[:, 0]), strict=True)]
 
 
 def similarities(left: list[str | None], right: list[str | None]) -> np.ndarray:
@@ -100,28 +95,36 @@ def similarities(left: list[str | None], right: list[str | None]) -> np.ndarray:
 
 def _with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_parts(batches, 1000, "text"):
-        keys, sketches = band_keys(part.column("text").to_pylist())
         columns = [part.column(name) for name in ("doc_id", "copy", "copy2")]
-        columns += [pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
-        yield pa.record_batch(columns, names=["doc_id", "copy", "copy2", "bands", "sketch"])
-
-
-def _likely_pairs(block: pa.Table, all_linked: bool = False) -> pa.Table:
-    """Pairs of a block whose sketches agree as those of near copies do: each open text with every other open one, and
-    with the most similar linked one, which stands for its group. Or, if asked for, with all linked ones only."""
-    ids, linked, is_open = (block[name].to_numpy() for name in ("id", "linked", "open_side"))
-    sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
-    members = np.flatnonzero(~is_open)
-    others, other_ids, other_linked = sketches[members], ids[members], linked[members]
-    pairs = [np.empty((0, 2), np.int64)]
-    for i in np.flatnonzero(is_open):
-        alike = (others == sketches[i]).mean(axis=1)
-        near = np.flatnonzero((alike >= LIKELY) & (other_linked | (other_ids < ids[i])))
-        grouped = near[other_linked[near]]
-        best = grouped[np.argsort(-alike[grouped], kind="stable")][:1]
-        near = grouped if all_linked else np.concatenate([near[~other_linked[near]], best])
-        pairs.append(np.stack([np.full(len(near), ids[i]), other_ids[near]], axis=1))
-    return pa.table(list(np.concatenate(pairs).T), names=["a", "b"])
+        columns.append(pa.array(band_keys(part.column("text").to_pylist()), pa.list_(pa.int64())))
+        yield pa.record_batch(columns, names=["doc_id", "copy", "copy2", "bands"])
+
+
+def links_in_block(ids: np.ndarray, texts: list[str], asks: np.ndarray, near: np.ndarray, threshold: float) -> np.ndarray:
+    """Links ``a, b`` that join what belongs together in a block: one at most for each text that ``asks``.
+
+    Every asking text is compared with all others that don't ask. ``near`` texts are one group already. Of the links found
+    only those that join two groups are returned, so their number doesn't grow with the square of a group.
+    """
+    text, shingle, count = bags(texts)
+    _, shingle = np.unique(shingle, return_inverse=True)
+    total, bounds = np.bincount(text, count, len(ids)), np.searchsorted(text, np.arange(len(ids) + 1))
+    others = ~asks[text]
+    other_text, other_shingle, other_count = text[others], shingle[others], count[others]
+    own = np.zeros(shingle.max(initial=0) + 1, count.dtype)
+    # Copies of one id start in one group, and so do all near texts.
+    _, group = np.unique(np.where(near, ids[near].min(initial=np.iinfo(np.int64).max), ids), return_inverse=True)
+    links = [np.empty((0, 2), np.int64)]
+    for i in np.flatnonzero(asks):
+        mine = slice(bounds[i], bounds[i + 1])
+        own[shingle[mine]] = count[mine]
+        common = np.bincount(other_text, np.minimum(own[other_shingle], other_count), len(ids))
+        own[shingle[mine]] = 0
+        alike = np.flatnonzero((common >= threshold * (total + total[i] - common)) & (common > 0) & (group != group[i]))
+        joined, first = np.unique(group[alike], return_index=True)
+        links.append(np.stack([np.full(len(first), ids[i]), ids[alike[first]]], axis=1))
+        group[np.isin(group, joined)] = group[i]
+    return np.concatenate(links)
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +133,8 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([part.column("a"), part.column("b"), pa.array(found)], names=["a", "b", "similarity"])
 
 
-def compare(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The exact similarity of pairs ``a, b`` of document ids, from whole texts."""
+def texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The texts of the documents in pairs ``a, b``, each once: ``doc_id, text, size`` in bytes."""
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct(), "compared-ids")
     # Most texts aren't in any pair. Hash slots of the wanted ids, of which there are SLOTS at most whatever the number
     # of ids, are sent to all tasks and keep those texts out of the shuffle.
@@ -139,7 +142,13 @@ def compare(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     own_slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int")
     likely = docs.join(F.broadcast(slots), own_slot == F.col("slot"), "left_semi")
     texts = likely.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")
-    texts = stored(texts.groupBy("doc_id").agg(F.min("text").alias("text")), "compared-texts")
+    texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"))
+    return stored(texts.select("*", F.octet_length("text").cast("long").alias("size")), "compared-texts")
+
+
+def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The exact similarity of pairs ``a, b`` of document ids, from whole texts."""
+    texts = texts.select("doc_id", "text")
     others = texts.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text"))
     both = pairs.join(texts, F.col("a") == F.col("doc_id")).join(others, F.col("b") == F.col("other"))
     return both.select("a", "b", "text", "other_text").mapInArrow(_compared, "a long, b long, similarity double")
@@ -165,34 +174,43 @@ def components(links: DataFrame) -> DataFrame:
     return classes
 
 
-def _open_pairs(placed: DataFrame, sketches: DataFrame, all_linked: bool = False) -> DataFrame:
-    """Likely pairs ``a, b`` of the texts that their bucket's centre isn't near to.
+def links_around_centres(compared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` of texts that aren't near their centre, with each other and with texts near the same centre.
 
-    ``placed`` has ``band, id, n`` (the bucket's size) and ``linked``. A large bucket is cut into blocks, and blocks
-    meet in pairs, so no task holds a whole bucket.
+    ``compared`` has the similarity of each text ``a`` to a centre ``b``. One minus similarity is a distance, so a text that
+    is twice as far from the centre as a link may be can't have a link to any text near it. The rest is compared in blocks
+    of bounded size, however many texts a centre has, and only links leave a block.
     """
-    open_bands = placed.filter("NOT linked").select(F.col("band").alias("in")).distinct()
-    members = placed.join(open_bands, F.col("band") == F.col("in"), "left_semi")
-    members = members.join(sketches, F.col("id") == F.col("of")).select("band", "id", "linked", "sketch", "n")
-    last = F.floor(F.col("n") / BLOCK).cast("int")
-    own, every = F.pmod(F.xxhash64("id"), last + 1).cast("int"), F.explode(F.sequence(F.lit(0), last))
-    sides = [
-        members.filter("NOT linked").select("*", own.alias("x"), F.lit(True).alias("open_side")).select("*", every.alias("y")),
-        members.select("*", own.alias("y"), F.lit(False).alias("open_side")).select("*", every.alias("x")),
-    ]
-    return sides[0].unionByName(sides[1]).groupBy("band", "x", "y").applyInArrow(
-        lambda block: _likely_pairs(block, all_linked), "a long, b long"
+    is_near, in_reach = F.col("similarity") >= threshold, F.col("similarity") >= 2 * threshold - 1 - 1e-9
+    sized = compared.join(texts.select("doc_id", "size"), F.col("a") == F.col("doc_id")).select(
+        F.col("a").alias("id"), F.col("b").alias("centre"), is_near.alias("near"), in_reach.alias("in_reach"), "size"
     )
+    around = sized.groupBy(F.col("centre").alias("of")).agg(
+        F.count_if(~F.col("near")).alias("n_open"), F.count_if(~F.col("near") & F.col("in_reach")).alias("n_in_reach"),
+        F.count_if("near").alias("n_near"),
+        F.ceil(F.sum(F.when(~F.col("near"), F.col("size"))) / BLOCK).cast("int").alias("open_blocks"),
+        F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"),
+    )
+    around = around.filter("n_open > 1 OR (n_in_reach > 0 AND n_near > 0)")
+    members = sized.join(around, F.col("centre") == F.col("of")).filter("NOT near OR n_in_reach > 0")
+
+    def dealt(rows: DataFrame, asks: bool, own: str, every: str) -> DataFrame:
+        """Each row in one of its side's blocks, which meets every block of the other side."""
+        ours, theirs = ("x", "y") if asks else ("y", "x")
+        placed = rows.select("centre", "id", "near", F.pmod(F.xxhash64("id"), F.greatest(F.col(own), F.lit(1))).alias(ours), every)
+        met = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col(every), F.lit(1)).cast("long") - 1)).alias(theirs)
+        return placed.select("*", met).select("centre", "x", "y", "id", "near", F.lit(asks).alias("asks"))
+
+    sides = dealt(members.filter("NOT near"), True, "open_blocks", "blocks").unionByName(
+        dealt(members, False, "blocks", "open_blocks")
+    )
+    blocks = sides.join(texts.select("doc_id", "text"), F.col("id") == F.col("doc_id")).drop("doc_id")
 
+    def found(block: pa.Table) -> pa.Table:
+        ids, near, asks = (block[name].to_numpy() for name in ("id", "near", "asks"))
+        return pa.table(list(links_in_block(ids, block["text"].to_pylist(), asks, near, threshold).T), names=["a", "b"])
 
-def _apart(placed: DataFrame, classes: DataFrame) -> DataFrame:
-    """``placed`` without the texts that aren't near their bucket's centre but have come into its group all the same."""
-    own = classes.select(F.col("id").alias("of"), F.col("class").alias("own"))
-    central = classes.select(F.col("id").alias("of_centre"), F.col("class").alias("central"))
-    grouped = placed.filter("NOT linked").join(own, F.col("id") == F.col("of"), "left")
-    grouped = grouped.join(central, F.col("centre") == F.col("of_centre"), "left")
-    apart = grouped.filter(F.coalesce("own", "id") != F.coalesce("central", "centre"))
-    return placed.filter("linked").unionByName(apart.select(*placed.columns))
+    return blocks.groupBy("centre", "x", "y").applyInArrow(found, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -206,44 +224,31 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Equal texts are merged first. Within a band's bucket texts are compared with the bucket's centre: the text that
     shares the most buckets with others, which in a group of edited copies is the one nearest to all. The few texts
-    that aren't near their centre meet the rest of the bucket as 125-byte sketches; only likely pairs leave that step
-    and are compared in full. The texts near a centre are one group already, so the most similar of them is tried first,
-    and all the others only for a text that is still outside the group.
+    that aren't near their centre are then compared with the others around it.
     """
     docs = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
     hashed = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.xxhash64(F.lit(1), "text").alias("copy2"), "text")
     members = stored(
-        hashed.mapInArrow(_with_bands, "doc_id long, copy long, copy2 long, bands array<long>, sketch binary"), "minhash-bands"
+        hashed.mapInArrow(_with_bands, "doc_id long, copy long, copy2 long, bands array<long>"), "minhash-bands"
     )
     texts = stored(
-        members.groupBy("copy", "copy2").agg(
-            F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")
-        ),
+        members.groupBy("copy", "copy2").agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")),
         "different-texts",
     )
     banded = texts.filter("id IS NOT NULL").select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy(F.col("band").alias("of")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     buckets = stored(banded.join(shared, F.col("band") == F.col("of")).select("band", "id", "n"), "buckets")
     company = buckets.groupBy(F.col("id").alias("of")).agg(F.sum("n").alias("company"))
-    ranked = buckets.join(company, F.col("id") == F.col("of")).select("band", "id", "n", (-F.col("company")).alias("rank"))
+    ranked = buckets.join(company, F.col("id") == F.col("of")).select("band", "id", (-F.col("company")).alias("rank"))
     centres = ranked.groupBy(F.col("band").alias("of")).agg(F.min(F.struct("rank", "id"))["id"].alias("centre"))
-    starred = stored(ranked.join(centres, F.col("band") == F.col("of")).select("band", "id", "n", "centre"), "stars")
-    pairs = starred.filter("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = stored(compare(stored(pairs, "pairs"), docs).filter(F.col("similarity") >= threshold), "near-pairs")
-    near_centre = (F.col("id") == F.col("a")) & (F.col("centre") == F.col("b"))
-    placed = stored(
-        starred.join(links, near_centre, "left").select(
-            "band", "id", "n", "centre", (F.col("a").isNotNull() | (F.col("id") == F.col("centre"))).alias("linked")
-        ),
-        "placed",
-    )
-    sketches = texts.select(F.col("id").alias("of"), "sketch")
-    for all_linked in (False, True):
-        left = _apart(placed, components(links)) if all_linked else placed
-        more = stored(_open_pairs(left, sketches, all_linked).distinct(), "pairs")
-        links = links.unionAll(stored(compare(more, docs).filter(F.col("similarity") >= threshold), "near-pairs"))
+    starred = ranked.join(centres, F.col("band") == F.col("of")).filter("id != centre")
+    pairs = stored(starred.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), "pairs")
+    compared_texts = texts_of(pairs, docs)
+    compared = stored(compare(pairs, compared_texts), "compared")
+    links = compared.filter(F.col("similarity") >= threshold).select("a", "b")
+    links = links.unionAll(links_around_centres(compared, compared_texts, threshold))
     named = members.join(texts.select("copy", "copy2", "id"), ["copy", "copy2"]).select("doc_id", "id")
     classes = components(links).select(F.col("id").alias("of"), "class")
     return named.join(classes, F.col("id") == F.col("of"), "left").select(

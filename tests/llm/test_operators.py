@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -98,10 +99,48 @@ def test_every_near_pair_of_a_bucket_is_grouped(spark):
             texts.append(" ".join(text))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     group = {r.doc_id: r.class_id for r in minhash.near_duplicates(docs).collect()}
-    bands = np.array(minhash.band_keys(texts)[0])
-    pairs = [(a, b) for a in range(len(texts)) for b in range(a) if (bands[a] == bands[b]).any()]
-    near = minhash.similarities([texts[a] for a, _ in pairs], [texts[b] for _, b in pairs]) >= 0.8
-    assert not [pair for pair, is_near in zip(pairs, near, strict=True) if is_near and group[pair[0]] != group[pair[1]]]
+    bands = np.array(minhash.band_keys(texts))
+    # Texts of different families have no five words in common.
+    families = [(a, b) for a in range(len(texts)) for b in range(a // 60 * 60, a)]
+    linked = [(a, b) for a, b in families if plain_similarity(texts[a], texts[b]) >= 0.8]
+    assert not [(a, b) for a, b in linked if (bands[a] == bands[b]).any() and group[a] != group[b]]
+    # No group holds more than links connect.
+    smallest = list(range(len(texts)))
+    for _ in texts:
+        before = list(smallest)
+        for a, b in linked:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+        if smallest == before:
+            break
+    assert all(smallest[text] == smallest[group[text]] for text in group)
+
+
+def plain_similarity(left, right):
+    """Weighted Jaccard similarity of five-word shingles, counted one by one."""
+    a, b = (Counter(zip(*(text.split()[i:] for i in range(5)))) for text in (left, right))
+    return (a & b).total() / (a | b).total()
+
+
+def test_links_do_not_depend_on_blocks(spark, monkeypatch):
+    """Texts around a centre that is near to few of them, in one block and in many."""
+    pick, base = random.Random(6), words(200, 100)
+    texts = [" ".join(base)]
+    for family in range(3):
+        inner = [f"f{family}x{i}" if i in range(20 * family, 20 * family + 12) else w for i, w in enumerate(base)]
+        for _ in range(8):
+            text = list(inner)
+            text[pick.randrange(60, 100)] = f"edit{pick.randrange(10**6)}"
+            texts.append(" ".join(text))
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, size long")
+    compared = spark.createDataFrame(
+        [(i, 0, plain_similarity(t, texts[0])) for i, t in enumerate(texts) if i], "a long, b long, similarity double"
+    )
+    assert compared.filter("similarity >= 0.8").count() < len(texts) / 2
+    for size in (1 << 22, 2000):
+        monkeypatch.setattr(minhash, "BLOCK", size)
+        links = minhash.links_around_centres(compared, docs, 0.8)
+        found = {r["id"]: r["class"] for r in minhash.components(links).collect()}
+        assert [found[i] for i in range(1, 25)] == [1] * 8 + [9] * 8 + [17] * 8
 
 
 def test_signatures_estimate_weighted_similarity():
