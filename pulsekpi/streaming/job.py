@@ -6,9 +6,10 @@ Each micro-batch runs :meth:`KpiStreamJob.process_batch`:
 2. records that earlier batches have processed are dropped, and copies inside the batch are merged. Processed offsets are
    kept as merged ranges, so files may arrive in any order and nothing unseen is taken for seen;
 3. the batch is cut into *steps* that take at most the intake cap from each topic partition, in offset order. In a live
-   stream each step waits for its own second;
-4. a step writes its counter increments, then the new totals of just the counters it touched, then publishes those
-   totals, moves the group's offsets in the shared ledger, and last writes its progress;
+   stream each step waits for its own second. A job that works off what is there computes many steps together, each with
+   its own increments, totals and progress, so a long backlog doesn't cost a round of small Spark jobs for each step;
+4. steps write their counter increments, then the new totals of just the counters they touched, then publish those
+   totals, move the group's offsets in the shared ledger, and last write their progress;
 5. after the last step the batch's rejects and ranges are written, and old increments and progress are merged.
 
 Everything is written under the number of its step or batch, so a batch replayed after a failure replaces what it wrote.
@@ -22,7 +23,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,6 +35,8 @@ from pulsekpi.sources.messages import RECORD_KEY, distinct_records
 
 #: Step numbers of one batch; a step's number is the batch's times this, plus its place in the batch.
 STEPS = 1 << 20
+#: Steps that are computed together while a backlog is worked off. The stored offsets move on after each such group.
+STEPS_AT_ONCE = 1000
 #: Folders that a request day's totals, or the steps' increments and progress, gather before they are merged.
 MERGE_AFTER = 20
 
@@ -59,7 +62,7 @@ class KpiStreamJob:
 
     With a ``ledger``, the job starts from the group's stored offsets there and moves them on after each step.
     ``counters`` (``key, field, value``) are the totals to start from. Both apply when the folder is new.
-    ``publisher`` gets the totals that each step changed (``key, field, value, ttl_s``) and the step's number.
+    ``publisher`` gets the totals that each step changed (``key, field, value, ttl_s, step``) and the last step's number.
     """
 
     def __init__(
@@ -131,13 +134,13 @@ class KpiStreamJob:
         if last is None:
             return
         seen = self._ranges((first // ranges.BLOCK, last // ranges.BLOCK), batch_id)
-        classified = records.classified_records(self._not_yet_processed(batch, seen), self.settings)
-        narrow = distinct_records(
-            classified.select(
-                *RECORD_KEY, "outcome", *records.FACT_COLUMNS,
-                F.when(F.col("outcome").isin(records.REJECT_REASONS), F.col("value")).alias("value"),
-            )
+        classified = records.classified_records(batch, self.settings)
+        narrow = classified.select(
+            *RECORD_KEY, "outcome", *records.FACT_COLUMNS,
+            F.when(F.col("outcome").isin(records.REJECT_REASONS), F.col("value")).alias("value"),
         )
+        # Messages are parsed before they are sorted by offset, so that their texts stay where they were read.
+        narrow = distinct_records(self._not_yet_processed(narrow, seen))
         turns = ranges.capped_turns(narrow, self.settings.max_records_per_second_per_partition * self.settings.trigger_seconds)
         turns = turns.persist()
         try:
@@ -152,9 +155,13 @@ class KpiStreamJob:
                 raise records.RejectedRecordError(
                     f"record {bad['topic']}/{bad['partition_id']}/{bad['msg_offset']} rejected: {bad['reason']}"
                 )
-            for turn in range(last_turn + 1):
+            step = (F.lit(batch_id * STEPS) + F.col("turn")).alias("step")
+            at_once = STEPS_AT_ONCE if self._live_from is None else 1
+            for turn in range(0, last_turn + 1, at_once):
                 self._wait_for_turn()
-                self._process_step(turns.where(F.col("turn") == turn).drop("turn"), batch_id, batch_id * STEPS + turn)
+                until = min(turn + at_once, last_turn + 1) - 1
+                mine = turns.where(F.col("turn").between(turn, until)).select("*", step).drop("turn")
+                self._process_steps(mine, batch_id, batch_id * STEPS + turn, batch_id * STEPS + until)
             self._write(rejects, "rejects", batch_id=batch_id)
             merged = ranges.merge_ranges(seen.unionByName(ranges.position_ranges(turns)))
             self._write(merged, "ranges", "offset_block", batch_id=batch_id)
@@ -171,39 +178,52 @@ class KpiStreamJob:
             time.sleep(max(0.0, self._live_from + self.settings.trigger_seconds - time.monotonic()))
             self._live_from = time.monotonic()
 
-    def _process_step(self, step_records: DataFrame, batch_id: int, step: int) -> None:
+    def _process_steps(self, step_records: DataFrame, batch_id: int, first: int, last: int) -> None:
+        """Count the records of the steps ``first`` to ``last``; each record says in ``step`` which one takes it."""
         facts = step_records.where(F.col("outcome") == F.lit(records.ACCEPTED))
-        layout = serving.counter_layout(kpis.minute_province_deltas(facts), self.dictionary)
-        self._write(
+        layout = serving.counter_layout(kpis.minute_province_deltas(facts, by=["step"]), self.dictionary, by=["step"])
+        self._write_steps(
             layout.select(
                 F.current_timestamp().alias("batch_time"), "key", "field", F.col("value").cast(batches.EXACT).alias("value"),
-                F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
+                F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "step",
             ),
-            "increments", step=step,
+            "increments", first, last,
         )
-        increments = self._read("increments").where(F.col("step") == step)
-        self._update_totals(increments, step)
+        self._update_totals(self._read("increments").where(F.col("step").between(first, last)), first, last)
         if self.publisher:
-            self.publisher(self.changed_totals(step), step)
+            self.publisher(self._changed_totals(first, last), last)
         accepted = F.col("outcome") == F.lit(records.ACCEPTED)
-        earlier = self._read("progress").where(F.col("step") < step).agg(F.max("batch_no")).first()[0] or 0
-        read = step_records.groupBy("topic", "partition_id").agg(
+        earlier = self._read("progress").where(F.col("step") < first).agg(F.max("batch_no")).first()[0] or 0
+        read = step_records.groupBy("topic", "partition_id", "step").agg(
             F.min("msg_offset").alias("from_offset"), (F.max("msg_offset") + 1).alias("until_offset"),
             F.count(F.lit(1)).alias("records"), F.count(F.when(accepted, F.lit(1))).alias("orders"),
             F.coalesce(F.sum(F.when(accepted, F.col("success_cnt"))), F.lit(0)).cast("bigint").alias("succ"),
         )
-        # One row for each partition of the topic.
-        rows = read.collect()
         if self.ledger:
-            moved = [(row["partition_id"], row["until_offset"]) for row in rows]
-            self.ledger.advance(self.settings.topic, self.settings.group_id, moved)
-        done = [(*row, earlier + 1, int(batch_id)) for row in rows]
-        columns = [c for c in self._read("progress").columns if c != "step"]
-        schema = SCHEMAS["progress"].removesuffix(", step BIGINT")
-        self._write(self.spark.createDataFrame(done, schema).select(*columns), "progress", step=step)
+            # One row for each partition of the topic.
+            moved = step_records.groupBy("partition_id").agg(F.max("msg_offset") + 1).collect()
+            self.ledger.advance(self.settings.topic, self.settings.group_id, [tuple(row) for row in moved])
+        done = read.select(
+            "topic", "partition_id", "from_offset", "until_offset", "records", "orders", "succ",
+            (F.col("step") - F.lit(first) + F.lit(earlier + 1)).cast("bigint").alias("batch_no"),
+            F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "step",
+        )
+        self._write_steps(done, "progress", first, last)
+
+    def _write_steps(self, df: DataFrame, name: str, first: int, last: int) -> None:
+        """Write each step's rows into the step's own folder, replacing what an earlier attempt wrote there."""
+        (
+            df.withColumn("step", F.col("step").cast("bigint")).repartition("step")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("step")
+            .parquet(self.path(name))
+        )
+        for step in range(first, last + 1):
+            self._note(name, step, False)
 
     def _write(self, df: DataFrame, name: str, *by: str, **number: int) -> None:
-        """Write rows under the number of their step or batch, replacing what an earlier attempt wrote there."""
+        """Write rows under the number of their last step or batch, replacing what an earlier attempt wrote there."""
         ((column, value),) = number.items()
         (
             df.withColumn(column, F.lit(int(value)).cast("bigint"))
@@ -212,8 +232,6 @@ class KpiStreamJob:
             .partitionBy(*by, column)
             .parquet(self.path(name))
         )
-        if not by and column == "step":
-            self._note(name, value, False)
 
     # -- totals ----------------------------------------------------------------------------------------------
 
@@ -230,8 +248,8 @@ class KpiStreamJob:
         age = F.unix_micros(now) - F.unix_micros(F.col("written_at"))
         return F.col("key").startswith("C-") & (age > F.lit(self.settings.minute_ttl_s * 1_000_000))
 
-    def _update_totals(self, increments: DataFrame, step: int) -> None:
-        """New totals of the counters that a step touched: their last totals plus the step's increments.
+    def _update_totals(self, increments: DataFrame, first: int, last: int) -> None:
+        """New totals of the counters that each step touched: their last totals plus the increments up to that step.
 
         Counters belong to a request day, and only the touched days are read. A day with many folders gets one that holds
         all its latest totals. Readers take the newest total of each counter, so they find the same ones before and
@@ -242,13 +260,16 @@ class KpiStreamJob:
         days = [row["day"] for row in increments.select(day).distinct().collect()]
         if not days:
             return
-        prior = self._latest_totals(step, days).select(
+        prior = self._latest_totals(first, days).select(
             F.col("day").alias("_day"), F.col("key").alias("_key"), F.col("field").alias("_field"),
             F.col("value").alias("_value"), "written_at", "written_in",
         )
         same = (F.col("day") == F.col("_day")) & (F.col("key") == F.col("_key")) & (F.col("field") == F.col("_field"))
         merged_days = [d for d in days if self._since_merge(f"totals/day={d}") >= MERGE_AFTER]
-        joined = increments.select(day, "key", "field", "value", "batch_time").join(prior, same, "full")
+        # A counter has one row for each step that touched it. These steps are written at one time, so none expires between.
+        so_far = Window.partitionBy("key", "field").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        added = increments.select(day, "key", "field", F.sum("value").over(so_far).alias("value"), "batch_time", "step")
+        joined = added.join(prior, same, "full")
         touched = F.col("key").isNotNull()
         alive = F.when(F.col("_value").isNotNull() & ~self._expired(F.col("batch_time")), F.col("_value")).otherwise(F.lit(0))
         new = joined.where(touched | F.col("_day").isin(merged_days)).select(
@@ -256,12 +277,12 @@ class KpiStreamJob:
             F.coalesce("field", "_field").alias("field"),
             F.when(touched, F.col("value") + alive).otherwise(F.col("_value")).cast(batches.EXACT).alias("value"),
             F.coalesce("batch_time", "written_at").alias("written_at"),
-            F.when(touched, F.lit(step)).otherwise(F.col("written_in")).cast("bigint").alias("written_in"),
+            F.when(touched, F.col("step")).otherwise(F.col("written_in")).cast("bigint").alias("written_in"),
         )
-        self._write(new, "totals", "day", step=step)
+        self._write(new.repartition("day"), "totals", "day", step=last)
         for d in days:
-            self._note(f"totals/day={d}", step, d in merged_days)
-            self._clear(f"totals/day={d}", "step", step // STEPS * STEPS)
+            self._note(f"totals/day={d}", last, d in merged_days)
+            self._clear(f"totals/day={d}", "step", last // STEPS * STEPS)
 
     # -- merging -----------------------------------------------------------------------------------------------
 
@@ -325,9 +346,15 @@ class KpiStreamJob:
 
     def changed_totals(self, step: int) -> DataFrame:
         """The totals that a step changed, as they are published: ``key, field, value, ttl_s``."""
+        return self._changed_totals(step, step).drop("step")
+
+    def _changed_totals(self, first: int, last: int) -> DataFrame:
         ttl = F.when(F.col("key").startswith("C-"), F.lit(self.settings.minute_ttl_s)).cast("bigint")
-        mine = self._read("totals").where((F.col("step") == step) & (F.col("written_in") == step))
-        return mine.select("key", "field", F.col("value").cast("double").alias("value"), ttl.alias("ttl_s"))
+        mine = self._read("totals").where((F.col("step") >= first) & F.col("written_in").between(first, last))
+        # A merged folder repeats totals that others hold.
+        return mine.select(
+            "key", "field", F.col("value").cast("double").alias("value"), ttl.alias("ttl_s"), F.col("written_in").alias("step")
+        ).dropDuplicates(["key", "field", "step"])
 
     # -- running ---------------------------------------------------------------------------------------------
 

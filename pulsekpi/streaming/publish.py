@@ -64,10 +64,14 @@ def publish_files(counters: DataFrame, folder: str) -> None:
 
 
 def file_publisher(folder: str) -> Callable[[DataFrame, int], None]:
-    """A publisher for :class:`pulsekpi.streaming.job.KpiStreamJob`: one folder of JSON lines for each step."""
+    """A publisher for :class:`pulsekpi.streaming.job.KpiStreamJob`: one folder of JSON lines for each step.
 
-    def publish(counters: DataFrame, step: int) -> None:
-        publish_files(counters.coalesce(1), f"{folder.rstrip('/')}/step={step}")
+    Publishing a step again replaces its folder and no other.
+    """
+
+    def publish(counters: DataFrame, last_step: int) -> None:
+        by_step = counters.repartition("step").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        by_step.option("ignoreNullFields", "false").partitionBy("step").json(folder)
 
     return publish
 

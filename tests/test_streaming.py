@@ -165,6 +165,19 @@ def test_steps_keep_to_the_cap_publish_and_move_the_ledger(spark, sf0001, scratc
     assert not shared.is_running("topup_log", "kpi_main")
 
 
+def test_a_backlog_of_many_steps_is_counted_together(spark, sf0001, scratch):
+    tables, rounds = TableFolder(spark, sf0001), []
+    capped = replace(DEFAULTS, max_records_per_second_per_partition=30)
+    job = KpiStreamJob(
+        spark, f"{scratch}/job", tables.dictionary(), capped, publisher=lambda counters, last: rounds.append(last)
+    )
+    job.process_batch(tables.messages(), 0)
+    steps = job.steps().toPandas()
+    assert steps["records"].max() == 30 and sorted(set(steps["batch_no"])) == list(range(1, steps["batch_no"].max() + 1))
+    assert steps["batch_no"].max() > 10 and rounds == [steps["batch_no"].max() - 1]
+    assert_same_rows(job.totals().toPandas(), tablejobs.serving_layout(spark, sf0001).toPandas(), rel=1e-9)
+
+
 def test_merging_bounds_the_folders_and_changes_nothing(spark, sf0001, scratch, monkeypatch):
     monkeypatch.setattr(streaming_job, "MERGE_AFTER", 2)
     tables = TableFolder(spark, sf0001)
