@@ -110,13 +110,15 @@ def publish_counters(
 ) -> None:
     """Send ``key, field, value`` (and an optional ``ttl_s``) to the store, one task per partition.
 
-    Rows are hash-partitioned and sorted by key so every key is sent once, whole, by one task.
+    Rows are hash-partitioned and sorted by key so every key is sent once, whole, by one task. Given the totals of several
+    steps (``step``), it sends each field's newest one.
     """
     cols = counters.columns
     ttl = F.col("ttl_s").cast("bigint") if "ttl_s" in cols else F.lit(None).cast("bigint")
-    shaped = counters.select("key", "field", F.col("value").cast("double").alias("value"), ttl.alias("ttl_s"))
+    step = F.col("step") if "step" in cols else F.lit(0).alias("step")
+    shaped = counters.select("key", "field", F.col("value").cast("double").alias("value"), ttl.alias("ttl_s"), step)
     n = partitions or int(counters.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shaped.repartition(n, "key").sortWithinPartitions("key").foreachPartition(_publish_partition(client_factory))
+    shaped.repartition(n, "key").sortWithinPartitions("key", "step").foreachPartition(_publish_partition(client_factory))
 
 
 def minute_ttl(snapshot_minutes: DataFrame, as_of_ts, ttl_s: int = 86_400) -> DataFrame:

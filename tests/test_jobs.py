@@ -109,6 +109,25 @@ def test_publish_sends_each_key_once_with_expiry(spark, sf0001, scratch):
     assert sorted(rows, key=str) == sorted(map(tuple, counters.select("key", "field", "value", "ttl_s").collect()), key=str)
 
 
+def test_publish_sends_the_newest_of_several_steps(spark, scratch):
+    class LineClient:
+        def __init__(self):
+            self.file = open(f"{scratch}/{uuid.uuid4().hex}", "w", encoding="utf-8")
+
+        def put(self, key, fields, ttl_s):
+            self.file.write(json.dumps([key, fields]) + "\n")
+
+        def close(self):
+            self.file.close()
+
+        abort = close
+
+    steps = [("A-20260301", "total", float(10 * step), step) for step in (3, 1, 7, 2, 5)]
+    publish_counters(spark.createDataFrame(steps, "key STRING, field STRING, value DOUBLE, step BIGINT"), LineClient)
+    sent = [json.loads(line) for name in os.listdir(scratch) for line in open(f"{scratch}/{name}", encoding="utf-8")]
+    assert sent == [["A-20260301", {"total": 70.0}]]
+
+
 def test_published_files_hold_the_counters_once(spark, sf0001, scratch):
     counters = tablejobs.serving_layout(spark, sf0001).withColumn("ttl_s", F.lit(100).cast("bigint"))
     spool = f"{scratch}/files"
