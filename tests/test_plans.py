@@ -36,3 +36,12 @@ def test_resume_joins_the_ledger_once(spark, sf0001):
     assert "EqualTo(topic,topup_log)" in plan
     assert plan.count("Join ") + plan.count("HashJoin\n") >= 1
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_records_are_spread_before_copies_are_merged(spark, sf0001):
+    """Merging copies where files are read would hold a whole file split in memory."""
+    steps = _plan(tablejobs.resume_from_offsets(spark, sf0001)).splitlines()
+    merges = [i for i, line in enumerate(steps) if "Aggregate(" in line and "msg_key" in line]
+    spread = [i for i, line in enumerate(steps) if "Exchange hashpartitioning(" in line and "msg_offset" in line]
+    # The plan lists its last step first.
+    assert merges and len(spread) == 1 and max(merges) < spread[0]
