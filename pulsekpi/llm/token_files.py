@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsekpi.llm.automaton import BYTES
 from pulsekpi.llm.common import default_parallelism, open_filesystem, stored, text_parts, unique_name
 from pulsekpi.session import new_run_dir
 
@@ -29,6 +30,15 @@ SEQUENCES_PER_BATCH = 256
 #: Different words whose ids a process remembers. Beyond, it keeps only the first it met, which are mostly common ones.
 REMEMBERED_WORDS, FIRST_WORDS = 400_000, 100_000
 
+#: Characters whose class is the same in all versions of Unicode: letters and visible ASCII but the apostrophe, which
+#: the split pattern treats by what follows it.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-&(-/:-@\[-`{-~"
+#: Words that the split pattern cuts into ``PIECES``.
+PLAIN = re.compile(rf"[{_LETTERS}0-9{_MARKS}]+(?:\n[{_LETTERS}0-9{_MARKS}]+)*")
+PIECES = re.compile(rf"[{_LETTERS}]+|[0-9]+|[{_MARKS}]+|\n")
+#: How byte-level BPE writes each byte.
+BYTE_LETTERS = {byte: letter for letter, byte in BYTES.items()}
+
 SHARDS = "shard int, tokens_file string, index_file string, n_docs long, n_tokens long"
 SHARD_SCHEMA = pa.schema(
     [("shard", pa.int32()), ("tokens_file", pa.string()), ("index_file", pa.string()), ("n_docs", pa.int64()),
@@ -54,6 +64,8 @@ class WordTokenizer:
         self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 2**16 else np.uint32)
         #: Ids of words with a space before them.
         self.known: dict[str, bytes] = {}
+        #: Ids of the pieces of plain words. Most words with a mark behind them are made of known ones.
+        self.pieces: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
@@ -67,9 +79,9 @@ class WordTokenizer:
         firsts = self._encoded([words[0] for words in split])
         new, other = set().union(*(words[1:] for words in split)).difference(self.known), []
         for word in new:
-            if word.isascii() and word.isalpha():
-                # A single piece, which the model takes as it is; byte-level BPE writes its space as this letter.
-                self.known[word] = self._packed([token.id for token in self.tokenizer.model.tokenize("Ġ" + word)])
+            if PLAIN.fullmatch(word):
+                first, *rest = PIECES.findall(word)
+                self.known[word] = b"".join([self._piece(" " + first), *map(self._piece, rest)])
             else:
                 other.append(word)
         for start in range(0, len(other), 2000):
@@ -81,6 +93,16 @@ class WordTokenizer:
             for first, words in zip(firsts, split, strict=True)
         ]
 
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a single piece of the split pattern, which the model takes as it is."""
+        ids = self.pieces.get(piece)
+        if ids is None:
+            if len(self.pieces) > REMEMBERED_WORDS:
+                self.pieces = dict(islice(self.pieces.items(), FIRST_WORDS))
+            letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = self.pieces[piece] = self._packed([token.id for token in self.tokenizer.model.tokenize(letters)])
+        return ids
+
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [self._packed(one.ids) for one in found]
