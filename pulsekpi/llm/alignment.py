@@ -15,10 +15,8 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
-import uuid
-from collections import Counter
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekpi.llm.common import text_parts
+from pulsekpi.llm.common import stored, text_parts
 
 #: Strings that a process remembers. Beyond, it keeps the first it met. Longer strings are aligned each time.
 REMEMBERED, FIRST, LONGEST = 500_000, 250_000, 64
@@ -113,11 +111,16 @@ class Aligner:
         ]
         self.a_lengths, self.b_lengths = (np.array(list(map(len, x)), np.int64) for x in (self.a_bytes, self.b_bytes))
 
-    def align(self, strings: list[str], with_overlaps: bool = True) -> list[Aligned | None]:
-        """Align strings, each with a space before it; none for those whose bytes a tokenizer doesn't keep.
+    def align(self, strings: list[str]) -> list[Aligned | None]:
+        """Align strings, each with a space before it; none for those whose bytes a tokenizer doesn't keep."""
+        return self._encoded(strings, self._aligned)
 
-        Without ``with_overlaps`` only the tokens that end together are worked out.
-        """
+    def write(self, strings: list[str]) -> list[tuple[str, int, int, bytes] | None]:
+        """Like :meth:`align`, but each string's groups as text (``a1,a2|b1;a3|b2``), its numbers of tokens of A and B, and
+        its tokens that end together as packed longs."""
+        return self._encoded(strings, self._written)
+
+    def _encoded(self, strings: list[str], describe: Callable[[list, list], Iterator]) -> list:
         a = [x.ids for x in self.a.encode_batch([" " + x for x in strings], add_special_tokens=False)]
         # The library gives no tokens for an empty text, though a lone space has one.
         b = [ids or [self.b.piece_to_id("\u2581")] for ids in self.b.encode(strings, num_threads=1)]
@@ -126,29 +129,40 @@ class Aligner:
             i for i, want in enumerate(whole)
             if b"".join(map(self.a_bytes.__getitem__, a[i])) == want == b"".join(map(self.b_bytes.__getitem__, b[i]))
         ]
-        found: list[Aligned | None] = [None] * len(strings)
+        found = [None] * len(strings)
         if good:
-            for i, one in zip(good, self._aligned([a[i] for i in good], [b[i] for i in good], with_overlaps), strict=True):
+            for i, one in zip(good, describe([a[i] for i in good], [b[i] for i in good]), strict=True):
                 found[i] = one
         return found
 
-    def _aligned(self, a: list[list[int]], b: list[list[int]], with_overlaps: bool) -> Iterator[Aligned]:
-        sides = []
+    def _sides(self, a: list[list[int]], b: list[list[int]]) -> Iterator[tuple[np.ndarray, ...]]:
+        """For A and B: all ids, where their bytes start and stop, and where each string's ids stop."""
         for ids, lengths in ((a, self.a_lengths), (b, self.b_lengths)):
-            flat = np.fromiter((x for one in ids for x in one), np.int64)
+            flat = np.fromiter(chain.from_iterable(ids), np.int64)
             stop = np.cumsum(lengths[flat])
-            sides.append((flat, stop - lengths[flat], stop, np.cumsum(list(map(len, ids)))))
-        (a_ids, a_first, a_stop, a_ends), (b_ids, b_first, b_stop, b_ends) = sides
+            yield flat, stop - lengths[flat], stop, np.cumsum(list(map(len, ids)))
+
+    def _written(self, a: list[list[int]], b: list[list[int]]) -> Iterator[tuple[str, int, int, bytes]]:
+        (a_ids, _, a_stop, a_ends), (b_ids, _, b_stop, _) = self._sides(a, b)
+        end_a, end_b = _ending_together(a_stop, b_stop)
+        pairs = (a_ids[end_a] * B_IDS + b_ids[end_b]).tobytes()
+        a_text, b_text = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
+        groups, x, y = [], 0, 0
+        for x2, y2 in zip((end_a + 1).tolist(), (end_b + 1).tolist()):
+            groups.append(f"{','.join(a_text[x:x2])}|{','.join(b_text[y:y2])}")
+            x, y = x2, y2
+        g = 0
+        for one_a, one_b, g2 in zip(a, b, np.searchsorted(end_a, a_ends).tolist()):
+            yield ";".join(groups[g:g2]), len(one_a), len(one_b), pairs[8 * g : 8 * g2]
+            g = g2
+
+    def _aligned(self, a: list[list[int]], b: list[list[int]]) -> Iterator[Aligned]:
+        (a_ids, a_first, a_stop, a_ends), (b_ids, b_first, b_stop, b_ends) = self._sides(a, b)
         width = int(a_stop[-1])
-        over_a = over_b = shared = np.empty(0, np.int64)
-        if with_overlaps:
-            over_a, over_b, shared = product(
-                Rows.of_ranges(a_first, a_stop, width), Rows.of_ranges(b_first, b_stop, width).turned()
-            )
-        # With only each token's last byte in the matrices, the product has the tokens that end together.
-        end_a, end_b, _ = product(
-            Rows.of_ranges(a_stop - 1, a_stop, width), Rows.of_ranges(b_stop - 1, b_stop, width).turned()
+        over_a, over_b, shared = product(
+            Rows.of_ranges(a_first, a_stop, width), Rows.of_ranges(b_first, b_stop, width).turned()
         )
+        end_a, end_b = _ending_together(a_stop, b_stop)
         a_group, b_group = np.searchsorted(end_a, np.arange(len(a_ids))), np.searchsorted(end_b, np.arange(len(b_ids)))
         pairs = a_ids[end_a] * B_IDS + b_ids[end_b]
         over_ends, groups = np.searchsorted(over_a, a_ends), np.searchsorted(end_a, a_ends)
@@ -159,6 +173,16 @@ class Aligner:
             x, y, o, g = x2, y2, o2, g2
 
 
+def _ending_together(a_stop: np.ndarray, b_stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the tokens of A and B that end together.
+
+    With only each token's last byte in the matrices, their product has just these.
+    """
+    width = int(a_stop[-1])
+    a, b, _ = product(Rows.of_ranges(a_stop - 1, a_stop, width), Rows.of_ranges(b_stop - 1, b_stop, width).turned())
+    return a, b
+
+
 def group_links(aligned: Aligned) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the tokens of A and B that share a group."""
     n = len(aligned.ends)
@@ -223,10 +247,10 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 class Memory:
-    """What a process keeps of the strings it has aligned, in the form that ``describe`` gives them (none: not kept)."""
+    """What a process keeps of the strings it has aligned, as :meth:`Aligner.write` gives them."""
 
-    def __init__(self, a_file: str, b_file: str, describe):
-        self.files, self.describe = (a_file, b_file), describe
+    def __init__(self, a_file: str, b_file: str):
+        self.files = (a_file, b_file)
         self.known: dict[str, tuple | None] = {}
 
     def look_up(self, strings: set[str]) -> tuple[dict[str, tuple | None], list[str]]:
@@ -234,52 +258,48 @@ class Memory:
         if len(self.known) > REMEMBERED:
             self.known = dict(islice(self.known.items(), FIRST))
         new = list(strings.difference(self.known))
-        found = aligner(*self.files).align(new, with_overlaps=False)
-        described = self.describe([one for one in found if one is not None])
-        self.known.update((x, None if one is None else next(described)) for x, one in zip(new, found, strict=True))
+        self.known.update(zip(new, aligner(*self.files).write(new), strict=True))
         return self.known, [x for x in new if len(x) > LONGEST]
 
 
-#: The process's newest memory, by what it was made for. It goes on from one task to the next.
-_memories: dict[tuple, Memory] = {}
-
-
-def memory_for(purpose: tuple, a_file: str, b_file: str, describe) -> Memory:
-    """The process's memory for ``purpose``, or a new one in place of that for another purpose."""
-    key = (*purpose, a_file, b_file)
-    if key not in _memories:
-        _memories.clear()
-        _memories[key] = Memory(a_file, b_file, describe)
-    return _memories[key]
+@functools.lru_cache(maxsize=1)
+def memory_for(a_file: str, b_file: str) -> Memory:
+    """The process's memory. It goes on from one task to the next."""
+    return Memory(a_file, b_file)
 
 
-def pair_counts(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
-    """How often tokens of both tokenizers end together in all documents: ``pair`` (``a * B_IDS + b``), ``n``.
+def written_groups(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
+    """Each document's numbers of tokens, the digest of its groups and, as ``pairs``, its tokens that end together.
 
-    Of two tokens that end together, the shorter is how the longer ends. So however large the corpus, there are no more
-    pairs than the tokens of both vocabularies have endings.
+    A pair is ``a * B_IDS + b``. One row for each row of ``docs``; see :func:`alignment_digests`.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = memory_for(("ends",), a_file, b_file, lambda found: (one.ends.copy() for one in found))
-        total: Counter = Counter()
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = memory_for(a_file, b_file)
         for part in text_parts(batches, 1000, "text"):
             split = [strings_of(text) for text in part.column("text").to_pylist()]
             known, long = memory.look_up(set().union(*split))
-            bad = {x for x in set().union(*split) if known[x] is None}
-            often = Counter(x for strings in split if not bad or bad.isdisjoint(strings) for x in strings)
-            if often:
-                ends = [known[x] for x in often]
-                pairs, place = np.unique(np.concatenate(ends), return_inverse=True)
-                times = np.repeat(np.fromiter(often.values(), np.int64), list(map(len, ends)))
-                sums = np.bincount(place, times, len(pairs)).astype(np.int64)
-                for pair, n in zip(pairs.tolist(), sums.tolist()):
-                    total[pair] += n
+            rows, pairs = [], []
+            for strings in split:
+                found = [known[x] for x in strings]
+                if not found or None in found:
+                    rows.append((0, 0, "", 0))
+                    continue
+                texts, n_a, n_b, ends = zip(*found)
+                pairs.append(b"".join(ends))
+                digest = hashlib.sha256(";".join(texts).encode()).hexdigest()
+                rows.append((sum(n_a), sum(n_b), digest, len(pairs[-1]) // 8))
             for x in long:
                 del known[x]
-        yield pa.record_batch([pa.array(total.keys(), pa.int64()), pa.array(total.values(), pa.int64())], names=["pair", "n"])
+            n_a, n_b, digests, sizes = zip(*rows)
+            offsets = pa.array(np.cumsum([0, *sizes]), pa.int32())
+            yield pa.record_batch(
+                [part.column("doc_id"), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(digests, pa.string()),
+                 pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(pairs), np.int64)))],
+                names=["doc_id", "n_a", "n_b", "groups_sha256", "pairs"],
+            )
 
-    return _texts(docs).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return _texts(docs).mapInArrow(align, "doc_id long, n_a long, n_b long, groups_sha256 string, pairs array<long>")
 
 
 def alignment_digests(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
@@ -291,56 +311,34 @@ def alignment_digests(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     written as ``a1,a2|b1;a3|b2``. Null and empty texts and those whose bytes a tokenizer doesn't keep have zeros and
     an empty digest. Repeated rows count each. Further columns are ignored.
 
-    The counts go to all tasks. They are bounded by the vocabularies; see :func:`pair_counts`.
+    Texts are aligned once and their pairs stored, since the counts are only known after the last text. The counts go to
+    all tasks. Of two tokens that end together, the shorter is how the longer ends. So however large the corpus, there
+    are no more different pairs than the tokens of both vocabularies have endings.
     """
-    spark = docs.sparkSession
-    counts = pair_counts(docs, a_file, b_file).toArrow().sort_by("pair")
-    shared, purpose = spark.sparkContext.broadcast((counts["pair"].to_numpy(), counts["n"].to_numpy())), uuid.uuid4().hex
+    written = stored(written_groups(docs, a_file, b_file), "token-groups")
+    counts = written.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.toArrow().sort_by("pair")
+    shared = docs.sparkSession.sparkContext.broadcast((counts["pair"].to_numpy(), counts["n"].to_numpy()))
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory_for.cache_clear()  # All texts are aligned by now.
         pairs, n = shared.value
         best = np.zeros(int((pairs % B_IDS).max(initial=0)) + 1, np.int64)
         np.maximum.at(best, pairs % B_IDS, n)
         is_best = n == best[pairs % B_IDS]
-
-        def describe(found: list[Aligned]) -> Iterator[tuple]:
-            if not found:
-                return
-            ends = [len(one.ends) for one in found]
-            first = np.cumsum([0, *ends[:-1]])
-            at = np.searchsorted(pairs, np.concatenate([one.ends for one in found]))
-            best_of, sum_of = np.add.reduceat(is_best[at].astype(np.int64), first), np.add.reduceat(n[at], first)
-            for one, links, n_best, count in zip(found, ends, best_of.tolist(), sum_of.tolist(), strict=True):
-                a, b = one.a_ids.tolist(), one.b_ids.tolist()
-                if links == 1:
-                    text = f"{','.join(map(str, a))}|{','.join(map(str, b))}"
-                else:
-                    sides = [[[] for _ in range(links)] for _ in range(2)]
-                    for side, ids, groups in zip(sides, (a, b), (one.a_groups.tolist(), one.b_groups.tolist())):
-                        for token, group in zip(ids, groups):
-                            side[group].append(str(token))
-                    text = ";".join(f"{','.join(x)}|{','.join(y)}" for x, y in zip(*sides))
-                yield text, len(a), len(b), links, n_best, count
-
-        memory = memory_for(("digests", purpose), a_file, b_file, describe)
-        for part in text_parts(batches, 1000, "text"):
-            split = [strings_of(text) for text in part.column("text").to_pylist()]
-            known, long = memory.look_up(set().union(*split))
-            rows = []
-            for strings in split:
-                found = [known[x] for x in strings]
-                if not found or None in found:
-                    rows.append((0, 0, 0, 0, 0, 0, ""))
-                    continue
-                texts, *numbers = zip(*found)
-                n_a, n_b, links, n_best, count = map(sum, numbers)
-                rows.append((n_a, n_b, links, links, n_best, count, hashlib.sha256(";".join(texts).encode()).hexdigest()))
-            for x in long:
-                del known[x]
-            columns = [pa.array(x, pa.string() if i == 6 else pa.int64()) for i, x in enumerate(zip(*rows))]
+        for batch in (all_rows.slice(i, 500) for all_rows in batches for i in range(0, all_rows.num_rows, 500)):
+            links = batch.column("pairs")
+            at = np.searchsorted(pairs, links.flatten().to_numpy())
+            ends = np.cumsum(links.value_lengths().to_numpy())
+            n_links = np.diff(ends, prepend=0)
+            n_best, count_sum = (
+                np.diff(np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[ends], prepend=0) for x in (is_best, n)
+            )
+            numbers = [pa.array(x, pa.int64()) for x in (n_links, n_links, n_best, count_sum)]
+            columns = [batch.column(name) for name in ("doc_id", "n_a", "n_b")]
             yield pa.record_batch(
-                [part.column("doc_id"), *columns],
+                [*columns, *numbers, batch.column("groups_sha256")],
                 names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"],
             )
 
-    return _texts(docs).mapInArrow(digest, DIGESTS)
+    return written.mapInArrow(count, DIGESTS)

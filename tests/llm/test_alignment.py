@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -98,3 +99,16 @@ def test_group_links_join_all_tokens_of_a_group(files):
 def test_no_rows_without_documents(docs, files):
     assert alignment_digests(docs.limit(0), *files).count() == 0
     assert aligned_documents(docs.limit(0), *files).count() == 0
+
+
+def test_texts_are_aligned_once(spark, docs, files):
+    """Counting the pairs and digesting the documents share one pass over the texts."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        seen.add(1)
+        return text
+
+    counted_text = F.udf(counted, "string").asNondeterministic()
+    alignment_digests(docs.select("doc_id", counted_text("text").alias("text")), *files).collect()
+    assert seen.value == len(TEXTS)
