@@ -115,7 +115,8 @@ def phrase_counts(texts: DataFrame, longest: int, at_least: int) -> DataFrame:
     # A null column is a padded one unless the row sums over it.
     whole = F.col("size") + F.col("summed") == longest - 1
     phrases = phrases.filter(whole & ((F.col("f") >= at_least) | (F.col("size") == 0))).drop("summed")
-    full = counted.filter(F.col(names[-1]).isNotNull() & (F.col("n") >= at_least))
+    # A filter on the word alone would move below the counting, which then ran once more for these rows.
+    full = counted.filter(F.when(F.col(names[-1]).isNotNull(), F.col("n")) >= at_least)
     return phrases.unionByName(
         full.select("lang", F.concat_ws(" ", *names).alias("phrase"), F.lit(longest).alias("size"), F.col("n").alias("f"))
     )

@@ -3,7 +3,7 @@
 import re
 from collections import Counter, defaultdict
 
-from pulsekpi.llm.collocations import collocations
+from pulsekpi.llm.collocations import collocations, phrase_counts
 
 LOWER = {upper: upper + 32 for upper in range(65, 91)}
 
@@ -60,3 +60,11 @@ def test_phrases_match_plain_counts(spark):
 
 def test_no_rows_without_documents(spark):
     assert collocations(frame(spark, [])).count() == 0
+
+
+def test_windows_are_counted_once(spark):
+    """The longest phrases and their beginnings come from the same shuffle."""
+    counts = phrase_counts(frame(spark, ROWS * 6).select("text", "lang").dropna(), 3, 10)
+    counts.collect()
+    plan = counts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
